@@ -72,8 +72,9 @@ def page_body(record: Column | str) -> Column:
     """
     rec = _col(record)
     s = F.instr(rec, TEXT_START)
-    e = F.locate(TEXT_END, rec, s + F.lit(len(TEXT_START)))
-    return F.when((s > 0) & (e > 0), F.substring(rec, s, e - s)).otherwise(F.lit(""))
+    rest = F.substring(rec, s + len(TEXT_START), F.length(rec))
+    e = F.instr(rest, TEXT_END)
+    return F.when((s > 0) & (e > 0), F.substring(rec, s, e + len(TEXT_START) - 1)).otherwise(F.lit(""))
 
 
 def link_markups(body: Column | str) -> Column:

@@ -81,14 +81,15 @@ def _carry(text: Column, base: Column) -> tuple[Column, Column]:
     return carry, offset
 
 
-def _stitch_spanning(boundary: DataFrame, spark: SparkSession) -> DataFrame:
-    """Blocks that start in one chunk and end in a later one.
+def _stitch_spanning(boundary: DataFrame, spark: SparkSession) -> tuple[DataFrame | None, DataFrame | None]:
+    """Blocks that start in one chunk and end in a later one, and dangling tails.
 
     ``boundary`` holds, per chunk that matters, its unresolved tail (``carry``)
     and the head text a preceding tail may continue into (``piece``).  Each round
     joins every open tail with the chunk that follows it in the same file -- an
     equi-join on ``(dump_file, byte_offset)``, so no file is ever gathered into
-    one task -- and stops when no tail is left open.
+    one task -- and stops when no tail is left open.  Tails that find no
+    continuing chunk are returned as ``(dump_file, _at, carry, carry_offset)``.
     """
     pieces = boundary.where(F.col("piece").isNotNull()).select(
         "dump_file", F.col("byte_offset").alias("_at"), "piece", "whole", "next_offset"
@@ -97,10 +98,12 @@ def _stitch_spanning(boundary: DataFrame, spark: SparkSession) -> DataFrame:
         "dump_file", F.col("next_offset").alias("_at"), "carry", "carry_offset"
     )
     found: list[DataFrame] = []
+    dangling: list[DataFrame] = []
     while True:
         state = cut_lineage(state, spark)
         if state.isEmpty():
             break
+        dangling.append(state.join(pieces.select("dump_file", "_at"), ["dump_file", "_at"], "left_anti"))
         joined = state.join(pieces, ["dump_file", "_at"]).select(
             "dump_file",
             "carry_offset",
@@ -110,9 +113,7 @@ def _stitch_spanning(boundary: DataFrame, spark: SparkSession) -> DataFrame:
             "next_offset",
         )
         joined = cut_lineage(joined, spark)
-        found.append(
-            _complete_blocks(joined, "combined", "carry_offset", limit=F.col("limit"))
-        )
+        found.append(_complete_blocks(joined, "combined", "carry_offset", limit=F.col("limit")))
         # A tail stays open only while the chunk it ran into holds no tag of its own.
         carry, offset_in = _carry(F.col("combined"), F.col("carry_offset"))
         nxt = joined.where("whole").select(
@@ -123,32 +124,26 @@ def _stitch_spanning(boundary: DataFrame, spark: SparkSession) -> DataFrame:
             (F.length("combined") - F.length(carry)).alias("_start"),
             "limit",
         )
-        state = nxt.where(F.col("carry").isNotNull() & (F.col("_start") < F.col("limit"))).drop(
-            "_start", "limit"
-        )
-    if not found:
+        state = nxt.where(F.col("carry").isNotNull() & (F.col("_start") < F.col("limit"))).drop("_start", "limit")
+    return _union_all(found), _union_all(dangling)
+
+
+def _union_all(frames: list[DataFrame]) -> DataFrame | None:
+    if not frames:
         return None
-    out = found[0]
-    for df in found[1:]:
+    out = frames[0]
+    for df in frames[1:]:
         out = out.unionByName(df)
     return out
 
 
-def page_blocks(chunks: DataFrame, spanning: bool = True) -> DataFrame:
-    """Page blocks of a chunk table, one row per block per chunk row.
+def _boundary(chunks: DataFrame) -> DataFrame:
+    """Per chunk at a block boundary: its open tail and the head a tail may continue into."""
+    return boundary_rows(chunks).dropDuplicates(["dump_file", "byte_offset"])
 
-    Repeated chunk rows give repeated block rows with the same
-    ``(dump_file, byte_offset)``; callers remove them at the narrowest point
-    they can (see :func:`read_tagged_records`).  Blocks that lie inside one
-    chunk -- the normal case -- are found map-side with no shuffle.  With
-    ``spanning``, blocks cut across chunk boundaries are stitched too; that
-    costs one extra narrow scan and touches only the chunks at such boundaries.
-    """
-    spark = chunks.sparkSession
-    base = chunks.select("dump_file", "byte_offset", "xml")
-    local = _complete_blocks(base, "xml", "byte_offset")
-    if not spanning:
-        return local
+
+def boundary_rows(chunks: DataFrame) -> DataFrame:
+    """:func:`_boundary` before repeated chunks are removed (a pure projection and filter)."""
     segs = _tag_split(F.col("xml"))
     carry, carry_offset = _carry(F.col("xml"), F.col("byte_offset"))
     whole = F.size(segs) == 1
@@ -157,8 +152,8 @@ def page_blocks(chunks: DataFrame, spanning: bool = True) -> DataFrame:
     piece = F.when(whole, F.col("xml")).when(
         F.element_at(segs, 1).contains(">"), F.concat(F.element_at(segs, 1), F.lit(PAGE_START))
     )
-    boundary = (
-        base.select(
+    return (
+        chunks.select(
             "dump_file",
             "byte_offset",
             (F.col("byte_offset") + F.octet_length("xml")).alias("next_offset"),
@@ -168,14 +163,49 @@ def page_blocks(chunks: DataFrame, spanning: bool = True) -> DataFrame:
             whole.alias("whole"),
         )
         .where(F.col("carry").isNotNull() | F.col("piece").isNotNull())
-        .dropDuplicates(["dump_file", "byte_offset"])
     )
-    spanning_blocks = _stitch_spanning(cut_lineage(boundary, spark), spark)
+
+
+def page_blocks(chunks: DataFrame, spanning: bool = True) -> DataFrame:
+    """Page blocks of a chunk table, one row per block per chunk row.
+
+    Repeated chunk rows give repeated block rows with the same
+    ``(dump_file, byte_offset)``; callers remove them at the narrowest point
+    they can (see :func:`read_tagged_records`).  Blocks that lie inside one
+    chunk -- the normal case -- are found map-side with no shuffle.  With
+    ``spanning``, blocks cut across chunk boundaries are stitched too; that
+    costs one extra narrow scan and touches only the chunks at such boundaries.
+    """
+    base = chunks.select("dump_file", "byte_offset", "xml")
+    local = _complete_blocks(base, "xml", "byte_offset")
+    if not spanning:
+        return local
+    spark = chunks.sparkSession
+    spanning_blocks, _ = _stitch_spanning(cut_lineage(_boundary(base), spark), spark)
     if spanning_blocks is None:
         return local
     return local.unionByName(spanning_blocks)
 
 
+def cut_off_blocks(chunks: DataFrame) -> DataFrame:
+    """``(dump_file, byte_offset, record)`` of each ``<page>`` whose file ends before its ``</page>``.
+
+    ``record`` is the block's text up to the end of the file.
+    """
+    spark = chunks.sparkSession
+    base = chunks.select("dump_file", "byte_offset", "xml")
+    _, dangling = _stitch_spanning(cut_lineage(_boundary(base), spark), spark)
+    if dangling is None:
+        return spark.createDataFrame([], "dump_file string, byte_offset bigint, record string")
+    starts = base.select("dump_file", F.col("byte_offset").alias("_at"))
+    return (
+        dangling.where(F.col("carry").startswith(PAGE_START))
+        .join(starts, ["dump_file", "_at"], "left_anti")
+        .select("dump_file", F.col("carry_offset").alias("byte_offset"), F.col("carry").alias("record"))
+        .dropDuplicates(["dump_file", "byte_offset"])
+    )
+
+
 def read_tagged_records(chunks: DataFrame, spanning: bool = True) -> DataFrame:
     """One row per distinct page block: ``(dump_file, byte_offset, record)``."""
     return page_blocks(chunks, spanning).dropDuplicates(BLOCK_KEY)
@@ -208,6 +238,7 @@ __all__ = [
     "BLOCK_KEY",
     "page_blocks",
     "read_tagged_records",
+    "cut_off_blocks",
     "read_dump_files",
     "read_chunk_table",
 ]
