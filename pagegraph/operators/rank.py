@@ -25,9 +25,11 @@ Physical plan of one step, chosen so that it holds at any graph size:
   share) would overload the task that holds their edges; their edges are
   spread over all partitions instead and meet their ranks through a broadcast
   whose size is bounded by construction (at most ``4 x partitions`` rows);
-* each step's ranks are persisted (which keeps their partitioning) and every
-  few steps checkpointed to the shared checkpoint folder, so plans do not grow
-  with the step count and a lost executor costs at most those few steps.
+* the kept lists are checkpointed once before the loop, so the cached loop
+  relations have short plans; each step's ranks are persisted (which keeps
+  their partitioning) and every few steps checkpointed to the shared
+  checkpoint folder, so plans do not grow with the step count and a lost
+  executor costs at most those few steps.
 
 Several independent graphs (saved runs) rank together: every relation then
 carries the ``keys`` columns (for example ``run_id``) and all joins and
@@ -126,7 +128,10 @@ def prepare(
     """
     keys = tuple(keys)
     parts = shuffle_partitions(kept)
-    kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
+    # One reliable write of the kept lists: the loop's plans then start from it
+    # instead of from whatever produced the lists (a whole dump extraction,
+    # say), and a lost executor never re-runs that production.
+    kept = cut_lineage(kept)
     n_col = F.lit(float(n)) if not isinstance(n, Column) else n.cast("double")
     vertices = (
         kept.select(
@@ -224,9 +229,9 @@ def _keep(df: DataFrame, k: int, every: int) -> DataFrame:
     """
     if every and k % every == 0:
         return cut_lineage(df)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    # Filled by the next action that reads it -- at the latest the next
+    # checkpoint, which computes the steps since the last one in one job.
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def run(
@@ -286,13 +291,15 @@ def run_until_converged(
     damping: float = DAMPING,
     tolerance: float = 1e-12,
     max_iterations: int = 10_000,
-    checkpoint_every: int = CHECKPOINT_EVERY,
+    check_every: int = CHECKPOINT_EVERY,
 ) -> tuple[DataFrame, int]:
     """Repeat the step until no rank moves by more than ``tolerance`` relative.
 
     Each step shrinks the distance to the fixed point by at least the damping
     factor, so when a step moves every rank by less than ``tolerance`` of its
     value, the ranks are within ``tolerance * d / (1 - d)`` of the solution.
+    The test runs every ``check_every`` steps, on the last step of each group,
+    whose ranks are checkpointed; the steps in between run in the same job.
     """
     keys = list(graph.keys)
     ranks = _keep(start, 0, 1)
@@ -300,20 +307,23 @@ def run_until_converged(
     stale: list[DataFrame] = []
     while steps < max_iterations:
         steps += 1
-        nxt = _keep(step(graph, ranks, damping), steps, checkpoint_every)
+        prev = ranks
+        ranks = step(graph, prev, damping)
+        if steps % check_every:
+            # Chained lazily; the next check computes these steps in one job.
+            ranks = ranks.persist(StorageLevel.MEMORY_AND_DISK)
+            stale.append(ranks)
+            continue
+        ranks = cut_lineage(ranks)
         moved = (
-            nxt.select(*keys, "title", F.col("rank").alias("new"))
-            .join(ranks.select(*keys, "title", F.col("rank").alias("old")), [*keys, "title"])
+            ranks.select(*keys, "title", F.col("rank").alias("new"))
+            .join(prev.select(*keys, "title", F.col("rank").alias("old")), [*keys, "title"])
             .agg(F.max(F.abs(F.col("new") - F.col("old")) / F.col("new")).alias("m"))
             .first()["m"]
         )
-        if checkpoint_every and steps % checkpoint_every == 0:
-            for df in stale:
-                df.unpersist()
-            stale = []
-        else:
-            stale.append(nxt)
-        ranks = nxt
+        for df in stale:
+            df.unpersist()
+        stale = []
         if moved is None or moved <= tolerance:
             break
     return ranks, steps

@@ -202,8 +202,14 @@ def report_membership_changes(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
-def pagerank_until_converged_of(adjacency: DataFrame, tolerance: float = 1e-9) -> DataFrame:
-    """``(title, rank, iterations)``: the fixed point of the update, to ``tolerance`` per step."""
+def pagerank_until_converged_of(adjacency: DataFrame, tolerance: float = 1e-8) -> DataFrame:
+    """``(title, rank, iterations)``: the fixed point of the update.
+
+    The loop stops once a step moves no rank by more than ``tolerance`` of its
+    value; since each step shrinks the distance to the fixed point by at least
+    the damping factor, the ranks are then within ``tolerance * d / (1 - d)``
+    (under 6e-8 for the default) of the solution.
+    """
     inp = prepare_adjacency(adjacency)
     if inp.graph is None:
         return adjacency.sparkSession.createDataFrame([], "title string, rank double, iterations int")

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagegraph.lineage import cut_lineage
 from pagegraph.operators import rank as R
 from pagegraph.operators.graph import count_nodes, one_row_per_title
 
@@ -41,6 +42,7 @@ def prepare_adjacency(adjacency: DataFrame, base: float = R.BASE, hot_min_links:
 
 def prepare_graph(graph_rows: DataFrame, base: float = R.BASE, hot_min_links: int = R.HOT_MIN_LINKS) -> RankInput:
     """A ``(title, links)`` graph with unique titles: N = number of vertices."""
+    graph_rows = cut_lineage(graph_rows)
     n = graph_rows.count()
     if n == 0:
         return RankInput(graph_rows, 0, None)
