@@ -158,7 +158,8 @@ def quarantine(spark: SparkSession, chunks: DataFrame, out: str) -> DataFrame:
     )
     bad.write.mode("errorifexists").parquet(f"{out}/quarantine")
     good = blocks.join(untitled.select("dump_file", "byte_offset"), ["dump_file", "byte_offset"], "left_anti")
-    graph = D.link_graph_of(good)
+    # Untitled blocks are gone, so the lenient title never yields null here.
+    graph = D.link_graph_of(good, strict=False)
     write_text(D.adjacency_lines_of(graph), f"{out}/graph")
     return graph
 
