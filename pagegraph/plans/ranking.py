@@ -2,7 +2,8 @@
 
 ``N`` is the number of adjacency lines, repeats included; a title on several
 lines keeps its greatest list.  The job's constants are keyword arguments
-whose defaults are the fixed values of the original job.
+whose defaults are the job's fixed values (8 steps, damping 0.85 as a float,
+base 0.15, threshold 5/N, snapshots 1 and 8).
 """
 
 from __future__ import annotations
