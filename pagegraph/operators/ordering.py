@@ -26,22 +26,35 @@ def top_positions(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     return head.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
 
 
+# Offsets tables up to this many rows are broadcast; beyond it they are joined
+# by a shuffle on (task, group), which only happens with very many groups.
+BROADCAST_OFFSETS_MAX_ROWS = 1_000_000
+
+_LOCAL_MASK = (1 << 33) - 1
+
+
 def positions(df: DataFrame, group: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """``df`` with ``position``: 1-based place of each row within its ``group`` in ``order``.
 
-    The rows are range-partitioned on ``group + order``, so every task holds a
-    contiguous run of the total order; a group may span many tasks.  Each task
-    numbers its rows per group, and an exclusive running sum of the per-task
-    counts (a table of at most ``tasks + groups`` rows) gives the offsets.
+    The rows are range-partitioned on ``group + order`` and sorted within each
+    task, so every task holds a contiguous run of the total order; a group may
+    span many tasks.  ``monotonically_increasing_id`` numbers rows within their
+    task in that order without another shuffle, and a table of per-task,
+    per-group counts -- at most ``tasks + groups`` rows -- gives each task's
+    offset within its group by a running sum.  That table is broadcast after a
+    size check.
     """
     group = list(group)
-    ranged = df.repartitionByRange(*[F.col(g) for g in group], *order).withColumn(
-        "_part", F.spark_partition_id()
+    ranged = (
+        df.repartitionByRange(*[F.col(g) for g in group], *order)
+        .sortWithinPartitions(*[F.col(g) for g in group], *order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_MASK)))
     )
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part", *group).orderBy(*order))
+    ranged = ranged.persist()
+    counts = ranged.groupBy("_part", *group).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first")
     )
-    counts = ranged.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",
         F.coalesce(
@@ -51,8 +64,11 @@ def positions(df: DataFrame, group: Sequence[str], order: Sequence[Column]) -> D
             F.lit(0),
         ),
     ).drop("_n")
+    offsets = offsets.persist()
+    small = offsets.count() <= BROADCAST_OFFSETS_MAX_ROWS
+    side = F.broadcast(offsets) if small else offsets
     return (
-        local.join(F.broadcast(offsets), ["_part", *group])
-        .withColumn("position", (F.col("_offset") + F.col("_local")).cast("bigint"))
-        .drop("_part", "_local", "_offset")
+        ranged.join(side, ["_part", *group])
+        .withColumn("position", (F.col("_offset") + F.col("_local") - F.col("_first") + 1).cast("bigint"))
+        .drop("_part", "_local", "_offset", "_first")
     )
