@@ -1,13 +1,15 @@
 """The link graph of a dump and the reports built on it.
 
-Every function takes the chunk table ``(dump_file, byte_offset, xml)`` (or its
-page blocks) and returns a lazy DataFrame, so Catalyst prunes what a report
-does not read: a title-only report never runs the link regex.
+Every function takes page blocks ``(dump_file, byte_offset, record)`` and
+returns a DataFrame.  Page texts are read once per job: each block is reduced
+to a narrow digest -- its key, normalized title and link markups -- which is
+persisted (memory, spilling to local disk) and feeds every relation of the
+job: titles, mentions, edges and counts.  Prose never reaches a shuffle.
 
 Repeated chunks need care only where mentions are *counted*.  Sets (titles,
 distinct edges) are immune to repeats, so the graph never de-duplicates
-blocks; mention counts de-duplicate the narrow mention rows on their block key
-and position instead of shuffling page texts.
+blocks; mention counts de-duplicate the narrow digests on their block key
+instead of shuffling page texts.
 
 Skew: a hub title can be the target of a large share of all links.  Links are
 made distinct on the whole ``(src, dst)`` pair before anything is keyed by
@@ -19,35 +21,88 @@ runtime).  Nothing collects the linkers of one page into a single row.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagegraph.functions.text import TAB, VERTEX_MARKER
-from pagegraph.operators.extract import distinct_mentions, mentions, pages
+from pagegraph.functions.text import (
+    TAB,
+    VERTEX_MARKER,
+    link_markups,
+    link_target,
+    normalize_title,
+    page_body,
+    page_title,
+)
 from pagegraph.operators.graph import attach_links, clean_edges, group_sorted, in_degrees
 from pagegraph.sources.dump import BLOCK_KEY, page_blocks, read_tagged_records
 
 
+def page_digests(blocks: DataFrame, strict: bool = True) -> DataFrame:
+    """``(dump_file, byte_offset, title, markups)`` per block, persisted: the one pass over page texts.
+
+    ``markups`` holds every non-empty ``[[X]]`` of the body, left to right.
+    With ``strict`` a block without ``<title>`` ... ``</title>`` fails the job.
+    """
+    digests = blocks.select(
+        *BLOCK_KEY,
+        normalize_title(page_title("record", strict)).alias("title"),
+        F.filter(link_markups(page_body("record")), lambda x: x != "").alias("markups"),
+    )
+    return digests.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _titles(d: DataFrame) -> DataFrame:
+    return d.select("title").distinct()
+
+
+def _mentions(d: DataFrame) -> DataFrame:
+    """``(src, markup, dst, piped)`` per mention; repeats of a block count again."""
+    return d.select(F.col("title").alias("src"), F.explode("markups").alias("markup")).select(
+        "src",
+        "markup",
+        normalize_title(link_target("markup")).alias("dst"),
+        F.col("markup").contains("|").alias("piped"),
+    )
+
+
+def _distinct_mentions(d: DataFrame) -> DataFrame:
+    """Mentions of each distinct block once: repeated chunks removed on the narrow digests."""
+    return _mentions(d.dropDuplicates(BLOCK_KEY))
+
+
+def _clean_edges(d: DataFrame) -> DataFrame:
+    return clean_edges(_mentions(d), _titles(d))
+
+
+def _graph(d: DataFrame) -> DataFrame:
+    titles = _titles(d)
+    return attach_links(titles, group_sorted(clean_edges(_mentions(d), titles)))
+
+
+def _in_degrees(d: DataFrame) -> DataFrame:
+    titles = _titles(d)
+    return in_degrees(clean_edges(_mentions(d), titles), titles)
+
+
 def page_titles_of(blocks: DataFrame, strict: bool = True) -> DataFrame:
     """Distinct normalized page titles (the vertices)."""
-    return pages(blocks, strict).select("title").distinct()
+    return blocks.select(normalize_title(page_title("record", strict)).alias("title")).distinct()
 
 
 def link_graph_of(blocks: DataFrame, strict: bool = True) -> DataFrame:
     """``(title, links)``: every page with its ascending, distinct, clean out-links."""
-    titles = page_titles_of(blocks, strict)
-    edges = clean_edges(mentions(blocks, strict), titles)
-    return attach_links(titles, group_sorted(edges))
+    return _graph(page_digests(blocks, strict))
 
 
 def clean_edges_of(blocks: DataFrame, strict: bool = True) -> DataFrame:
     """Distinct ``(src, dst)`` links between two different existing pages."""
-    return clean_edges(mentions(blocks, strict), page_titles_of(blocks, strict))
+    return _clean_edges(page_digests(blocks, strict))
 
 
 def in_degrees_of(blocks: DataFrame) -> DataFrame:
     """``(title, in_links)``: distinct other pages linking to each page."""
-    return in_degrees(clean_edges_of(blocks), page_titles_of(blocks))
+    return _in_degrees(page_digests(blocks))
 
 
 def orphan_pages_of(blocks: DataFrame) -> DataFrame:
@@ -62,10 +117,9 @@ def sink_pages_of(blocks: DataFrame) -> DataFrame:
 
 def degree_distribution_of(blocks: DataFrame) -> DataFrame:
     """``(kind, degree, pages)`` for in- and out-degrees, degree 0 included."""
-    out = link_graph_of(blocks).groupBy(F.size("links").cast("bigint").alias("degree")).agg(
-        F.count(F.lit(1)).alias("pages")
-    )
-    inn = in_degrees_of(blocks).groupBy(F.col("in_links").alias("degree")).agg(F.count(F.lit(1)).alias("pages"))
+    d = page_digests(blocks)
+    out = _graph(d).groupBy(F.size("links").cast("bigint").alias("degree")).agg(F.count(F.lit(1)).alias("pages"))
+    inn = _in_degrees(d).groupBy(F.col("in_links").alias("degree")).agg(F.count(F.lit(1)).alias("pages"))
     return out.select(F.lit("out").alias("kind"), "degree", "pages").unionByName(
         inn.select(F.lit("in").alias("kind"), "degree", "pages")
     )
@@ -83,27 +137,26 @@ def reciprocal_links_of(blocks: DataFrame) -> DataFrame:
     return fwd.join(back, ["page_a", "page_b"], "left_semi")
 
 
-def _mention_flags(blocks: DataFrame) -> DataFrame:
+def _mention_flags(d: DataFrame) -> DataFrame:
     """Distinct-block mentions with ``self`` and ``red`` flags.
 
     ``red`` marks a non-self mention whose target names no page.  The target
     check is a left join on the (distinct) titles, flagged instead of filtered
     so that every mention survives for counting.
     """
-    titles = page_titles_of(blocks).select(F.col("title").alias("dst"), F.lit(True).alias("_page"))
-    m = distinct_mentions(blocks).select("src", "dst", "piped")
-    m = m.withColumn("self", F.col("src") == F.col("dst"))
-    flagged = m.join(titles, "dst", "left")
-    return flagged.select(
+    titles = _titles(d).select(F.col("title").alias("dst"), F.lit(True).alias("_page"))
+    m = _distinct_mentions(d).select("src", "dst", "piped").withColumn("self", F.col("src") == F.col("dst"))
+    return m.join(titles, "dst", "left").select(
         "src", "dst", "piped", "self", (~F.col("self") & F.col("_page").isNull()).alias("red")
     )
 
 
 def wanted_pages_of(blocks: DataFrame) -> DataFrame:
     """``(target, linking_pages, mentions)``: red-link targets, the empty one included."""
-    titles = page_titles_of(blocks).select(F.col("title").alias("dst"))
+    d = page_digests(blocks)
+    titles = _titles(d).select(F.col("title").alias("dst"))
     red = (
-        distinct_mentions(blocks)
+        _distinct_mentions(d)
         .select("src", "dst")
         .where(F.col("src") != F.col("dst"))
         .join(titles, "dst", "left_anti")
@@ -113,15 +166,14 @@ def wanted_pages_of(blocks: DataFrame) -> DataFrame:
     )
 
 
-def page_link_audit_of(blocks: DataFrame) -> DataFrame:
-    """Per page: mentions, piped, self, red and clean links; zeros for pages with none."""
-    counts = _mention_flags(blocks).groupBy(F.col("src").alias("title")).agg(
+def _audit(d: DataFrame) -> DataFrame:
+    counts = _mention_flags(d).groupBy(F.col("src").alias("title")).agg(
         F.count(F.lit(1)).alias("mentions"),
         F.count_if("piped").alias("piped"),
         F.count_if("self").alias("self_links"),
         F.count_if("red").alias("red_links"),
     )
-    clean = link_graph_of(blocks).select("title", F.size("links").cast("bigint").alias("clean_links"))
+    clean = _graph(d).select("title", F.size("links").cast("bigint").alias("clean_links"))
     zero = F.lit(0).cast("bigint")
     return clean.join(counts, "title", "left").select(
         "title",
@@ -133,9 +185,15 @@ def page_link_audit_of(blocks: DataFrame) -> DataFrame:
     )
 
 
+def page_link_audit_of(blocks: DataFrame) -> DataFrame:
+    """Per page: mentions, piped, self, red and clean links; zeros for pages with none."""
+    return _audit(page_digests(blocks))
+
+
 def link_graph_summary_of(blocks: DataFrame) -> DataFrame:
     """One row: pages, mention kinds, clean edges, sinks, orphans and the largest in-degree."""
-    audit = page_link_audit_of(blocks).agg(
+    d = page_digests(blocks)
+    audit = _audit(d).agg(
         F.count(F.lit(1)).alias("pages"),
         F.sum("mentions").alias("mentions"),
         F.sum("piped").alias("piped"),
@@ -144,7 +202,7 @@ def link_graph_summary_of(blocks: DataFrame) -> DataFrame:
         F.sum("clean_links").alias("clean_edges"),
         F.count_if(F.col("clean_links") == 0).alias("sink_pages"),
     )
-    ins = in_degrees_of(blocks).agg(
+    ins = _in_degrees(d).agg(
         F.count_if(F.col("in_links") == 0).alias("orphan_pages"),
         F.max("in_links").alias("max_in_degree"),
     )
@@ -187,8 +245,9 @@ def merged_title_report_of(blocks: DataFrame) -> DataFrame:
 
 def edge_list_lines_of(blocks: DataFrame) -> DataFrame:
     """``line``: ``src<TAB>dst`` per clean edge and ``title<TAB>@@`` per page."""
-    edges = clean_edges_of(blocks).select(F.concat_ws(TAB, "src", "dst").alias("line"))
-    markers = page_titles_of(blocks).select(F.concat(F.col("title"), F.lit(TAB + VERTEX_MARKER)).alias("line"))
+    d = page_digests(blocks)
+    edges = _clean_edges(d).select(F.concat_ws(TAB, "src", "dst").alias("line"))
+    markers = _titles(d).select(F.concat(F.col("title"), F.lit(TAB + VERTEX_MARKER)).alias("line"))
     return edges.unionByName(markers)
 
 
@@ -204,7 +263,7 @@ def approx_distinct_linkers_of(blocks: DataFrame, rsd: float = 0.01) -> DataFram
     Repeated chunks cannot change a distinct count, so blocks are not
     de-duplicated; each task merges its sketches before the shuffle.
     """
-    m = mentions(blocks).select("src", "dst").where(F.col("src") != F.col("dst"))
+    m = _mentions(page_digests(blocks)).select("src", "dst").where(F.col("src") != F.col("dst"))
     return m.groupBy(F.col("dst").alias("target")).agg(
         F.approx_count_distinct("src", rsd).cast("double").alias("linkers")
     )
@@ -216,7 +275,7 @@ def top_link_targets_of(blocks: DataFrame, share: float = 0.01) -> DataFrame:
     Counts per target aggregate map-side first, so each task ships at most one
     row per target; the total M is a single scalar.
     """
-    m = distinct_mentions(blocks).select("dst")
+    m = _distinct_mentions(page_digests(blocks)).select("dst")
     counts = m.groupBy(F.col("dst").alias("target")).agg(F.count(F.lit(1)).alias("mentions"))
     counts = counts.persist()
     total = counts.agg(F.sum("mentions").alias("m")).first()["m"] or 0
