@@ -211,6 +211,20 @@ FROM pages GROUP BY title HAVING count(DISTINCT record) > 1"""
 WRITE_EDGE_LIST = f"""WITH {DUMP_CTES}
 SELECT src || chr(9) || dst AS line FROM edges UNION ALL SELECT title || chr(9) || '@@' AS line FROM titles"""
 WRITE_ADJACENCY = f"WITH {DUMP_CTES} SELECT title || chr(9) || array_to_string(links, chr(9)) AS line FROM graph"
+VALIDATE_DUMP_RECORDS = f"""WITH {DUMP_CTES},
+last_close AS (SELECT dump_file, max(i) AS i FROM placed WHERE contains(seg, '</page>') GROUP BY dump_file),
+cut AS (
+  SELECT p.dump_file, CAST(p.byte_offset AS BIGINT) AS byte_offset
+  FROM placed p LEFT JOIN last_close c USING (dump_file)
+  WHERE p.i > 1 AND NOT contains(p.seg, '</page>') AND (c.i IS NULL OR c.i < p.i))
+SELECT dump_file, byte_offset, 'cut_off' AS problem, CAST(1 AS BIGINT) AS count FROM cut
+UNION ALL
+SELECT dump_file, byte_offset, 'no_title', CAST(1 AS BIGINT) FROM tagged WHERE ts = 0 OR te = 0 OR te < ts
+UNION ALL
+SELECT dump_file, byte_offset, 'empty_body', CAST(1 AS BIGINT) FROM pages WHERE body = ''
+UNION ALL
+SELECT dump_file, byte_offset, 'repeated_chunk', CAST(count(*) AS BIGINT)
+FROM wiki_records GROUP BY dump_file, byte_offset HAVING count(*) > 1"""
 DUMP_RANK_CTES = f"""{DUMP_CTES},
 nn AS (SELECT CAST(count(*) AS DOUBLE) AS n FROM graph),
 {rank_steps(kept="graph")}"""
@@ -386,6 +400,7 @@ def statements() -> dict[str, str]:
         "merged_title_report": MERGED_TITLE_REPORT,
         "write_edge_list": WRITE_EDGE_LIST,
         "write_adjacency": WRITE_ADJACENCY,
+        "validate_dump_records": VALIDATE_DUMP_RECORDS,
         "rank_dump": RANK_DUMP,
         "read_adjacency": READ_ADJACENCY,
         "count_nodes": COUNT_NODES,
