@@ -1,8 +1,9 @@
 """The link graph of a dump and the reports built on it.
 
-Every function takes page blocks ``(dump_file, byte_offset, record)`` and
-returns a DataFrame.  Page texts are read once per job: each block is reduced
-to a narrow digest -- its key, normalized title and link markups -- which is
+Every function takes either page blocks ``(dump_file, byte_offset, record)``
+or their digests (:func:`chunk_digests`, :func:`page_digests`) and returns a
+DataFrame.  Page texts are read once per job: each block is reduced to a
+narrow digest -- its key, normalized title and link markups -- which is
 persisted (memory, spilling to local disk) and feeds every relation of the
 job: titles, mentions, edges and counts.  Prose never reaches a shuffle.
 
@@ -22,10 +23,12 @@ runtime).  Nothing collects the linkers of one page into a single row.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagegraph.functions.text import (
+    PAGE_END,
+    PAGE_START,
     TAB,
     VERTEX_MARKER,
     link_markups,
@@ -35,23 +38,82 @@ from pagegraph.functions.text import (
     page_title,
 )
 from pagegraph.operators.graph import attach_links, clean_edges, group_sorted, in_degrees
-from pagegraph.sources.dump import BLOCK_KEY, page_blocks, read_tagged_records
+from pagegraph.sources.dump import BLOCK_KEY, boundary_columns, page_blocks, read_tagged_records, stitch
+
+
+DIGEST_KEY = ["dump_file", "byte_offset", "pos"]
+DIGEST_SCHEMA = "dump_file string, byte_offset bigint, pos bigint, title string, markups array<string>"
+
+
+def _digest(record: Column, strict: bool) -> tuple[Column, Column]:
+    title = normalize_title(page_title(record, strict))
+    markups = F.filter(link_markups(page_body(record)), lambda x: x != "")
+    return title, markups
 
 
 def page_digests(blocks: DataFrame, strict: bool = True) -> DataFrame:
-    """``(dump_file, byte_offset, title, markups)`` per block, persisted: the one pass over page texts.
+    """``(dump_file, byte_offset, pos, title, markups)`` per page block, persisted.
 
     ``markups`` holds every non-empty ``[[X]]`` of the body, left to right.
     With ``strict`` a block without ``<title>`` ... ``</title>`` fails the job.
+    Blocks scanned from files carry no offset and get a unique ``pos``.
     """
-    digests = blocks.select(
-        *BLOCK_KEY,
-        normalize_title(page_title("record", strict)).alias("title"),
-        F.filter(link_markups(page_body("record")), lambda x: x != "").alias("markups"),
-    )
+    title, markups = _digest(F.col("record"), strict)
+    pos = F.when(F.col("byte_offset").isNull(), F.monotonically_increasing_id()).otherwise(F.lit(0).cast("bigint"))
+    digests = blocks.select("dump_file", "byte_offset", pos.alias("pos"), title.alias("title"), markups.alias("markups"))
     return digests.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def chunk_digests(chunks: DataFrame, strict: bool = True) -> DataFrame:
+    """Digests of every page block of a chunk table, from one pass over the chunk texts.
+
+    Each chunk becomes one persisted narrow row: the digests of the blocks that
+    lie inside it (keyed by the chunk's offset and the block's place in it) and,
+    for the rare chunks at a block boundary, the text a block crossing chunks
+    needs.  Those boundary rows are stitched into whole blocks (keyed by their
+    true offset, ``pos`` -1) and digested the same way.
+    """
+    base = chunks.select("dump_file", "byte_offset", "xml")
+    segs = F.split(F.col("xml"), PAGE_START)
+    inside = F.filter(
+        F.transform(segs, lambda s, i: F.struct(i.cast("bigint").alias("pos"), s.alias("seg"))),
+        lambda b: (b["pos"] > 0) & b["seg"].contains(PAGE_END),
+    )
+
+    def digest(b: Column) -> Column:
+        record = F.concat(F.lit(PAGE_START), F.substring_index(b["seg"], PAGE_END, 1), F.lit(PAGE_END))
+        title, markups = _digest(record, strict)
+        return F.struct(b["pos"].alias("pos"), title.alias("title"), markups.alias("markups"))
+
+    per_chunk = base.select(
+        "dump_file",
+        "byte_offset",
+        F.transform(inside, digest).alias("_blocks"),
+        *boundary_columns(F.col("xml"), F.col("byte_offset")),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    local = per_chunk.select("dump_file", "byte_offset", F.explode("_blocks").alias("b")).select(
+        "dump_file", "byte_offset", "b.pos", "b.title", "b.markups"
+    )
+    boundary = (
+        per_chunk.where(F.col("carry").isNotNull() | F.col("piece").isNotNull())
+        .select("dump_file", "byte_offset", "next_offset", "carry", "carry_offset", "piece", "whole")
+        .dropDuplicates(["dump_file", "byte_offset"])
+    )
+    crossing = stitch(boundary)
+    if crossing is None:
+        return local
+    title, markups = _digest(F.col("record"), strict)
+    spanning = crossing.select(
+        "dump_file", "byte_offset", F.lit(-1).cast("bigint").alias("pos"), title.alias("title"), markups.alias("markups")
+    )
+    return local.unionByName(spanning)
+
+
+def as_digests(pages: DataFrame, strict: bool = True) -> DataFrame:
+    """Digests of page blocks, or the input itself when it already holds digests."""
+    return pages if "markups" in pages.columns else page_digests(pages, strict)
+
+
 def _titles(d: DataFrame) -> DataFrame:
     return d.select("title").distinct()
 
@@ -68,7 +130,7 @@ def _mentions(d: DataFrame) -> DataFrame:
 
 def _distinct_mentions(d: DataFrame) -> DataFrame:
     """Mentions of each distinct block once: repeated chunks removed on the narrow digests."""
-    return _mentions(d.dropDuplicates(BLOCK_KEY))
+    return _mentions(d.dropDuplicates(DIGEST_KEY))
 
 
 def _clean_edges(d: DataFrame) -> DataFrame:
@@ -87,22 +149,30 @@ def _in_degrees(d: DataFrame) -> DataFrame:
 
 def page_titles_of(blocks: DataFrame, strict: bool = True) -> DataFrame:
     """Distinct normalized page titles (the vertices)."""
+    if "markups" in blocks.columns:
+        return _titles(blocks)
     return blocks.select(normalize_title(page_title("record", strict)).alias("title")).distinct()
 
 
+def mention_rows_of(pages: DataFrame, distinct_blocks: bool = True) -> DataFrame:
+    """``(src, markup, dst, piped)`` per mention; with ``distinct_blocks`` repeated blocks count once."""
+    d = as_digests(pages)
+    return _distinct_mentions(d) if distinct_blocks else _mentions(d)
+
+
 def link_graph_of(blocks: DataFrame, strict: bool = True) -> DataFrame:
     """``(title, links)``: every page with its ascending, distinct, clean out-links."""
-    return _graph(page_digests(blocks, strict))
+    return _graph(as_digests(blocks, strict))
 
 
 def clean_edges_of(blocks: DataFrame, strict: bool = True) -> DataFrame:
     """Distinct ``(src, dst)`` links between two different existing pages."""
-    return _clean_edges(page_digests(blocks, strict))
+    return _clean_edges(as_digests(blocks, strict))
 
 
 def in_degrees_of(blocks: DataFrame) -> DataFrame:
     """``(title, in_links)``: distinct other pages linking to each page."""
-    return _in_degrees(page_digests(blocks))
+    return _in_degrees(as_digests(blocks))
 
 
 def orphan_pages_of(blocks: DataFrame) -> DataFrame:
@@ -117,7 +187,7 @@ def sink_pages_of(blocks: DataFrame) -> DataFrame:
 
 def degree_distribution_of(blocks: DataFrame) -> DataFrame:
     """``(kind, degree, pages)`` for in- and out-degrees, degree 0 included."""
-    d = page_digests(blocks)
+    d = as_digests(blocks)
     out = _graph(d).groupBy(F.size("links").cast("bigint").alias("degree")).agg(F.count(F.lit(1)).alias("pages"))
     inn = _in_degrees(d).groupBy(F.col("in_links").alias("degree")).agg(F.count(F.lit(1)).alias("pages"))
     return out.select(F.lit("out").alias("kind"), "degree", "pages").unionByName(
@@ -153,7 +223,7 @@ def _mention_flags(d: DataFrame) -> DataFrame:
 
 def wanted_pages_of(blocks: DataFrame) -> DataFrame:
     """``(target, linking_pages, mentions)``: red-link targets, the empty one included."""
-    d = page_digests(blocks)
+    d = as_digests(blocks)
     titles = _titles(d).select(F.col("title").alias("dst"))
     red = (
         _distinct_mentions(d)
@@ -187,12 +257,12 @@ def _audit(d: DataFrame) -> DataFrame:
 
 def page_link_audit_of(blocks: DataFrame) -> DataFrame:
     """Per page: mentions, piped, self, red and clean links; zeros for pages with none."""
-    return _audit(page_digests(blocks))
+    return _audit(as_digests(blocks))
 
 
 def link_graph_summary_of(blocks: DataFrame) -> DataFrame:
     """One row: pages, mention kinds, clean edges, sinks, orphans and the largest in-degree."""
-    d = page_digests(blocks)
+    d = as_digests(blocks)
     audit = _audit(d).agg(
         F.count(F.lit(1)).alias("pages"),
         F.sum("mentions").alias("mentions"),
@@ -245,7 +315,7 @@ def merged_title_report_of(blocks: DataFrame) -> DataFrame:
 
 def edge_list_lines_of(blocks: DataFrame) -> DataFrame:
     """``line``: ``src<TAB>dst`` per clean edge and ``title<TAB>@@`` per page."""
-    d = page_digests(blocks)
+    d = as_digests(blocks)
     edges = _clean_edges(d).select(F.concat_ws(TAB, "src", "dst").alias("line"))
     markers = _titles(d).select(F.concat(F.col("title"), F.lit(TAB + VERTEX_MARKER)).alias("line"))
     return edges.unionByName(markers)
@@ -263,7 +333,7 @@ def approx_distinct_linkers_of(blocks: DataFrame, rsd: float = 0.01) -> DataFram
     Repeated chunks cannot change a distinct count, so blocks are not
     de-duplicated; each task merges its sketches before the shuffle.
     """
-    m = _mentions(page_digests(blocks)).select("src", "dst").where(F.col("src") != F.col("dst"))
+    m = _mentions(as_digests(blocks)).select("src", "dst").where(F.col("src") != F.col("dst"))
     return m.groupBy(F.col("dst").alias("target")).agg(
         F.approx_count_distinct("src", rsd).cast("double").alias("linkers")
     )
@@ -275,7 +345,7 @@ def top_link_targets_of(blocks: DataFrame, share: float = 0.01) -> DataFrame:
     Counts per target aggregate map-side first, so each task ships at most one
     row per target; the total M is a single scalar.
     """
-    m = _distinct_mentions(page_digests(blocks)).select("dst")
+    m = _distinct_mentions(as_digests(blocks)).select("dst")
     counts = m.groupBy(F.col("dst").alias("target")).agg(F.count(F.lit(1)).alias("mentions"))
     counts = counts.persist()
     total = counts.agg(F.sum("mentions").alias("m")).first()["m"] or 0

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagegraph.functions.text import link_target
+
 from pagegraph.operators import dump_graph as D
 from pagegraph.operators import extract as X
 from pagegraph.operators import graph as G
@@ -30,6 +32,11 @@ def _blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return page_blocks(chunk_table(spark, tables_dir))
 
 
+def _digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Narrow per-block digests from one pass over the chunk texts."""
+    return D.chunk_digests(chunk_table(spark, tables_dir))
+
+
 def _distinct_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tagged_records(chunk_table(spark, tables_dir))
 
@@ -54,33 +61,34 @@ def extract_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(src, markup)``: every non-empty ``[[X]]`` of each distinct block."""
-    return X.extract_links(_blocks(spark, tables_dir))
+    return D.mention_rows_of(_digests(spark, tables_dir)).select("src", "markup")
 
 
 def link_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(src, dst)``: each mention's markup up to its first pipe."""
-    return X.link_targets(_blocks(spark, tables_dir))
+    return D.mention_rows_of(_digests(spark, tables_dir)).select("src", link_target("markup").alias("dst"))
 
 
 def normalize_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(src, dst)`` with spaces turned into ``_`` in both."""
-    return X.normalize_titles(_blocks(spark, tables_dir))
+    return D.mention_rows_of(_digests(spark, tables_dir)).select("src", "dst")
 
 
 def drop_self_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalized mentions whose target differs from their page; repeats stay."""
-    return X.drop_self_links(X.normalize_titles(_blocks(spark, tables_dir)))
+    return X.drop_self_links(normalize_titles(spark, tables_dir))
 
 
 def remove_red_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-self mentions whose target is an existing page; repeats stay."""
-    blocks = _blocks(spark, tables_dir)
-    return G.remove_red_links(X.drop_self_links(X.normalize_titles(blocks)), D.page_titles_of(blocks))
+    d = _digests(spark, tables_dir)
+    mentions = X.drop_self_links(D.mention_rows_of(d).select("src", "dst"))
+    return G.remove_red_links(mentions, D.page_titles_of(d))
 
 
 def distinct_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct ``(src, dst)`` non-self links, red links still present."""
-    m = X.mentions(_blocks(spark, tables_dir)).select("src", "dst")
+    m = D.mention_rows_of(_digests(spark, tables_dir), distinct_blocks=False).select("src", "dst")
     return X.drop_self_links(m).distinct()
 
 
@@ -94,47 +102,47 @@ def distinct_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_link_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(title, links)``: the cleaned link graph of the dump."""
-    return D.link_graph_of(_blocks(spark, tables_dir))
+    return D.link_graph_of(_digests(spark, tables_dir))
 
 
 def in_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.in_degrees_of(_blocks(spark, tables_dir))
+    return D.in_degrees_of(_digests(spark, tables_dir))
 
 
 def degree_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.degree_distribution_of(_blocks(spark, tables_dir))
+    return D.degree_distribution_of(_digests(spark, tables_dir))
 
 
 def orphan_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.orphan_pages_of(_blocks(spark, tables_dir))
+    return D.orphan_pages_of(_digests(spark, tables_dir))
 
 
 def sink_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.sink_pages_of(_blocks(spark, tables_dir))
+    return D.sink_pages_of(_digests(spark, tables_dir))
 
 
 def top_linked_pages(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """``(position, title, in_links)``: the ``k`` most linked pages, ties by title."""
-    ins = D.in_degrees_of(_blocks(spark, tables_dir))
+    ins = D.in_degrees_of(_digests(spark, tables_dir))
     return top_positions(ins, [F.col("in_links").desc(), F.col("title").asc()], k).select(
         "position", "title", "in_links"
     )
 
 
 def reciprocal_links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.reciprocal_links_of(_blocks(spark, tables_dir))
+    return D.reciprocal_links_of(_digests(spark, tables_dir))
 
 
 def wanted_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.wanted_pages_of(_blocks(spark, tables_dir))
+    return D.wanted_pages_of(_digests(spark, tables_dir))
 
 
 def page_link_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.page_link_audit_of(_blocks(spark, tables_dir))
+    return D.page_link_audit_of(_digests(spark, tables_dir))
 
 
 def link_graph_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.link_graph_summary_of(_blocks(spark, tables_dir))
+    return D.link_graph_summary_of(_digests(spark, tables_dir))
 
 
 def merged_title_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,12 +151,12 @@ def merged_title_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_edge_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``line``: the clean edges and one ``title<TAB>@@`` marker per page."""
-    return D.edge_list_lines_of(_blocks(spark, tables_dir))
+    return D.edge_list_lines_of(_digests(spark, tables_dir))
 
 
 def write_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``line``: one adjacency line per page, a lone tab after a page with no links."""
-    return D.adjacency_lines_of(D.link_graph_of(_blocks(spark, tables_dir)))
+    return D.adjacency_lines_of(D.link_graph_of(_digests(spark, tables_dir)))
 
 
 def validate_dump_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,7 +168,7 @@ def validate_dump_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rank_dump_of(blocks: DataFrame) -> DataFrame:
-    """``(iteration, title, rank)`` above 5/N after iterations 1 and 8, straight from page blocks.
+    """``(iteration, title, rank)`` above 5/N after iterations 1 and 8, straight from page blocks or digests.
 
     N is the number of distinct pages and each list is the page's distinct
     clean links, so the kept lists are the graph rows themselves.
@@ -170,15 +178,15 @@ def rank_dump_of(blocks: DataFrame) -> DataFrame:
 
 
 def rank_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rank_dump_of(_blocks(spark, tables_dir))
+    return rank_dump_of(_digests(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- estimates
 
 
 def approx_distinct_linkers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.approx_distinct_linkers_of(_blocks(spark, tables_dir))
+    return D.approx_distinct_linkers_of(_digests(spark, tables_dir))
 
 
 def approx_top_link_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.top_link_targets_of(_blocks(spark, tables_dir))
+    return D.top_link_targets_of(_digests(spark, tables_dir))

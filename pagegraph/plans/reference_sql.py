@@ -99,6 +99,7 @@ attached AS (
 """
 
 # Saved rank-state lines parsed, with each run's N and last complete iteration.
+# The jobs that report or advance runs count a line saved twice once.
 STATE_CTES = """
 sp AS (
   SELECT run_id, iteration, line,
@@ -119,6 +120,9 @@ last_states AS (SELECT s.*, l.k, l.n FROM states s JOIN latest l USING (run_id)
 """
 
 
+DISTINCT_STATE_CTES = STATE_CTES.replace("FROM rank_states)", "FROM (SELECT DISTINCT run_id, iteration, line FROM rank_states))")
+
+
 def rank_steps(
     iterations: int = 8,
     damping: str = DAMPING,
@@ -329,16 +333,16 @@ SELECT src, dst, problem, CAST(c AS BIGINT) AS count FROM p"""
 # ------------------------------------------------------------ saved runs
 
 READ_RANK_STATE = f"WITH {STATE_CTES} SELECT run_id, iteration, title, rank, links FROM states"
-FILTER_RANKS = f"""WITH {STATE_CTES}
+FILTER_RANKS = f"""WITH {DISTINCT_STATE_CTES}
 SELECT s.run_id, s.iteration, s.title, s.rank FROM states s JOIN sizes z USING (run_id) WHERE s.rank > 5.0e0 / z.n"""
-REPORT_SAVED_ITERATIONS = f"""WITH {STATE_CTES}
+REPORT_SAVED_ITERATIONS = f"""WITH {DISTINCT_STATE_CTES}
 SELECT s.run_id, s.iteration, s.title, s.rank
 FROM states s JOIN complete c USING (run_id, iteration)
 WHERE s.iteration IN (1, 8) AND s.rank > 5.0e0 / c.n"""
-SORT_RANKS = f"""WITH {STATE_CTES}
+SORT_RANKS = f"""WITH {DISTINCT_STATE_CTES}
 SELECT run_id, CAST(row_number() OVER (PARTITION BY run_id ORDER BY rank DESC, title) AS BIGINT) AS position, title, rank
 FROM last_states"""
-PAGERANK_STEP = f"""WITH {STATE_CTES},
+PAGERANK_STEP = f"""WITH {DISTINCT_STATE_CTES},
 e AS (SELECT run_id, title AS src, unnest(links) AS dst, len(links) AS deg, rank FROM last_states),
 v AS (SELECT run_id, dst, sum(rank / deg) AS votes FROM e GROUP BY run_id, dst)
 SELECT l.run_id, CAST(l.k + 1 AS INTEGER) AS iteration, l.title,
@@ -362,7 +366,7 @@ def _resume_steps(iterations: int = 8) -> str:
     return ",\n".join(parts)
 
 
-RESUME_RANK_REPORT = f"""WITH {STATE_CTES},
+RESUME_RANK_REPORT = f"""WITH {DISTINCT_STATE_CTES},
 {_resume_steps()}
 SELECT run_id, title, rank FROM s8 WHERE rank > 5.0e0 / n"""
 VALIDATE_RANK_STATES = f"""WITH {STATE_CTES}

@@ -34,6 +34,11 @@ def read_rank_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_rank_state(states_table(spark, tables_dir))
 
 
+def saved_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed saved lines with exact repeats removed: a line saved twice is one line."""
+    return parse_rank_state(states_table(spark, tables_dir).dropDuplicates())
+
+
 def run_sizes(states: DataFrame) -> DataFrame:
     """``(run_id, n)``: iteration-0 line count of each run."""
     return states.where(F.col("iteration") == 0).groupBy("run_id").agg(F.count(F.lit(1)).alias("n"))
@@ -62,7 +67,7 @@ def filter_ranks_of(states: DataFrame, factor: float = R.REPORT_FACTOR) -> DataF
 
 
 def filter_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return filter_ranks_of(read_rank_state(spark, tables_dir))
+    return filter_ranks_of(saved_states(spark, tables_dir))
 
 
 def report_saved_iterations_of(states: DataFrame, snapshots=R.SNAPSHOTS, factor: float = R.REPORT_FACTOR) -> DataFrame:
@@ -76,7 +81,7 @@ def report_saved_iterations_of(states: DataFrame, snapshots=R.SNAPSHOTS, factor:
 
 
 def report_saved_iterations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report_saved_iterations_of(read_rank_state(spark, tables_dir))
+    return report_saved_iterations_of(saved_states(spark, tables_dir))
 
 
 def latest_states(states: DataFrame) -> DataFrame:
@@ -94,7 +99,7 @@ def sort_ranks_of(states: DataFrame) -> DataFrame:
 
 
 def sort_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sort_ranks_of(read_rank_state(spark, tables_dir))
+    return sort_ranks_of(saved_states(spark, tables_dir))
 
 
 def _resume_graph(latest: DataFrame, base: float = R.BASE):
@@ -114,7 +119,7 @@ def pagerank_step_of(states: DataFrame, damping: float = R.DAMPING) -> DataFrame
 
 
 def pagerank_step(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pagerank_step_of(read_rank_state(spark, tables_dir))
+    return pagerank_step_of(saved_states(spark, tables_dir))
 
 
 def resume_ranks(states: DataFrame, iterations: int = R.ITERATIONS, damping: float = R.DAMPING, on_step=None) -> DataFrame:
@@ -146,7 +151,7 @@ def resume_rank_report_of(states: DataFrame, factor: float = R.REPORT_FACTOR) ->
 
 
 def resume_rank_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return resume_rank_report_of(read_rank_state(spark, tables_dir))
+    return resume_rank_report_of(saved_states(spark, tables_dir))
 
 
 def rank_state_problems_of(rows: DataFrame) -> DataFrame:

@@ -144,26 +144,35 @@ def _boundary(chunks: DataFrame) -> DataFrame:
 
 def boundary_rows(chunks: DataFrame) -> DataFrame:
     """:func:`_boundary` before repeated chunks are removed (a pure projection and filter)."""
-    segs = _tag_split(F.col("xml"))
-    carry, carry_offset = _carry(F.col("xml"), F.col("byte_offset"))
+    return chunks.select("dump_file", "byte_offset", *boundary_columns(F.col("xml"), F.col("byte_offset"))).where(
+        F.col("carry").isNotNull() | F.col("piece").isNotNull()
+    )
+
+
+def boundary_columns(xml: Column, offset: Column) -> list[Column]:
+    """``next_offset, carry, carry_offset, piece, whole`` of a chunk, for stitching blocks across chunks."""
+    segs = _tag_split(xml)
+    carry, carry_offset = _carry(xml, offset)
     whole = F.size(segs) == 1
     # A chunk can continue an earlier tail only if it has no tag at all or
     # its text before the first tag holds a '>' that could end a tag.
-    piece = F.when(whole, F.col("xml")).when(
+    piece = F.when(whole, xml).when(
         F.element_at(segs, 1).contains(">"), F.concat(F.element_at(segs, 1), F.lit(PAGE_START))
     )
-    return (
-        chunks.select(
-            "dump_file",
-            "byte_offset",
-            (F.col("byte_offset") + F.octet_length("xml")).alias("next_offset"),
-            carry.alias("carry"),
-            carry_offset.alias("carry_offset"),
-            piece.alias("piece"),
-            whole.alias("whole"),
-        )
-        .where(F.col("carry").isNotNull() | F.col("piece").isNotNull())
-    )
+    return [
+        (offset + F.octet_length(xml)).alias("next_offset"),
+        carry.alias("carry"),
+        carry_offset.alias("carry_offset"),
+        piece.alias("piece"),
+        whole.alias("whole"),
+    ]
+
+
+def stitch(boundary: DataFrame) -> DataFrame | None:
+    """Page blocks ``(dump_file, byte_offset, record)`` that cross chunks, from distinct boundary rows."""
+    spark = boundary.sparkSession
+    blocks, _ = _stitch_spanning(cut_lineage(boundary, spark), spark)
+    return blocks
 
 
 def page_blocks(chunks: DataFrame, spanning: bool = True) -> DataFrame:
@@ -239,6 +248,8 @@ __all__ = [
     "page_blocks",
     "read_tagged_records",
     "cut_off_blocks",
+    "boundary_columns",
+    "stitch",
     "read_dump_files",
     "read_chunk_table",
 ]

@@ -60,6 +60,12 @@ def test_graph_does_not_depend_on_chunking(spark, cuts):
     chunks = chunks_of(spark, SMALL_DUMP, cuts)
     graph = rows_by(D.link_graph_of(page_blocks(chunks)), "title")
     assert {t: r["links"] for t, r in graph.items()} == EXPECTED_LINKS
+    # The one-pass digests of the chunk table give the same graph and mentions.
+    digests = D.chunk_digests(chunks)
+    assert {r["title"]: r["links"] for r in D.link_graph_of(digests).collect()} == EXPECTED_LINKS
+    assert sorted(map(tuple, D.mention_rows_of(digests).select("src", "markup").collect())) == sorted(
+        map(tuple, X.extract_links(page_blocks(chunks)).collect())
+    )
 
 
 def test_blocks_have_file_offsets_and_skip_the_cut_off_page(spark):
@@ -80,6 +86,7 @@ def test_repeated_chunks_change_nothing(spark):
     doubled = chunks.unionByName(chunks.where(F.col("byte_offset") % 2 == 0))
     assert read_tagged_records(doubled).count() == 6
     assert X.extract_links(page_blocks(doubled)).count() == X.extract_links(page_blocks(chunks)).count()
+    assert D.mention_rows_of(D.chunk_digests(doubled)).count() == X.extract_links(page_blocks(chunks)).count()
 
 
 def test_mention_rules(spark):
