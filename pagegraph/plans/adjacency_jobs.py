@@ -392,14 +392,19 @@ def approx_pagerank_random_walks_of(
     if inp.n == 0:
         return spark.createDataFrame([], "title string, rank double")
     n, r = inp.n, walks_per_vertex
-    kept = inp.kept.select("title", "links", F.size("links").alias("deg")).persist()
-    vertices = kept.select("title")
-    walkers = kept.select(F.col("title").alias("at"), F.lit(r).cast("bigint").alias("walkers"))
+    # The lists stay in place, partitioned like the walker counts that join them.
+    lists = (
+        inp.kept.select(F.col("title").alias("at"), "links", F.size("links").alias("deg"))
+        .repartition(R.shuffle_partitions(inp.kept), "at")
+        .persist()
+    )
+    vertices = lists.select(F.col("at").alias("title"))
+    walkers = lists.select("at", F.lit(r).cast("bigint").alias("walkers"))
     visits = walkers.select("at", F.lit(0).alias("step"), "walkers")
     from pagegraph.lineage import cut_lineage
 
     for j in range(1, iterations + 1):
-        here = walkers.join(kept.withColumnRenamed("title", "at"), "at").where(F.col("deg") > 0)
+        here = walkers.join(lists, "at").where(F.col("deg") > 0)
         # Fewer walkers than entries: each walker draws one entry.
         few = here.where(F.col("walkers") <= F.col("deg")).select(
             "links", "deg", F.explode(F.sequence(F.lit(1), F.col("walkers").cast("int"))).alias("_w")
