@@ -277,10 +277,10 @@ def link_graph_summary_of(blocks: DataFrame) -> DataFrame:
         F.max("in_links").alias("max_in_degree"),
     )
     zero = F.lit(0).cast("bigint")
-    # Both sides are single-row aggregates, so this join moves two rows.
-    return audit.join(ins, how="inner").select(
+    # Two one-row aggregates, stacked and folded into one row.
+    both = audit.unionByName(ins, allowMissingColumns=True).agg(
         *[
-            F.coalesce(F.col(c).cast("bigint"), zero).alias(c)
+            F.max(c).alias(c)
             for c in (
                 "pages",
                 "mentions",
@@ -294,6 +294,7 @@ def link_graph_summary_of(blocks: DataFrame) -> DataFrame:
             )
         ]
     )
+    return both.select(*[F.coalesce(F.col(c).cast("bigint"), zero).alias(c) for c in both.columns])
 
 
 def merged_title_report_of(blocks: DataFrame) -> DataFrame:
