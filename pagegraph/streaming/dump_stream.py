@@ -22,8 +22,9 @@ must be on the shared file system.
 
 Late chunks need no watermark: a page that arrives late turns earlier red
 links into edges because the batch re-derives the rows of every title that
-links to a newly arrived page.  Each batch reads the narrow digests of the
-sources concerned, not the whole dump.
+links to a newly arrived page.  Each batch reads the stored narrow digests
+once (never page texts); that read grows with the store, which is the price
+of exact late-arriving pages without an index by link target.
 """
 
 from __future__ import annotations
@@ -38,18 +39,6 @@ from pagegraph.sources.dump import _complete_blocks, _stitch_spanning, boundary_
 
 CHUNK_SCHEMA = "dump_file string, byte_offset bigint, ingested_at timestamp, xml string"
 
-_ROW = (
-    "kind",
-    "dump_file",
-    "byte_offset",
-    "title",
-    "dsts",
-    "next_offset",
-    "carry",
-    "carry_offset",
-    "piece",
-    "whole",
-)
 
 
 def block_digests(blocks: DataFrame) -> DataFrame:
@@ -99,10 +88,10 @@ def current_graph(spark: SparkSession, store_dir: str) -> DataFrame:
     return rows.groupBy("title").agg(F.max_by("links", "batch").alias("links"))
 
 
-def all_digests(spark: SparkSession, store_dir: str) -> DataFrame:
+def all_digests(spark: SparkSession, store_dir: str, stitched: DataFrame | None = None) -> DataFrame:
     """Digests of every distinct block seen so far, stitched ones included."""
     d = spark.read.parquet(f"{store_dir}/digests").select("dump_file", "byte_offset", "title", "dsts")
-    return d.unionByName(_stitched_digests(spark, store_dir))
+    return d.unionByName(stitched if stitched is not None else _stitched_digests(spark, store_dir))
 
 
 def _stitched_digests(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -146,9 +135,11 @@ def _apply_batch(store_dir: str):
             )
             _write(blocks, f"{store_dir}/digests/batch={batch_id}")
             _write(frags, f"{store_dir}/fragments/batch={batch_id}")
-            digests = all_digests(spark, store_dir)
+            stitched = _stitched_digests(spark, store_dir).persist()
+            # The batch reads the stored digests once: titles, linkers and rows come from this copy.
+            digests = all_digests(spark, store_dir, stitched).persist()
             titles = digests.select("title").distinct()
-            new_titles = blocks.select("title").unionByName(_stitched_digests(spark, store_dir).select("title")).distinct()
+            new_titles = blocks.select("title").unionByName(stitched.select("title")).distinct()
             # Titles whose rows change: the new pages themselves and every page
             # that mentions one of them (its red link may have become an edge).
             linkers = (
@@ -158,6 +149,8 @@ def _apply_batch(store_dir: str):
             )
             changed = new_titles.unionByName(linkers).distinct()
             _write(_graph_rows(digests, titles, changed), f"{store_dir}/graph/batch={batch_id}")
+            digests.unpersist()
+            stitched.unpersist()
         finally:
             batch.unpersist()
 
