@@ -40,7 +40,6 @@ from pagegraph.sources.dump import _complete_blocks, _stitch_spanning, boundary_
 CHUNK_SCHEMA = "dump_file string, byte_offset bigint, ingested_at timestamp, xml string"
 
 
-
 def block_digests(blocks: DataFrame) -> DataFrame:
     """``(dump_file, byte_offset, title, dsts)`` of page blocks ``(dump_file, byte_offset, record)``."""
     markups = F.filter(link_markups(page_body("record")), lambda x: x != "")
