@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import duckdb
 import pytest
@@ -57,3 +58,47 @@ def test_job_matches_reference(spark, data_dir, duck, name):
     assert df.columns == rel.columns
     assert len(got) == len(want)
     assert all(_same(x, y) for x, y in zip(got, want))
+
+
+# Tables with nulls, repeated rows and repeated keys, where present beside the scales.
+ODD = [
+    "read_tagged_records",
+    "build_link_graph",
+    "wanted_pages",
+    "page_link_audit",
+    "link_graph_summary",
+    "validate_dump_records",
+    "read_adjacency",
+    "one_row_per_title",
+    "rank_report",
+    "validate_adjacency_lines",
+    "read_edge_list",
+    "attach_all_pages",
+    "rank_edge_list",
+    "validate_edge_lines",
+    "filter_ranks",
+    "sort_ranks",
+    "pagerank_step",
+    "resume_rank_report",
+    "validate_rank_states",
+]
+
+
+@pytest.fixture(scope="module")
+def odd_duck(data_dir):
+    folder = f"{data_dir}/odd"
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables beside the scales")
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
+
+@pytest.mark.parametrize("name", ODD)
+def test_job_matches_reference_on_odd_rows(spark, data_dir, odd_duck, name):
+    df = _job(name)(spark, f"{data_dir}/odd")
+    got = sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_sort_key)
+    want = sorted((tuple(_norm(x) for x in r) for r in odd_duck.sql(reference_sql.statements()[name]).fetchall()), key=_sort_key)
+    assert len(got) == len(want)
+    assert all(_same(x, y) for x, y in zip(got, want))
