@@ -14,7 +14,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagegraph.functions.text import TAB, rank_text
@@ -287,7 +288,10 @@ def adjacency_problems_of(lines: DataFrame) -> DataFrame:
     execution rather than collected.
     """
     raw = lines.select("line")
-    adj = raw.select("line", *[c.alias(n) for c, n in zip(_parse_cols(), ("title", "links"))])
+    # Parsed once and kept: the four checks below all read this copy.
+    adj = raw.select("line", *[c.alias(n) for c, n in zip(_parse_cols(), ("title", "links"))]).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     per_line = adj.select(
         "title",
         "line",

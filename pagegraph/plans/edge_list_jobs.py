@@ -7,6 +7,7 @@ page T, every other row is a link.  Each public function takes
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,7 +58,8 @@ def edge_problems_of(rows: DataFrame) -> DataFrame:
     link once; the two existence checks are joins keyed by one end, whose
     skewed keys adaptive execution splits.
     """
-    parsed = parse_edge_list(rows)
+    # Parsed once and kept: links, vertices and markers all read this copy.
+    parsed = parse_edge_list(rows).persist(StorageLevel.MEMORY_AND_DISK)
     vertices = G.vertex_titles(parsed)
     links = G.link_rows(parsed).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("count"))
     declared_dst = vertices.select(F.col("title").alias("dst"), F.lit(True).alias("_dst_ok"))

@@ -15,6 +15,7 @@ runs when they are not.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -156,7 +157,7 @@ def resume_rank_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rank_state_problems_of(rows: DataFrame) -> DataFrame:
     """``(run_id, iteration, lines, expected, complete, total_rank, bad_ranks)`` per saved iteration."""
-    parsed = parse_rank_state(rows)
+    parsed = parse_rank_state(rows).persist(StorageLevel.MEMORY_AND_DISK)
     rank = F.col("rank")
     bad = rank.isNull() | F.isnan(rank) | (rank <= 0) | (rank == float("inf"))
     per = parsed.groupBy("run_id", "iteration").agg(
