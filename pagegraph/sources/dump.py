@@ -215,9 +215,35 @@ def cut_off_blocks(chunks: DataFrame) -> DataFrame:
     )
 
 
+# Repeated chunk keys up to this many are broadcast to split off the repeated
+# chunks; beyond it, blocks are de-duplicated by a shuffle of the blocks.
+BROADCAST_REPEATS_MAX_ROWS = 2_000_000
+
+
+def distinct_chunks(chunks: DataFrame) -> DataFrame:
+    """The chunk table with each ``(dump_file, byte_offset)`` once.
+
+    Only the keys of all chunks are shuffled, to find the repeated ones; when
+    there are few (the usual case) they are broadcast, chunks seen once pass
+    through map-side, and only the repeated chunks' texts are shuffled to drop
+    their copies.  With many repeated keys the whole table is de-duplicated.
+    """
+    base = chunks.select("dump_file", "byte_offset", "xml")
+    repeated = (
+        base.groupBy(*BLOCK_KEY).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*BLOCK_KEY)
+    )
+    repeated = cut_lineage(repeated)
+    if repeated.count() > BROADCAST_REPEATS_MAX_ROWS:
+        return base.dropDuplicates(BLOCK_KEY)
+    keys = F.broadcast(repeated)
+    once = base.join(keys, BLOCK_KEY, "left_anti")
+    again = base.join(keys, BLOCK_KEY, "left_semi").dropDuplicates(BLOCK_KEY)
+    return once.unionByName(again)
+
+
 def read_tagged_records(chunks: DataFrame, spanning: bool = True) -> DataFrame:
     """One row per distinct page block: ``(dump_file, byte_offset, record)``."""
-    return page_blocks(chunks, spanning).dropDuplicates(BLOCK_KEY)
+    return page_blocks(distinct_chunks(chunks), spanning)
 
 
 def read_dump_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
