@@ -12,6 +12,7 @@ comes before the file ends -- or before another ``<page>`` -- is dropped.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -232,7 +233,7 @@ def distinct_chunks(chunks: DataFrame) -> DataFrame:
     repeated = (
         base.groupBy(*BLOCK_KEY).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*BLOCK_KEY)
     )
-    repeated = cut_lineage(repeated)
+    repeated = repeated.persist(StorageLevel.MEMORY_AND_DISK)
     if repeated.count() > BROADCAST_REPEATS_MAX_ROWS:
         return base.dropDuplicates(BLOCK_KEY)
     keys = F.broadcast(repeated)
