@@ -34,7 +34,12 @@ def cut_lineage(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """
     spark = spark or df.sparkSession
     if checkpoint_dir(spark):
-        return df.checkpoint(eager=True)
+        # Writing a reliable checkpoint runs the plan a second time unless its
+        # result is cached, so cache it for the length of the write.
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        written = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return written
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept
