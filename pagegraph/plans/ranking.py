@@ -76,10 +76,17 @@ def ranks_at(
         n=inp.n,
         on_step=on_step,
     )
+    # Snapshots that are only cached are written out too, so the result no
+    # longer needs the loop's cached relations, which are released here.
     out = None
     for k in sorted(set(snapshots)):
-        part = kept[k].select(F.lit(k).cast("int").alias("iteration"), "title", "rank")
+        frame = kept[k]
+        if k % R.CHECKPOINT_EVERY:
+            frame = cut_lineage(frame)
+            kept[k].unpersist()
+        part = frame.select(F.lit(k).cast("int").alias("iteration"), "title", "rank")
         out = part if out is None else out.unionByName(part)
+    inp.release()
     return out if out is not None else _empty_ranks(inp.kept)
 
 
