@@ -391,15 +391,16 @@ def approx_pagerank_random_walks_of(
     list, so the work of a vertex is bounded by its list length however many
     walkers a hub draws.
     """
-    inp = prepare_adjacency(adjacency, base=base)
     spark = adjacency.sparkSession
-    if inp.n == 0:
+    n = _n_lines(adjacency)
+    if n == 0:
         return spark.createDataFrame([], "title string, rank double")
-    n, r = inp.n, walks_per_vertex
+    kept = G.one_row_per_title(adjacency)
+    r = walks_per_vertex
     # The lists stay in place, partitioned like the walker counts that join them.
     lists = (
-        inp.kept.select(F.col("title").alias("at"), "links", F.size("links").alias("deg"))
-        .repartition(R.shuffle_partitions(inp.kept), "at")
+        kept.select(F.col("title").alias("at"), "links", F.size("links").alias("deg"))
+        .repartition(R.shuffle_partitions(kept), "at")
         .persist()
     )
     vertices = lists.select(F.col("at").alias("title"))
