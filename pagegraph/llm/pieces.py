@@ -193,7 +193,7 @@ def encode_pieces(text: Column, coder: PieceCoder) -> Column:
 
     @arrow_udf("array<int>")
     def encode(column: pa.Array) -> pa.Array:
-        ids = [None if x is None else np.fromiter(coder.encode(x), dtype=np.int32) for x in map(pa.Scalar.as_py, column)]
+        ids = [None if x is None else np.fromiter(coder.encode(x), dtype=np.int32) for x in (s.as_py() for s in column)]
         return pa.array(ids, pa.list_(pa.int32()))
 
     return encode(text)
@@ -204,6 +204,6 @@ def decode_pieces(ids: Column, coder: PieceCoder) -> Column:
 
     @arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        return pa.array((None if not x.is_valid else coder.decode(x.values.to_numpy()) for x in column), pa.string())
+        return pa.array((None if not x.is_valid else coder.decode(x.values.to_numpy().tolist()) for x in column), pa.string())
 
     return decode(ids)
