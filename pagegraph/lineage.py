@@ -9,6 +9,8 @@ the state persisted in memory and on local disk instead.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,3 +45,17 @@ def cut_lineage(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept
+
+
+def written_table(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    For wide rows such as whole texts, which are better kept compressed on
+    disk than cached.  Without a checkpoint folder this is :func:`cut_lineage`.
+    """
+    folder = checkpoint_dir(df.sparkSession)
+    if not folder:
+        return cut_lineage(df)
+    path = f"{folder}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
