@@ -105,6 +105,8 @@ def bucket_classes(
             F.col("indexed").alias("a_indexed"),
         )
     )
+    if strays.isEmpty():
+        return classes
     second = cut_lineage(
         strays.join(placed, "key")
         .where("node != pivot AND a_class != component AND (component = head OR a_class < component)")

@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagegraph.llm.license_notices import license_notices
+from pagegraph.llm.line_dedup import line_report
 from pagegraph.llm.order_minhash import near_duplicate_classes
 from pagegraph.llm.passage_quality import fit_quality, held_out, quality_score
 from pagegraph.llm.pieces import PieceCoder, decode_pieces, encode_pieces
 from pagegraph.llm.source_mix import mix_sources
+from pagegraph.llm.surrogates import replace_entities
 from pagegraph.llm.vector_links import near_vectors
+from pagegraph.llm.winnowing import fingerprints_with_edits
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -21,6 +24,26 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of every document that repeat an earlier line, up to two edited characters."""
+    return line_report(_table(spark, tables_dir, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of every document, and how alike it is to an edited text and to the next document."""
+    return fingerprints_with_edits(_table(spark, tables_dir, "documents"))
+
+
+def private_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with surrogates for personal data and secrets.
+
+    The key comes from the session setting ``spark.pagegraph.surrogateKey``;
+    set one that is kept secret wherever the result leaves the house.
+    """
+    key = spark.conf.get("spark.pagegraph.surrogateKey", "pagegraph")
+    return replace_entities(_table(spark, tables_dir, "documents").select("doc_id", "text"), key)
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, learned from the labels that are not held out."""
     docs = _table(spark, tables_dir, "documents")

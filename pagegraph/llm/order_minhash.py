@@ -22,12 +22,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pagegraph.lineage import cut_lineage
-from pagegraph.llm.components import bucket_classes
+from pagegraph.llm.components import bucket_classes, sent_if_small
 from pagegraph.llm.words import Texts, mix, text_slices, word_hashes, word_spans
 
 SIMILARITY = 0.8
@@ -37,7 +37,7 @@ PICKS = 3
 
 
 def order_sketch(texts: Texts, k: int = SHINGLE_WORDS, samples: int = SAMPLES, picks: int = PICKS):
-    """Word count of each text and a matrix of its ``samples`` order-preserving picks.
+    """Word count of each text, its set of words as 256 bits, and a matrix of ``samples`` order-preserving picks.
 
     Texts of fewer than ``k`` words count as one run of all their words.
     """
@@ -47,8 +47,11 @@ def order_sketch(texts: Texts, k: int = SHINGLE_WORDS, samples: int = SAMPLES, p
     runs = np.maximum(counts - k + 1, np.minimum(counts, 1))
     keys = np.zeros((len(texts), samples), dtype=np.int64)
     filled = np.flatnonzero(runs)
+    present = np.zeros((len(texts), 256), dtype=bool)
+    present[np.repeat(np.arange(len(texts)), counts), (hashes & np.uint64(255)).astype(int)] = True
+    bits = np.packbits(present, axis=1).view(np.int64)
     if len(filled) == 0:
-        return counts, keys
+        return counts, bits, keys
     size = runs[filled]
     first = np.cumsum(size) - size
     row = np.repeat(np.arange(len(filled)), size)
@@ -81,7 +84,7 @@ def order_sketch(texts: Texts, k: int = SHINGLE_WORDS, samples: int = SAMPLES, p
         for pick in range(picks):
             key = mix(key * np.uint64(31) + run[chosen[:, pick]])
         keys[filled, sample] = key.view(np.int64)
-    return counts, keys
+    return counts, bits, keys
 
 
 def banded_distance(a: list[int], b: list[int], most: int) -> int:
@@ -131,19 +134,19 @@ def alike(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> bool:
 
 
 def _sketches(docs: DataFrame, id_type: T.DataType, samples: int) -> DataFrame:
-    """``id, node, n_words, keys`` of every row; ``node`` stands for the text."""
+    """``id, node, n_words, w0 to w3, keys`` of every row; ``node`` stands for the text."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, texts in text_slices(batch.column("text")):
-                counts, keys = order_sketch(texts, samples=samples)
+                counts, bits, keys = order_sketch(texts, samples=samples)
                 part = batch.slice(first, end - first)
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.arange(0, keys.size + 1, samples), pa.int32()), pa.array(keys.ravel())
                 )
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), part.column("node"), pa.array(counts.astype(np.int64)), lists],
-                    names=["id", "node", "n_words", "keys"],
+                    [part.column("id"), part.column("node"), pa.array(counts.astype(np.int64)), *map(pa.array, bits.T), lists],
+                    names=["id", "node", "n_words", "w0", "w1", "w2", "w3", "keys"],
                 )
 
     schema = (
@@ -151,6 +154,10 @@ def _sketches(docs: DataFrame, id_type: T.DataType, samples: int) -> DataFrame:
         .add("id", id_type)
         .add("node", T.LongType())
         .add("n_words", T.LongType())
+        .add("w0", T.LongType())
+        .add("w1", T.LongType())
+        .add("w2", T.LongType())
+        .add("w3", T.LongType())
         .add("keys", T.ArrayType(T.LongType()))
     )
     return docs.mapInArrow(sketch, schema)
@@ -203,25 +210,28 @@ def near_duplicate_classes(
     sketches = cut_lineage(_sketches(rows, docs.schema[id_col].dataType, samples))
     nodes = cut_lineage(
         sketches.groupBy("node").agg(
-            F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.min("n_words").alias("n_words"),
-            F.min("keys").alias("keys"),
+            F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.min(F.struct("n_words", "w0", "w1", "w2", "w3")).alias("words"), F.min("keys").alias("keys"),
         )
     )
-    members = nodes.where("n_words > 0").select(
-        F.explode("keys").alias("key"), "node", F.col("n_words").alias("size"), "copies", F.lit(True).alias("indexed")
+    members = nodes.where("words.n_words > 0").select(
+        F.explode("keys").alias("key"), "node", F.col("words").alias("size"), "copies", F.lit(True).alias("indexed")
     )
 
     def alike_texts(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "id"), "node")
         texts = cut_lineage(
             rows.alias("r")
-            .join(wanted.alias("w"), (F.col("r.node") == F.col("w.node")) & F.col("r.id").eqNullSafe(F.col("w.id")))
+            .join(sent_if_small(wanted).alias("w"), (F.col("r.node") == F.col("w.node")) & F.col("r.id").eqNullSafe(F.col("w.id")))
             .select("r.node", "r.text")
         )
         return _aligned(pairs, texts, similarity)
 
-    # Lengths that the similarity allows; slightly wide, since the alignment decides.
-    close = lambda x, y: F.least(x, y) >= F.greatest(x, y) * (similarity - 1e-6)
+    def close(x: str, y: str) -> Column:
+        """What the similarity allows at most: an edit changes the length by one and the set of words by two."""
+        most = F.greatest(f"{x}.n_words", f"{y}.n_words") * (1 - similarity) + 1e-6
+        changed = sum(F.bit_count(F.col(f"{x}.{w}").bitwiseXOR(F.col(f"{y}.{w}"))) for w in ("w0", "w1", "w2", "w3"))
+        return (F.abs(F.col(f"{x}.n_words") - F.col(f"{y}.n_words")) <= most) & (changed <= 2 * most)
+
     classes = bucket_classes(members, alike_texts, close)
     classed = cut_lineage(
         nodes.join(classes, "node", "left").select("node", "id", "copies", F.coalesce("component", "node").alias("class"))

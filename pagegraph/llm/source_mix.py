@@ -139,3 +139,23 @@ def mix_sources(
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text") -> DataFrame:
+    """The mix itself: ``docs`` with each row as often as the mix takes it, columns as they were.
+
+    Documents are taken whole: the last one of a source counts if the mix takes
+    at least half of its words.  Documents without words are left out.
+    """
+    taken = mix_sources(docs, id_col, source_col, text_col)
+    copies = cut_lineage(
+        taken.where("taken > 0")
+        .groupBy(F.col(id_col).alias("_id"))
+        .agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("_copies"))
+        .where("_copies > 0")
+    )
+    return (
+        docs.join(sent_if_small(copies), F.col(id_col).eqNullSafe(F.col("_id")))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+        .select(*docs.columns)
+    )
