@@ -58,6 +58,7 @@ def bucket_classes(
     members: DataFrame,
     alike: Callable[[DataFrame], DataFrame],
     close: Callable[[str, str], Column],
+    describe: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Classes of nodes that share buckets and are alike: ``node, component`` for every linked node.
 
@@ -70,6 +71,9 @@ def bucket_classes(
     is the pivot, and every other node is compared with it.  Then only nodes
     that are not in the pivot's class are compared with the members of other
     classes, so no link between two classes is lost.
+
+    ``describe`` may replace ``size`` by something that costs more to find: it
+    takes the nodes that share a bucket and returns ``node, size``.
     """
     keys = cut_lineage(
         members.groupBy("key")
@@ -82,6 +86,9 @@ def bucket_classes(
         .select("key", "pivot")
     )
     shared = cut_lineage(members.join(sent_if_small(keys), "key"))
+    if describe:
+        described = describe(shared.select("node").distinct())
+        shared = cut_lineage(shared.drop("size").join(sent_if_small(described), "node"))
     sizes = shared.where("node = pivot").select("key", F.col("size").alias("pivot_size")).distinct()
     first = cut_lineage(
         shared.where("node != pivot")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagegraph.lineage import cut_lineage
+from pagegraph.lineage import cut_lineage, written_table
 from pagegraph.llm.components import bucket_classes, sent_if_small
 
 MOST_EDITS = 2
@@ -39,6 +39,13 @@ def _segment_keys(line: Column, size: Column, most: int) -> tuple[list[Column],
     return own, probes
 
 
+def _odd_letters(text: Column) -> Column:
+    """64 bits that tell which letters (by code modulo 64) occur an odd number of times."""
+    letters = F.regexp_extract_all(text, F.lit("(?s)."), F.lit(0))
+    bit = lambda c: F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(c) % 64)
+    return F.aggregate(letters, F.lit(0).cast("long"), lambda bits, c: bits.bitwiseXOR(bit(c)))
+
+
 def within_edits(a: Column, b: Column, most: int) -> Column:
     """Whether two texts whose lengths differ by no more than ``most`` are within ``most`` edits."""
     width = 2 * most + 1
@@ -108,17 +115,26 @@ def repeated_lines(
         "key", "node", "size", "copies", (F.col("at") < len(own)).alias("indexed")
     )
 
+    texts: list[DataFrame] = []
+
+    def describe(nodes: DataFrame) -> DataFrame:
+        """Fetch the texts of lines that share a segment, once for all comparisons."""
+        found = lines.select("node", "text").join(sent_if_small(cut_lineage(nodes)), "node").dropDuplicates(["node"])
+        texts.append(written_table(found.withColumn("letters", _odd_letters(F.col("text")))))
+        return texts[0].select("node", F.struct(F.char_length("text").alias("chars"), "letters").alias("size"))
+
+    def close(x: str, y: str) -> Column:
+        """An edit changes the length by at most one and the letters of odd count by at most two."""
+        changed = F.bit_count(F.col(f"{x}.letters").bitwiseXOR(F.col(f"{y}.letters")))
+        return (F.abs(F.col(f"{x}.chars") - F.col(f"{y}.chars")) <= most_edits) & (changed <= 2 * most_edits)
+
     def alike(pairs: DataFrame) -> DataFrame:
-        wanted = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
-        texts = cut_lineage(
-            lines.select("node", "text").join(sent_if_small(wanted), "node").groupBy("node").agg(F.min("text").alias("text"))
-        )
-        a, b = (texts.select(F.col("node").alias(x), F.col("text").alias(f"{x}_text")) for x in "ab")
+        a, b = (texts[0].select(F.col("node").alias(x), F.col("text").alias(f"{x}_text")) for x in "ab")
         return (
             pairs.join(a, "a").join(b, "b").where(within_edits(F.col("a_text"), F.col("b_text"), most_edits)).select("a", "b")
         )
 
-    classes = bucket_classes(members, alike, lambda x, y: F.abs(F.col(x) - F.col(y)) <= most_edits)
+    classes = bucket_classes(members, alike, close, describe)
     where = lines.select("id", "line", "node").join(sent_if_small(classes), "node", "left").select(
         "id", "line", F.coalesce("component", "node").alias("component")
     )
