@@ -99,7 +99,7 @@ def chunk_digests(chunks: DataFrame, strict: bool = True) -> DataFrame:
         .select("dump_file", "byte_offset", "next_offset", "carry", "carry_offset", "piece", "whole")
         .dropDuplicates(["dump_file", "byte_offset"])
     )
-    crossing = stitch(boundary)
+    crossing = stitch(boundary, per_chunk.select("dump_file", "byte_offset"))
     if crossing is None:
         return local
     title, markups = _digest(F.col("record"), strict)
@@ -143,8 +143,22 @@ def _graph(d: DataFrame) -> DataFrame:
 
 
 def _in_degrees(d: DataFrame) -> DataFrame:
-    titles = _titles(d)
-    return in_degrees(clean_edges(_mentions(d), titles), titles)
+    # Counts per target come first, so that the join with the titles gets one row per target.
+    pairs = _mentions(d).select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
+    return in_degrees(pairs, _titles(d))
+
+
+def wanted_targets(mentions: DataFrame, titles: DataFrame) -> DataFrame:
+    """``(target, linking_pages, mentions)`` of the targets of ``mentions`` (``src, dst``) that are no title.
+
+    Mentions are counted by source and target, then by target, and only one row
+    per target meets the titles, so a hub page does not gather in one task.
+    """
+    per_source = mentions.groupBy("dst", "src").agg(F.count(F.lit(1)).alias("n"))
+    counts = per_source.groupBy("dst").agg(
+        F.count(F.lit(1)).alias("linking_pages"), F.sum("n").alias("mentions")
+    )
+    return counts.join(titles, "dst", "left_anti").select(F.col("dst").alias("target"), "linking_pages", "mentions")
 
 
 def page_titles_of(blocks: DataFrame, strict: bool = True) -> DataFrame:
@@ -225,15 +239,7 @@ def wanted_pages_of(blocks: DataFrame) -> DataFrame:
     """``(target, linking_pages, mentions)``: red-link targets, the empty one included."""
     d = as_digests(blocks)
     titles = _titles(d).select(F.col("title").alias("dst"))
-    red = (
-        _distinct_mentions(d)
-        .select("src", "dst")
-        .where(F.col("src") != F.col("dst"))
-        .join(titles, "dst", "left_anti")
-    )
-    return red.groupBy(F.col("dst").alias("target")).agg(
-        F.count_distinct("src").alias("linking_pages"), F.count(F.lit(1)).alias("mentions")
-    )
+    return wanted_targets(_distinct_mentions(d).select("src", "dst").where(F.col("src") != F.col("dst")), titles)
 
 
 def _audit(d: DataFrame) -> DataFrame:
@@ -300,13 +306,15 @@ def link_graph_summary_of(blocks: DataFrame) -> DataFrame:
 def merged_title_report_of(blocks: DataFrame) -> DataFrame:
     """``(title, blocks, spellings)`` for normalized titles held by several distinct block texts.
 
+    Blocks without a title are left out.
+
     Block texts are compared by SHA-256 digest, so the shuffle carries 32 bytes
     per block instead of the page text.
     """
     pg = blocks.select(
         F.sha2("record", 256).alias("_digest"),
-        F.regexp_extract("record", r"(?s)<title>(.*?)</title>", 1).alias("raw_title"),
-    ).withColumn("title", F.translate("raw_title", " ", "_"))
+        page_title("record", strict=False).alias("raw_title"),
+    ).where(F.col("raw_title").isNotNull()).withColumn("title", F.translate("raw_title", " ", "_"))
     return (
         pg.groupBy("title")
         .agg(F.count_distinct("_digest").alias("blocks"), F.count_distinct("raw_title").alias("spellings"))
@@ -327,8 +335,11 @@ def adjacency_lines_of(graph: DataFrame) -> DataFrame:
     return graph.select(F.concat(F.col("title"), F.lit(TAB), F.array_join("links", TAB)).alias("line"))
 
 
-def approx_distinct_linkers_of(blocks: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``(target, linkers)``: HyperLogLog++ estimate of distinct linking pages per target.
+def approx_distinct_linkers_of(blocks: DataFrame, lg_registers: int = 14) -> DataFrame:
+    """``(target, linkers)``: HyperLogLog estimate of distinct linking pages per target.
+
+    The sketch of a target with few linkers lists them, so it is small and
+    exact; ``2 ** lg_registers`` registers keep the others within about 1%.
 
     Targets include red links and the empty target; self links are excluded.
     Repeated chunks cannot change a distinct count, so blocks are not
@@ -336,7 +347,7 @@ def approx_distinct_linkers_of(blocks: DataFrame, rsd: float = 0.01) -> DataFram
     """
     m = _mentions(as_digests(blocks)).select("src", "dst").where(F.col("src") != F.col("dst"))
     return m.groupBy(F.col("dst").alias("target")).agg(
-        F.approx_count_distinct("src", rsd).cast("double").alias("linkers")
+        F.hll_sketch_estimate(F.hll_sketch_agg("src", F.lit(lg_registers))).cast("double").alias("linkers")
     )
 
 

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagegraph.lineage import cut_lineage
+
 
 def top_positions(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows in ``order`` with a 1-based ``position``.
@@ -51,7 +53,8 @@ def positions(df: DataFrame, group: Sequence[str], order: Sequence[Column]) -> D
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_MASK)))
     )
-    ranged = ranged.persist()
+    # Task numbers must not change when a task runs again, so the rows are written first.
+    ranged = cut_lineage(ranged)
     counts = ranged.groupBy("_part", *group).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first")
     )
@@ -64,7 +67,7 @@ def positions(df: DataFrame, group: Sequence[str], order: Sequence[Column]) -> D
             F.lit(0),
         ),
     ).drop("_n")
-    offsets = offsets.persist()
+    offsets = cut_lineage(offsets)
     small = offsets.count() <= BROADCAST_OFFSETS_MAX_ROWS
     side = F.broadcast(offsets) if small else offsets
     return (

@@ -325,8 +325,8 @@ def run_until_converged(
             df.unpersist()
         stale = []
         if moved is None or moved <= tolerance:
-            break
-    return ranks, steps
+            return ranks, steps
+    raise RuntimeError(f"ranks still move by more than {tolerance} after {max_iterations} steps")
 
 
 def above_threshold(ranks: DataFrame, n: float | Column, factor: float = REPORT_FACTOR) -> DataFrame:

@@ -245,7 +245,7 @@ def write_rank_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The saved state after iteration 1: ``(title, rank, line)``."""
     adjacency = parsed(spark, tables_dir)
     inp = prepare_adjacency(adjacency)
-    ranks = ranks_at(inp, (1,))
+    ranks = ranks_at(inp, (1,), iterations=1)
     return state_lines(ranks, inp.kept)
 
 

@@ -37,7 +37,7 @@ from pagegraph.operators.extract import extract_titles
 from pagegraph.plans.adjacency_jobs import report_lines, state_lines
 from pagegraph.plans.ranking import RankInput, prepare_adjacency, prepare_graph, ranks_at, report
 from pagegraph.session import get_session
-from pagegraph.sources.dump import cut_off_blocks, read_dump_files, read_tagged_records
+from pagegraph.sources.dump import read_chunk_table, cut_off_blocks, read_dump_files, read_tagged_records
 from pagegraph.plans.saved_runs import latest_states, report_saved_iterations_of, resume_ranks
 from pagegraph.sources.text_formats import edge_rows_from_lines, read_adjacency, read_lines
 from pagegraph.sources.text_formats import read_edge_list as parse_edge_list
@@ -260,7 +260,7 @@ def quarantine(spark: SparkSession, chunks: DataFrame, out: str) -> DataFrame:
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="pagegraph", description="Wiki link-graph extraction and PageRank on Spark.")
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("extract", "rank", "rank-dump", "rank-edges", "report", "resume"):
+    for name in ("extract", "rank", "rank-dump", "rank-edges", "report", "resume", "quarantine"):
         p = sub.add_parser(name)
         p.add_argument("input")
         p.add_argument("output")
@@ -269,7 +269,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             p.add_argument("--damping", type=float, default=R.DAMPING)
             p.add_argument("--base", type=float, default=R.BASE)
             p.add_argument("--factor", type=float, default=R.REPORT_FACTOR)
-            p.add_argument("--snapshots", type=int, nargs="+", default=list(R.SNAPSHOTS))
+            p.add_argument("--snapshots", type=int, nargs="+", help="iterations to report; by default 1 and the last")
     args = parser.parse_args(argv)
     spark = get_session("pagegraph-" + args.command)
     if args.command == "extract":
@@ -283,7 +283,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             damping=args.damping,
             base=args.base,
             factor=args.factor,
-            snapshots=tuple(args.snapshots),
+            snapshots=tuple(args.snapshots or sorted({1, args.iterations})),
         )
     elif args.command == "rank-dump":
         rank_dump(spark, args.input, args.output)
@@ -291,6 +291,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         rank_edge_list(spark, args.input, args.output)
     elif args.command == "report":
         report_saved(spark, read_state_folder(spark, args.input), args.output)
+    elif args.command == "quarantine":
+        quarantine(spark, read_chunk_table(spark, args.input), args.output)
     else:
         resume(spark, args.input, args.output)
 

@@ -63,6 +63,8 @@ def ranks_at(
     on_step=None,
 ) -> DataFrame:
     """``(iteration, title, rank)`` of every vertex at each snapshot iteration."""
+    if max(snapshots, default=0) > iterations:
+        raise ValueError(f"snapshots {sorted(snapshots)} lie beyond the last of {iterations} iterations")
     if inp.graph is None:
         return _empty_ranks(inp.kept)
     start = R.initial_ranks(inp.graph, inp.n)

@@ -128,8 +128,9 @@ def resume_ranks(states: DataFrame, iterations: int = R.ITERATIONS, damping: flo
 
     Runs restart from different iterations; step j updates only the runs whose
     last complete iteration is below j, the others keep their ranks.  A run
-    already at ``iterations`` keeps its saved ranks.
+    already at ``iterations`` keeps its saved ranks; anything saved beyond is left aside.
     """
+    states = states.where(F.col("iteration") <= iterations)
     latest = latest_states(states)
     ks = [r["k"] for r in latest_complete(states).select("k").distinct().collect()]
     if not ks or min(ks) >= iterations:

@@ -12,6 +12,8 @@ comes before the file ends -- or before another ``<page>`` -- is dropped.
 
 from __future__ import annotations
 
+import re
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,69 +22,90 @@ from pagegraph.functions.text import PAGE_END, PAGE_START, ends_with_partial
 from pagegraph.lineage import cut_lineage
 
 BLOCK_KEY = ["dump_file", "byte_offset"]
-_TAG = len(PAGE_START)
+#: Start and end tag of a block.
+PAGE_TAGS = (PAGE_START, PAGE_END)
+# Segments whose lengths are summed together, so that finding all offsets of a
+# chunk takes time in step with its text.
+_GROUP = 256
+
+
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
 
 
-def _prefix_sum(lengths: Column, count: Column) -> Column:
-    """Sum of the first ``count`` entries of an array of lengths."""
-    return F.aggregate(F.slice(lengths, 1, count), F.lit(0).cast("bigint"), lambda acc, x: acc + x)
+def _segment_starts(lengths: Column, tag_length: int) -> Column:
+    """Where each segment between start tags begins, from the lengths of all segments."""
+    let = lambda value, body: F.transform(F.array(value), body)[0]
+    groups = lambda sizes: F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(sizes) / _GROUP).cast("int")),
+        lambda g: _sum(F.slice(sizes, g * _GROUP + 1, F.lit(_GROUP))),
+    )
+
+    def start(sizes: Column, sums: Column, i: Column) -> Column:
+        group = F.floor(i / _GROUP).cast("int")
+        return _sum(F.slice(sums, F.lit(1), group)) + _sum(F.slice(sizes, group * _GROUP + 1, i % _GROUP)) + i * tag_length
 
+    return let(lengths, lambda sizes: let(groups(sizes), lambda sums: F.transform(sizes, lambda _, i: start(sizes, sums, i))))
 
-def _tag_split(text: Column) -> Column:
-    return F.split(text, PAGE_START)
 
+def _tag_split(text: Column, tags: tuple[str, str] = PAGE_TAGS) -> Column:
+    return F.split(text, re.escape(tags[0]))
 
-def _complete_blocks(df: DataFrame, text: str, base: str, limit: Column | None = None) -> DataFrame:
+
+def _complete_blocks(
+    df: DataFrame, text: str, base: str, limit: Column | None = None, tags: tuple[str, str] = PAGE_TAGS
+) -> DataFrame:
     """Blocks lying wholly inside ``text``, with their byte offsets.
 
     ``base`` is the byte offset of the text's first character.  With ``limit``,
     only blocks whose ``<page>`` starts before that character position count.
     """
-    segs = _tag_split(F.col(text))
+    start, end = tags
+    segs = _tag_split(F.col(text), tags)
+    lengths = lambda measure: F.transform(segs, lambda s: measure(s).cast("bigint"))
+    # A segment begins after its tag; the block begins with the tag.
+    columns = [segs.alias("seg"), _segment_starts(lengths(F.octet_length), len(start.encode())).alias("byte_start")]
+    if limit is not None:
+        columns.append(_segment_starts(lengths(F.length), len(start)).alias("char_start"))
     exploded = df.select(
         "dump_file",
         F.col(base).alias("_base"),
-        F.col(text).alias("_text"),
-        F.transform(segs, lambda s: F.octet_length(s).cast("bigint")).alias("_blen"),
-        F.transform(segs, lambda s: F.length(s).cast("bigint")).alias("_clen"),
         *([limit.alias("_limit")] if limit is not None else []),
-        F.posexplode(segs).alias("_pos", "_seg"),
-    ).where((F.col("_pos") > 0) & F.col("_seg").contains(PAGE_END))
+        F.posexplode(F.arrays_zip(*columns)).alias("_pos", "_block"),
+    ).where((F.col("_pos") > 0) & F.col("_block.seg").contains(end))
     if limit is not None:
-        char_start = _prefix_sum(F.col("_clen"), F.col("_pos")) + (F.col("_pos") - 1) * _TAG
-        exploded = exploded.where(char_start < F.col("_limit"))
+        exploded = exploded.where(F.col("_block.char_start") - len(start) < F.col("_limit"))
     return exploded.select(
         "dump_file",
-        (F.col("_base") + _prefix_sum(F.col("_blen"), F.col("_pos")) + (F.col("_pos") - 1) * _TAG).alias(
-            "byte_offset"
-        ),
-        F.concat(F.lit(PAGE_START), F.substring_index("_seg", PAGE_END, 1), F.lit(PAGE_END)).alias("record"),
+        (F.col("_base") + F.col("_block.byte_start") - len(start.encode())).alias("byte_offset"),
+        F.concat(F.lit(start), F.substring_index("_block.seg", end, 1), F.lit(end)).alias("record"),
     )
 
 
-def _carry(text: Column, base: Column) -> tuple[Column, Column]:
+def _carry(text: Column, base: Column, tags: tuple[str, str] = PAGE_TAGS) -> tuple[Column, Column]:
     """The unresolved tail of a text and its byte offset.
 
     The tail is the last ``<page>`` block when it has no ``</page>`` yet, else a
     trailing proper prefix of ``<page>`` that the next chunk may complete; null
     when neither applies.
     """
-    segs = _tag_split(text)
-    n = F.size(segs)
+    start_tag, end_tag = tags
+    segs = _tag_split(text, tags)
     last = F.element_at(segs, -1)
-    open_tail = (n >= 2) & ~last.contains(PAGE_END)
-    blen = F.transform(segs, lambda s: F.octet_length(s).cast("bigint"))
-    open_offset = base + _prefix_sum(blen, n - 1) + (n - 2) * _TAG
-    partial = ends_with_partial(text, PAGE_START)
+    open_tail = (F.size(segs) >= 2) & ~last.contains(end_tag)
+    partial = ends_with_partial(text, start_tag)
     end = base + F.octet_length(text)
-    carry = F.when(open_tail, F.concat(F.lit(PAGE_START), last)).when(
+    open_offset = end - F.octet_length(last) - len(start_tag.encode())
+    carry = F.when(open_tail, F.concat(F.lit(start_tag), last)).when(
         partial > 0, F.substring(text, F.length(text) - partial + 1, partial)
     )
     offset = F.when(open_tail, open_offset).when(partial > 0, end - partial)
     return carry, offset
 
 
-def _stitch_spanning(boundary: DataFrame, spark: SparkSession) -> tuple[DataFrame | None, DataFrame | None]:
+def _stitch_spanning(
+    boundary: DataFrame, spark: SparkSession, keys: DataFrame | None = None, tags: tuple[str, str] = PAGE_TAGS
+) -> tuple[DataFrame | None, DataFrame | None]:
     """Blocks that start in one chunk and end in a later one, and dangling tails.
 
     ``boundary`` holds, per chunk that matters, its unresolved tail (``carry``)
@@ -91,6 +114,9 @@ def _stitch_spanning(boundary: DataFrame, spark: SparkSession) -> tuple[DataFram
     equi-join on ``(dump_file, byte_offset)``, so no file is ever gathered into
     one task -- and stops when no tail is left open.  Tails that find no
     continuing chunk are returned as ``(dump_file, _at, carry, carry_offset)``.
+
+    Offsets may leave gaps: with ``keys``, the ``(dump_file, byte_offset)`` of
+    all chunks, a tail that no chunk follows directly runs on in the next one.
     """
     pieces = boundary.where(F.col("piece").isNotNull()).select(
         "dump_file", F.col("byte_offset").alias("_at"), "piece", "whole", "next_offset"
@@ -104,6 +130,8 @@ def _stitch_spanning(boundary: DataFrame, spark: SparkSession) -> tuple[DataFram
         state = cut_lineage(state, spark)
         if state.isEmpty():
             break
+        if keys is not None:
+            state = cut_lineage(_past_gaps(state, keys), spark)
         dangling.append(state.join(pieces.select("dump_file", "_at"), ["dump_file", "_at"], "left_anti"))
         joined = state.join(pieces, ["dump_file", "_at"]).select(
             "dump_file",
@@ -114,9 +142,9 @@ def _stitch_spanning(boundary: DataFrame, spark: SparkSession) -> tuple[DataFram
             "next_offset",
         )
         joined = cut_lineage(joined, spark)
-        found.append(_complete_blocks(joined, "combined", "carry_offset", limit=F.col("limit")))
+        found.append(_complete_blocks(joined, "combined", "carry_offset", limit=F.col("limit"), tags=tags))
         # A tail stays open only while the chunk it ran into holds no tag of its own.
-        carry, offset_in = _carry(F.col("combined"), F.col("carry_offset"))
+        carry, offset_in = _carry(F.col("combined"), F.col("carry_offset"), tags)
         nxt = joined.where("whole").select(
             "dump_file",
             F.col("next_offset").alias("_at"),
@@ -129,6 +157,21 @@ def _stitch_spanning(boundary: DataFrame, spark: SparkSession) -> tuple[DataFram
     return _union_all(found), _union_all(dangling)
 
 
+def _past_gaps(state: DataFrame, keys: DataFrame) -> DataFrame:
+    """``state`` with each ``_at`` that is no chunk's offset moved on to the next chunk of the file, if any."""
+    at = keys.select("dump_file", F.col("byte_offset").alias("_at")).distinct()
+    loose = cut_lineage(state.select("dump_file", "_at").distinct().join(at, ["dump_file", "_at"], "left_anti"))
+    if loose.isEmpty():
+        return state
+    later = (
+        loose.join(at.withColumnRenamed("_at", "_later"), "dump_file")
+        .where(F.col("_later") > F.col("_at"))
+        .groupBy("dump_file", "_at")
+        .agg(F.min("_later").alias("_later"))
+    )
+    return state.join(later, ["dump_file", "_at"], "left").withColumn("_at", F.coalesce("_later", "_at")).drop("_later")
+
+
 def _union_all(frames: list[DataFrame]) -> DataFrame | None:
     if not frames:
         return None
@@ -138,27 +181,27 @@ def _union_all(frames: list[DataFrame]) -> DataFrame | None:
     return out
 
 
-def _boundary(chunks: DataFrame) -> DataFrame:
+def _boundary(chunks: DataFrame, tags: tuple[str, str] = PAGE_TAGS) -> DataFrame:
     """Per chunk at a block boundary: its open tail and the head a tail may continue into."""
-    return boundary_rows(chunks).dropDuplicates(["dump_file", "byte_offset"])
+    return boundary_rows(chunks, tags).dropDuplicates(["dump_file", "byte_offset"])
 
 
-def boundary_rows(chunks: DataFrame) -> DataFrame:
+def boundary_rows(chunks: DataFrame, tags: tuple[str, str] = PAGE_TAGS) -> DataFrame:
     """:func:`_boundary` before repeated chunks are removed (a pure projection and filter)."""
-    return chunks.select("dump_file", "byte_offset", *boundary_columns(F.col("xml"), F.col("byte_offset"))).where(
+    return chunks.select("dump_file", "byte_offset", *boundary_columns(F.col("xml"), F.col("byte_offset"), tags)).where(
         F.col("carry").isNotNull() | F.col("piece").isNotNull()
     )
 
 
-def boundary_columns(xml: Column, offset: Column) -> list[Column]:
+def boundary_columns(xml: Column, offset: Column, tags: tuple[str, str] = PAGE_TAGS) -> list[Column]:
     """``next_offset, carry, carry_offset, piece, whole`` of a chunk, for stitching blocks across chunks."""
-    segs = _tag_split(xml)
-    carry, carry_offset = _carry(xml, offset)
+    segs = _tag_split(xml, tags)
+    carry, carry_offset = _carry(xml, offset, tags)
     whole = F.size(segs) == 1
     # A chunk can continue an earlier tail only if it has no tag at all or
-    # its text before the first tag holds a '>' that could end a tag.
+    # its text before the first tag holds the last character of an end tag.
     piece = F.when(whole, xml).when(
-        F.element_at(segs, 1).contains(">"), F.concat(F.element_at(segs, 1), F.lit(PAGE_START))
+        F.element_at(segs, 1).contains(tags[1][-1]), F.concat(F.element_at(segs, 1), F.lit(tags[0]))
     )
     return [
         (offset + F.octet_length(xml)).alias("next_offset"),
@@ -169,14 +212,14 @@ def boundary_columns(xml: Column, offset: Column) -> list[Column]:
     ]
 
 
-def stitch(boundary: DataFrame) -> DataFrame | None:
-    """Page blocks ``(dump_file, byte_offset, record)`` that cross chunks, from distinct boundary rows."""
+def stitch(boundary: DataFrame, keys: DataFrame | None = None) -> DataFrame | None:
+    """Page blocks ``(dump_file, byte_offset, record)`` that cross chunks, from distinct boundary rows and all chunk keys."""
     spark = boundary.sparkSession
-    blocks, _ = _stitch_spanning(cut_lineage(boundary, spark), spark)
+    blocks, _ = _stitch_spanning(cut_lineage(boundary, spark), spark, keys)
     return blocks
 
 
-def page_blocks(chunks: DataFrame, spanning: bool = True) -> DataFrame:
+def page_blocks(chunks: DataFrame, spanning: bool = True, tags: tuple[str, str] = PAGE_TAGS) -> DataFrame:
     """Page blocks of a chunk table, one row per block per chunk row.
 
     Repeated chunk rows give repeated block rows with the same
@@ -187,11 +230,11 @@ def page_blocks(chunks: DataFrame, spanning: bool = True) -> DataFrame:
     costs one extra narrow scan and touches only the chunks at such boundaries.
     """
     base = chunks.select("dump_file", "byte_offset", "xml")
-    local = _complete_blocks(base, "xml", "byte_offset")
+    local = _complete_blocks(base, "xml", "byte_offset", tags=tags)
     if not spanning:
         return local
     spark = chunks.sparkSession
-    spanning_blocks, _ = _stitch_spanning(cut_lineage(_boundary(base), spark), spark)
+    spanning_blocks, _ = _stitch_spanning(cut_lineage(_boundary(base, tags), spark), spark, base.select(*BLOCK_KEY), tags)
     if spanning_blocks is None:
         return local
     return local.unionByName(spanning_blocks)
@@ -204,15 +247,42 @@ def cut_off_blocks(chunks: DataFrame) -> DataFrame:
     """
     spark = chunks.sparkSession
     base = chunks.select("dump_file", "byte_offset", "xml")
-    _, dangling = _stitch_spanning(cut_lineage(_boundary(base), spark), spark)
-    if dangling is None:
-        return spark.createDataFrame([], "dump_file string, byte_offset bigint, record string")
-    starts = base.select("dump_file", F.col("byte_offset").alias("_at"))
+    _, dangling = _stitch_spanning(cut_lineage(_boundary(base), spark), spark, base.select(*BLOCK_KEY))
+    unclosed = _unclosed_before_the_last(base)
+    if dangling is not None:
+        starts = base.select("dump_file", F.col("byte_offset").alias("_at"))
+        unclosed = unclosed.unionByName(
+            dangling.where(F.col("carry").startswith(PAGE_START))
+            .join(starts, ["dump_file", "_at"], "left_anti")
+            .select("dump_file", F.col("carry_offset").alias("byte_offset"), F.col("carry").alias("record"))
+        )
+    return unclosed.dropDuplicates(["dump_file", "byte_offset"])
+
+
+def _unclosed_before_the_last(chunks: DataFrame) -> DataFrame:
+    """Blocks that another ``<page>`` follows and that no ``</page>`` follows in their file."""
+    segs = _tag_split(F.col("xml"))
+    ends = F.transform(segs, lambda s, i: F.when(s.contains(PAGE_END), i).otherwise(-1))
+    # Only the segments after a chunk's last end tag can be unclosed; mostly there are none.
+    tail = F.slice(segs, F.greatest(F.array_max(ends), F.lit(0)) + 2, F.size(segs))
+    sizes = F.transform(tail, lambda s: F.octet_length(s).cast("bigint"))
+    closed = (
+        chunks.where(F.col("xml").contains(PAGE_END)).groupBy("dump_file").agg(F.max("byte_offset").alias("_last_end"))
+    )
+    open_blocks = chunks.select(
+        "dump_file",
+        F.col("byte_offset").alias("_chunk"),
+        (F.col("byte_offset") + F.octet_length("xml") - _sum(sizes) - F.size(tail) * len(PAGE_START)).alias("_from"),
+        F.posexplode(F.arrays_zip(tail.alias("seg"), _segment_starts(sizes, len(PAGE_START)).alias("start"))).alias("_pos", "_block"),
+    )
     return (
-        dangling.where(F.col("carry").startswith(PAGE_START))
-        .join(starts, ["dump_file", "_at"], "left_anti")
-        .select("dump_file", F.col("carry_offset").alias("byte_offset"), F.col("carry").alias("record"))
-        .dropDuplicates(["dump_file", "byte_offset"])
+        open_blocks.join(closed, "dump_file", "left")
+        .where(F.col("_last_end").isNull() | (F.col("_last_end") <= F.col("_chunk")))
+        .select(
+            "dump_file",
+            (F.col("_from") + F.col("_block.start")).alias("byte_offset"),
+            F.concat(F.lit(PAGE_START), F.col("_block.seg")).alias("record"),
+        )
     )
 
 
@@ -242,12 +312,12 @@ def distinct_chunks(chunks: DataFrame) -> DataFrame:
     return once.unionByName(again)
 
 
-def read_tagged_records(chunks: DataFrame, spanning: bool = True) -> DataFrame:
-    """One row per distinct page block: ``(dump_file, byte_offset, record)``."""
-    return page_blocks(distinct_chunks(chunks), spanning)
+def read_tagged_records(chunks: DataFrame, spanning: bool = True, tags: tuple[str, str] = PAGE_TAGS) -> DataFrame:
+    """One row per distinct block between ``tags``: ``(dump_file, byte_offset, record)``."""
+    return page_blocks(distinct_chunks(chunks), spanning, tags)
 
 
-def read_dump_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def read_dump_files(spark: SparkSession, path: str | list[str], tags: tuple[str, str] = PAGE_TAGS) -> DataFrame:
     """Page blocks of dump files, splittable and compression-aware.
 
     The text scan cuts the input at every ``<page>`` tag, so each record
@@ -257,11 +327,12 @@ def read_dump_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     cut-off last block carry no ``</page>`` and are dropped.  File scans have
     no byte offsets, so ``byte_offset`` is null.
     """
-    raw = spark.read.option("lineSep", PAGE_START).text(path)
-    return raw.where(F.col("value").contains(PAGE_END)).select(
+    start, end = tags
+    raw = spark.read.option("lineSep", start).text(path)
+    return raw.where(F.col("value").contains(end)).select(
         F.col("_metadata.file_name").alias("dump_file"),
         F.lit(None).cast("bigint").alias("byte_offset"),
-        F.concat(F.lit(PAGE_START), F.substring_index("value", PAGE_END, 1), F.lit(PAGE_END)).alias("record"),
+        F.concat(F.lit(start), F.substring_index("value", end, 1), F.lit(end)).alias("record"),
     )
 
 

@@ -74,7 +74,7 @@ def read_rank_state(rows: DataFrame, column: str = "line", keep: tuple[str, ...]
     return rows.select(
         *keep,
         F.coalesce(head, F.col(column)).alias("title"),
-        F.element_at(fields, 1).try_cast("double").alias("rank"),
+        F.try_element_at(fields, F.lit(1)).try_cast("double").alias("rank"),
         F.slice(fields, 2, F.greatest(F.size(fields) - 1, F.lit(0))).alias("links"),
     )
 
@@ -82,7 +82,7 @@ def read_rank_state(rows: DataFrame, column: str = "line", keep: tuple[str, ...]
 def rank_field(rows: DataFrame, column: str = "line") -> DataFrame:
     """The raw rank field of each rank-state line, for validation."""
     _, rest = split_first_tab(column)
-    return F.element_at(tab_fields(F.coalesce(rest, F.lit(""))), 1)
+    return F.try_element_at(tab_fields(F.coalesce(rest, F.lit(""))), F.lit(1))
 
 
 __all__ = [

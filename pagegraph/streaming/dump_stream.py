@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagegraph.functions.text import link_markups, link_target, normalize_title, page_body, page_title
+from pagegraph.operators.dump_graph import wanted_targets
 from pagegraph.operators.graph import empty_links
 from pagegraph.sources.dump import _complete_blocks, _stitch_spanning, boundary_rows
 
@@ -95,11 +96,8 @@ def all_digests(spark: SparkSession, store_dir: str, stitched: DataFrame | None
 
 def _stitched_digests(spark: SparkSession, store_dir: str) -> DataFrame:
     empty = spark.createDataFrame([], "dump_file string, byte_offset bigint, title string, dsts array<string>")
-    try:
-        frags = spark.read.parquet(f"{store_dir}/fragments")
-    except Exception:  # no fragment folder yet
-        return empty
-    frags = frags.drop("batch").dropDuplicates(["dump_file", "byte_offset"])
+    # Every batch writes its fragments, if only an empty file, before anything reads them.
+    frags = spark.read.parquet(f"{store_dir}/fragments").drop("batch").dropDuplicates(["dump_file", "byte_offset"])
     blocks, _ = _stitch_spanning(frags, spark)
     if blocks is None:
         return empty
@@ -204,7 +202,4 @@ def streamed_wanted_pages(spark: SparkSession, store_dir: str) -> DataFrame:
     m = digests.select(F.col("title").alias("src"), F.explode("dsts").alias("dst")).where(
         F.col("src") != F.col("dst")
     )
-    red = m.join(titles, "dst", "left_anti")
-    return red.groupBy(F.col("dst").alias("target")).agg(
-        F.count_distinct("src").alias("linking_pages"), F.count(F.lit(1)).alias("mentions")
-    )
+    return wanted_targets(m, titles)
