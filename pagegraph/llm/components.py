@@ -23,14 +23,20 @@ def component_labels(links: DataFrame) -> DataFrame:
     links = links.where("a IS NOT NULL AND b IS NOT NULL")
     both = cut_lineage(links.select("a", "b").union(links.select("b", "a")).distinct())
     labels = cut_lineage(both.groupBy(F.col("a").alias("node")).agg(F.least("a", F.min("b")).alias("component")))
+    passes = 0
     while True:
-        sent = both.join(labels, F.col("b") == F.col("node")).select(F.col("a").alias("node"), "component")
-        over = labels.select("node", F.col("component").alias("via")).join(
-            labels.select(F.col("node").alias("via"), "component"), "via"
-        )
+        passes += 1
+        # A label is news only if it is below the node it goes to.
+        news = (F.col("b") == F.col("node")) & (F.col("component") < F.col("a"))
+        sent = both.join(labels, news).select(F.col("a").alias("node"), "component")
+        if passes > 2:
+            # Stars are done by now; what is left are chains, which jumps shorten.
+            over = labels.select("node", F.col("component").alias("via")).join(
+                labels.select(F.col("node").alias("via"), "component"), "via"
+            )
+            sent = sent.unionByName(over.select("node", "component"))
         lower = (
-            sent.unionByName(over.select("node", "component"))
-            .groupBy("node")
+            sent.groupBy("node")
             .agg(F.min("component").alias("lower"))
         )
         step = cut_lineage(
@@ -75,10 +81,12 @@ def bucket_classes(
     ``describe`` may replace ``size`` by something that costs more to find: it
     takes the nodes that share a bucket and returns ``node, size``.
     """
+    # Ties go the same way in every bucket, so that buckets of one group mostly share their pivot.
+    weight = F.least("copies", F.lit(1 << 22)) * (1 << 40) + F.col("node").bitwiseAND(F.lit((1 << 40) - 1))
     keys = cut_lineage(
         members.groupBy("key")
         .agg(
-            F.max_by(F.when(F.col("indexed"), F.col("node")), F.when(F.col("indexed"), F.col("copies"))).alias("pivot"),
+            F.max_by(F.when(F.col("indexed"), F.col("node")), F.when(F.col("indexed"), weight)).alias("pivot"),
             F.min("node").alias("low"),
             F.max("node").alias("high"),
         )
