@@ -227,10 +227,12 @@ def near_duplicate_classes(
         return _aligned(pairs, texts, similarity)
 
     def close(x: str, y: str) -> Column:
-        """What the similarity allows at most: an edit changes the length by one and the set of words by two."""
+        """What the similarity allows at most: an edit adds at most one word and takes at most one away."""
         most = F.greatest(f"{x}.n_words", f"{y}.n_words") * (1 - similarity) + 1e-6
-        changed = sum(F.bit_count(F.col(f"{x}.{w}").bitwiseXOR(F.col(f"{y}.{w}"))) for w in ("w0", "w1", "w2", "w3"))
-        return (F.abs(F.col(f"{x}.n_words") - F.col(f"{y}.n_words")) <= most) & (changed <= 2 * most)
+        lacks = lambda p, q: sum(
+            F.bit_count(F.col(f"{p}.{w}").bitwiseAND(F.bitwise_not(F.col(f"{q}.{w}")))) for w in ("w0", "w1", "w2", "w3")
+        )
+        return (F.abs(F.col(f"{x}.n_words") - F.col(f"{y}.n_words")) <= most) & (F.greatest(lacks(x, y), lacks(y, x)) <= most)
 
     classes = bucket_classes(members, alike_texts, close)
     classed = cut_lineage(
