@@ -74,9 +74,10 @@ def bucket_classes(
     ``a, b`` and returns those that are links.
 
     A bucket is never expanded into all pairs.  Its most frequent indexed node
-    is the pivot, and every other node is compared with it.  Then only nodes
-    that are not in the pivot's class are compared with the members of other
-    classes, so no link between two classes is lost.
+    is the pivot.  Every node is compared with the most frequent pivot of its
+    buckets, then with those pivots that are still in another class.  Last, only
+    nodes that are not in the pivot's class are compared with the members of
+    other classes, so no link between two classes is lost.
 
     ``describe`` may replace ``size`` by something that costs more to find: it
     takes the nodes that share a bucket and returns ``node, size``.
@@ -87,11 +88,12 @@ def bucket_classes(
         members.groupBy("key")
         .agg(
             F.max_by(F.when(F.col("indexed"), F.col("node")), F.when(F.col("indexed"), weight)).alias("pivot"),
+            F.max(F.when(F.col("indexed"), weight)).alias("weight"),
             F.min("node").alias("low"),
             F.max("node").alias("high"),
         )
         .where("pivot IS NOT NULL AND low < high")
-        .select("key", "pivot")
+        .select("key", "pivot", "weight")
     )
     shared = cut_lineage(members.join(sent_if_small(keys), "key"))
     if describe:
@@ -102,11 +104,24 @@ def bucket_classes(
         shared.where("node != pivot")
         .join(sent_if_small(cut_lineage(sizes)), "key")
         .where(close("size", "pivot_size"))
-        .select(F.col("pivot").alias("a"), F.col("node").alias("b"))
-        .distinct()
+        .groupBy(F.col("pivot").alias("a"), F.col("node").alias("b"))
+        .agg(F.max("weight").alias("weight"))
     )
-    links = cut_lineage(alike(first))
+    nearest = cut_lineage(first.groupBy("b").agg(F.max_by("a", "weight").alias("a")).select("a", "b"))
+    links = cut_lineage(alike(nearest))
     classes = component_labels(links)
+    class_of = lambda end: sent_if_small(classes.select(F.col("node").alias(end), F.col("component").alias(f"{end}_class")))
+    apart = cut_lineage(
+        first.join(class_of("a"), "a", "left")
+        .join(class_of("b"), "b", "left")
+        .where(F.coalesce("a_class", "a") != F.coalesce("b_class", "b"))
+        .join(nearest.select(F.col("a").alias("seen"), "b"), "b")
+        .where("a != seen")
+        .select("a", "b")
+    )
+    if not apart.isEmpty():
+        links = links.union(cut_lineage(alike(apart)))
+        classes = component_labels(links)
     placed = cut_lineage(
         shared.join(classes, "node", "left").select(
             "key", "node", "size", "indexed", "pivot", F.coalesce("component", "node").alias("component")
