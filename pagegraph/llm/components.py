@@ -65,6 +65,8 @@ def bucket_classes(
     alike: Callable[[DataFrame], DataFrame],
     close: Callable[[str, str], Column],
     describe: Callable[[DataFrame], DataFrame] | None = None,
+    detail: Callable[[DataFrame], DataFrame] | None = None,
+    closer: Callable[[str, str], Column] | None = None,
 ) -> DataFrame:
     """Classes of nodes that share buckets and are alike: ``node, component`` for every linked node.
 
@@ -80,7 +82,9 @@ def bucket_classes(
     other classes, so no link between two classes is lost.
 
     ``describe`` may replace ``size`` by something that costs more to find: it
-    takes the nodes that share a bucket and returns ``node, size``.
+    takes the nodes that share a bucket and returns ``node, size``.  ``detail``
+    does the same for the nodes of the last comparison alone: it returns
+    ``node, detail``, which ``closer`` compares before a pair is made.
     """
     # Ties go the same way in every bucket, so that buckets of one group mostly share their pivot.
     weight = F.least("copies", F.lit(1 << 22)) * (1 << 40) + F.col("node").bitwiseAND(F.lit((1 << 40) - 1))
@@ -129,19 +133,23 @@ def bucket_classes(
     )
     heads = placed.where("node = pivot").select("key", F.col("component").alias("head")).distinct()
     placed = cut_lineage(placed.join(sent_if_small(cut_lineage(heads)), "key"))
-    strays = cut_lineage(
-        placed.where("component != head").select(
-            "key", F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("component").alias("a_class"),
-            F.col("indexed").alias("a_indexed"),
-        )
-    )
-    if strays.isEmpty():
+    open_keys = cut_lineage(placed.where("component != head").select("key").distinct())
+    if open_keys.isEmpty():
         return classes
+    placed = cut_lineage(placed.join(sent_if_small(open_keys), "key"))
+    if detail:
+        placed = placed.join(detail(placed.select("node").distinct()), "node")
+    else:
+        placed, closer = placed.withColumn("detail", F.lit(None)), lambda x, y: F.lit(True)
+    strays = placed.where("component != head").select(
+        "key", F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("component").alias("a_class"),
+        F.col("indexed").alias("a_indexed"), F.col("detail").alias("a_detail"),
+    )
     second = cut_lineage(
         strays.join(placed, "key")
         .where("node != pivot AND a_class != component AND (component = head OR a_class < component)")
         .where("a_indexed OR indexed")
-        .where(close("a_size", "size"))
+        .where(close("a_size", "size") & closer("a_detail", "detail"))
         .select("a", F.col("node").alias("b"))
         .distinct()
     )

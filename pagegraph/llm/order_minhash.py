@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pagegraph.lineage import cut_lineage
+from pagegraph.lineage import cut_lineage, written_table
 from pagegraph.llm.components import bucket_classes, sent_if_small
 from pagegraph.llm.words import Texts, mix, text_slices, word_hashes, word_spans
 
@@ -34,6 +34,29 @@ SIMILARITY = 0.8
 SHINGLE_WORDS = 5
 SAMPLES = 12
 PICKS = 3
+#: Bits that stand for the words of a text where many similar texts have to be told apart.
+WORD_BITS = 8192
+
+
+def _occurrences(values: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """How often each value stood in the same row before."""
+    order = np.lexsort((values, row))
+    fresh = np.ones(len(row), dtype=bool)
+    fresh[1:] = (values[order][1:] != values[order][:-1]) | (row[order][1:] != row[order][:-1])
+    place = np.arange(len(row))
+    occurrence = np.empty(len(row), dtype=np.uint64)
+    occurrence[order] = (place - np.maximum.accumulate(np.where(fresh, place, 0))).astype(np.uint64)
+    return occurrence
+
+
+def word_bits(texts: Texts, size: int = WORD_BITS) -> np.ndarray:
+    """``size`` bits for the words of each text, a repeated word counting anew each time, as 64-bit numbers."""
+    starts, ends, before = word_spans(texts)
+    hashes = word_hashes(texts, starts, ends)
+    row = np.repeat(np.arange(len(texts)), np.diff(before))
+    present = np.zeros((len(texts), size), dtype=bool)
+    present[row, (mix(hashes + _occurrences(hashes, row)) % np.uint64(size)).astype(int)] = True
+    return np.packbits(present, axis=1).view(np.int64)
 
 
 def order_sketch(texts: Texts, k: int = SHINGLE_WORDS, samples: int = SAMPLES, picks: int = PICKS):
@@ -62,14 +85,7 @@ def order_sketch(texts: Texts, k: int = SHINGLE_WORDS, samples: int = SAMPLES, p
         inside = at + step < last
         word = np.where(inside, hashes[np.minimum(at + step, len(hashes) - 1)], np.uint64(step))
         run = mix(run * np.uint64(31) + word)
-    # Number the occurrences of equal runs of a text.
-    order = np.lexsort((run, row))
-    fresh = np.ones(len(row), dtype=bool)
-    fresh[1:] = (run[order][1:] != run[order][:-1]) | (row[order][1:] != row[order][:-1])
-    place = np.arange(len(row))
-    occurrence = np.empty(len(row), dtype=np.uint64)
-    occurrence[order] = (place - np.maximum.accumulate(np.where(fresh, place, 0))).astype(np.uint64)
-    labelled = run ^ mix(occurrence + np.uint64(1))
+    labelled = run ^ mix(_occurrences(run, row) + np.uint64(1))
     top = np.uint64(0xFFFFFFFFFFFFFFFF)
     for sample in range(samples):
         rank = mix(labelled + np.uint64((sample + 1) * 0x9E3779B97F4A7C15 % 2**64))
@@ -163,6 +179,25 @@ def _sketches(docs: DataFrame, id_type: T.DataType, samples: int) -> DataFrame:
     return docs.mapInArrow(sketch, schema)
 
 
+def _word_bits(texts: DataFrame) -> DataFrame:
+    """``node, detail`` of texts; ``detail`` holds the bits of :func:`word_bits`."""
+
+    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, end, part in text_slices(batch.column("text")):
+                for at in range(0, len(part), 1024):
+                    offsets = part.offsets[at : at + 1025]
+                    some = Texts(part.data[offsets[0] : offsets[-1]], offsets - offsets[0])
+                    found = word_bits(some)
+                    lists = pa.ListArray.from_arrays(
+                        pa.array(np.arange(0, found.size + 1, found.shape[1]), pa.int32()), pa.array(found.ravel())
+                    )
+                    nodes = batch.column("node").slice(first + at, len(some))
+                    yield pa.RecordBatch.from_arrays([nodes, lists], names=["node", "detail"])
+
+    return texts.select("node", "text").mapInArrow(bits, "node long, detail array<long>")
+
+
 def _aligned(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Those of ``pairs`` (``a, b``) whose texts are alike."""
 
@@ -217,14 +252,18 @@ def near_duplicate_classes(
         F.explode("keys").alias("key"), "node", F.col("words").alias("size"), "copies", F.lit(True).alias("indexed")
     )
 
+    def texts_of(wanted: DataFrame) -> DataFrame:
+        """``node, text`` of the wanted nodes, each from the row with its smallest id."""
+        wanted = cut_lineage(wanted.distinct().join(nodes.select("node", "id"), "node"))
+        return rows.alias("r").join(
+            sent_if_small(wanted).alias("w"), (F.col("r.node") == F.col("w.node")) & F.col("r.id").eqNullSafe(F.col("w.id"))
+        ).select("r.node", "r.text")
+
     def alike_texts(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "id"), "node")
-        texts = cut_lineage(
-            rows.alias("r")
-            .join(sent_if_small(wanted).alias("w"), (F.col("r.node") == F.col("w.node")) & F.col("r.id").eqNullSafe(F.col("w.id")))
-            .select("r.node", "r.text")
-        )
-        return _aligned(pairs, texts, similarity)
+        return _aligned(pairs, cut_lineage(texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")))), similarity)
+
+    def detail(wanted: DataFrame) -> DataFrame:
+        return written_table(_word_bits(texts_of(wanted)).dropDuplicates(["node"]))
 
     def close(x: str, y: str) -> Column:
         """What the similarity allows at most: an edit adds at most one word and takes at most one away."""
@@ -234,7 +273,15 @@ def near_duplicate_classes(
         )
         return (F.abs(F.col(f"{x}.n_words") - F.col(f"{y}.n_words")) <= most) & (F.greatest(lacks(x, y), lacks(y, x)) <= most)
 
-    classes = bucket_classes(members, alike_texts, close)
+    def closer(x: str, y: str) -> Column:
+        """The same bound on added and missing words, over all their bits."""
+        lacks = lambda p, q: F.aggregate(
+            F.zip_with(p, q, lambda m, n: F.bit_count(m.bitwiseAND(F.bitwise_not(n)))), F.lit(0), lambda total, n: total + n
+        )
+        longest = F.greatest("a_size.n_words", "size.n_words")
+        return F.greatest(lacks(x, y), lacks(y, x)) <= longest * (1 - similarity) + 1e-6
+
+    classes = bucket_classes(members, alike_texts, close, detail=detail, closer=closer)
     classed = cut_lineage(
         nodes.join(classes, "node", "left").select("node", "id", "copies", F.coalesce("component", "node").alias("class"))
     )

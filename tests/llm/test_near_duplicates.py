@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pagegraph.llm.components import component_labels
 from pagegraph.llm.line_dedup import drop_repeated_lines, line_report, repeated_lines
-from pagegraph.llm.order_minhash import banded_distance, drop_near_duplicates, near_duplicate_classes
+from pagegraph.llm.order_minhash import banded_distance, drop_near_duplicates, near_duplicate_classes, word_bits
 from pagegraph.llm.vector_links import near_vectors
+from pagegraph.llm.words import text_slices
 
 
 def distance(a, b):
@@ -48,6 +51,18 @@ def test_banded_distance_matches_the_full_table():
         assert min(banded_distance(a, b, most), most + 1) == min(distance(a, b), most + 1)
 
 
+def test_word_bits_never_overstate_missing_words():
+    draw = random.Random(4)
+    texts = [" ".join(draw.choices("abcdefghijklmnop", k=draw.randrange(0, 60))) for _ in range(40)]
+    (_, _, cut), = text_slices(pa.array(texts))
+    bits = word_bits(cut, 128).tolist()
+    for a, x in zip(texts, bits):
+        for b, y in zip(texts, bits):
+            lacks = sum((m & ~n & (2**64 - 1)).bit_count() for m, n in zip(x, y))
+            missing = (Counter(a.split()) - Counter(b.split())).total()
+            assert lacks <= missing
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 120)] + [(None, 3)]
     got = dict(component_labels(spark.createDataFrame(links, "a long, b long")).collect())
@@ -87,6 +102,18 @@ def test_near_copies_of_texts_are_one_class(spark):
     assert got == {i: f * 6 for i, f in enumerate(family)}
 
 
+def test_families_that_share_a_long_passage_stay_apart(spark):
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(6))
+    passage, texts = [word() for _ in range(150)], []
+    for _ in range(10):
+        base = passage + [word() for _ in range(60)]
+        texts += [" ".join(base), " ".join(base[:-2]), " ".join([word(), *base[1:]])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()}
+    assert got == {i: i - i % 3 for i in range(len(texts))}
+
+
 @pytest.mark.parametrize("dims", [3, 40])
 def test_vector_links_match_all_pairs(spark, dims):
     rng = np.random.default_rng(dims)
