@@ -180,7 +180,7 @@ def _sketches(docs: DataFrame, id_type: T.DataType, samples: int) -> DataFrame:
 
 
 def _word_bits(texts: DataFrame) -> DataFrame:
-    """``node, detail`` of texts; ``detail`` holds the bits of :func:`word_bits`."""
+    """``node, bits`` of texts, the bits as :func:`word_bits` gives them."""
 
     def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -193,9 +193,9 @@ def _word_bits(texts: DataFrame) -> DataFrame:
                         pa.array(np.arange(0, found.size + 1, found.shape[1]), pa.int32()), pa.array(found.ravel())
                     )
                     nodes = batch.column("node").slice(first + at, len(some))
-                    yield pa.RecordBatch.from_arrays([nodes, lists], names=["node", "detail"])
+                    yield pa.RecordBatch.from_arrays([nodes, lists], names=["node", "bits"])
 
-    return texts.select("node", "text").mapInArrow(bits, "node long, detail array<long>")
+    return texts.select("node", "text").mapInArrow(bits, "node long, bits array<long>")
 
 
 def _aligned(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -263,7 +263,8 @@ def near_duplicate_classes(
         return _aligned(pairs, cut_lineage(texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")))), similarity)
 
     def detail(wanted: DataFrame) -> DataFrame:
-        return written_table(_word_bits(texts_of(wanted)).dropDuplicates(["node"]))
+        bits = _word_bits(texts_of(wanted)).dropDuplicates(["node"])
+        return written_table(bits.join(nodes.select("node", "keys"), "node").select("node", F.struct("bits", "keys").alias("detail")))
 
     def close(x: str, y: str) -> Column:
         """What the similarity allows at most: an edit adds at most one word and takes at most one away."""
@@ -274,12 +275,16 @@ def near_duplicate_classes(
         return (F.abs(F.col(f"{x}.n_words") - F.col(f"{y}.n_words")) <= most) & (F.greatest(lacks(x, y), lacks(y, x)) <= most)
 
     def closer(x: str, y: str) -> Column:
-        """The same bound on added and missing words, over all their bits."""
+        """The same bound on added and missing words, over all their bits.
+
+        Texts that share several buckets meet in the first of them only; each shared bucket would bring the same pair.
+        """
         lacks = lambda p, q: F.aggregate(
-            F.zip_with(p, q, lambda m, n: F.bit_count(m.bitwiseAND(F.bitwise_not(n)))), F.lit(0), lambda total, n: total + n
+            F.zip_with(f"{p}.bits", f"{q}.bits", lambda m, n: F.bit_count(m.bitwiseAND(F.bitwise_not(n)))), F.lit(0), lambda total, n: total + n
         )
         longest = F.greatest("a_size.n_words", "size.n_words")
-        return F.greatest(lacks(x, y), lacks(y, x)) <= longest * (1 - similarity) + 1e-6
+        first = F.array_min(F.array_intersect(f"{x}.keys", f"{y}.keys"))
+        return (F.col("key") == first) & (F.greatest(lacks(x, y), lacks(y, x)) <= longest * (1 - similarity) + 1e-6)
 
     classes = bucket_classes(members, alike_texts, close, detail=detail, closer=closer)
     classed = cut_lineage(
