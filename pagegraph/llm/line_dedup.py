@@ -5,7 +5,9 @@ the edits allowed, so at least one segment of it stands unchanged in any line
 within that distance.  Every line looks for the segments of lines of its own
 length and of slightly shorter ones, at the few places where they can stand.
 Lines that share a segment are compared by a banded edit distance whose column
-is held in the bits of two numbers.  Only built-in functions are used.
+is held in the bits of two numbers.  Short lines may differ by fewer edits, the
+shortest by none, so that they do not match loosely; blank lines never count as
+repeats.  Only built-in functions are used.
 """
 
 from __future__ import annotations
@@ -17,12 +19,21 @@ from pagegraph.lineage import cut_lineage, written_table
 from pagegraph.llm.components import bucket_classes, sent_if_small
 
 MOST_EDITS = 2
-#: Shorter lines say too little about where they come from and never count as repeats.
-LEAST_CHARS = 40
+#: Two lines may differ by one edit for each so many characters of the shorter one, up to the most edits.
+CHARS_PER_EDIT = 20
+NOT_BLANK = r"[^\s\p{Z}]"
 
 
-def _segment_keys(line: Column, size: Column, most: int) -> tuple[list[Column], list[Column]]:
-    """Hashes of the line's own segments, and of the places where segments of other lines can stand."""
+def _edits_allowed(size: Column, most: int) -> Column:
+    """Edits by which a line of ``size`` characters may differ from a line that is no shorter."""
+    return F.least(F.lit(most), F.floor(size / CHARS_PER_EDIT).cast("int"))
+
+
+def _segment_keys(line: Column, size: Column, most: int, top: int) -> tuple[list[Column], list[Column]]:
+    """Hashes of the line's own segments, and of the places where segments of other lines can stand.
+
+    They are null where the other line's length does not allow ``most`` edits of at most ``top``.
+    """
     own, probes = [], []
     for shorter in range(most + 1):
         length = size - shorter
@@ -35,6 +46,7 @@ def _segment_keys(line: Column, size: Column, most: int) -> tuple[list[Column],
             low, high = max(-i, shorter - (most - i)), min(i, shorter + (most - i))
             for shift in range(low, high + 1):
                 key = F.xxhash64(F.lit(i), length, F.substring(line, at + shift + 1, span))
+                key = F.when(_edits_allowed(length, top) == most, key)
                 (own if shorter == shift == 0 else probes).append(key)
     return own, probes
 
@@ -46,8 +58,11 @@ def _odd_letters(text: Column) -> Column:
     return F.aggregate(letters, F.lit(0).cast("long"), lambda bits, c: bits.bitwiseXOR(bit(c)))
 
 
-def within_edits(a: Column, b: Column, most: int) -> Column:
-    """Whether two texts whose lengths differ by no more than ``most`` are within ``most`` edits."""
+def within_edits(a: Column, b: Column, most: int, allowed: Column | None = None) -> Column:
+    """Whether two texts whose lengths differ by no more than ``most`` are within ``most`` edits.
+
+    ``allowed`` may ask for fewer edits than ``most`` row by row.
+    """
     width = 2 * most + 1
     full, top = (1 << width) - 1, 1 << (width - 1)
     left, right = (F.regexp_extract_all(x, F.lit("(?s)."), F.lit(0)) for x in (a, b))
@@ -86,7 +101,7 @@ def within_edits(a: Column, b: Column, most: int) -> Column:
     start = F.struct(
         F.lit(full ^ ((1 << most) - 1)).alias("up"), F.lit(0).alias("down"), F.lit(most).alias("distance")
     )
-    return let(left, lambda chars: F.aggregate(masks(chars), start, column, last)) <= most
+    return let(left, lambda chars: F.aggregate(masks(chars), start, column, last)) <= (F.lit(most) if allowed is None else allowed)
 
 
 def repeated_lines(
@@ -94,24 +109,27 @@ def repeated_lines(
     id_col: str = "doc_id",
     text_col: str = "text",
     most_edits: int = MOST_EDITS,
-    least_chars: int = LEAST_CHARS,
 ) -> DataFrame:
     """Every line that repeats an earlier one: ``<id_col>, line, first_id, first_line``.
 
-    Lines count from 0.  Lines within ``most_edits`` characters of each other
-    are one class, also over a chain of such lines, and the first in order of
-    id and line stays.  Rows that share an id count as one document; null ids
+    Lines count from 0.  Equal lines of any length are one class, and so are
+    lines within one edit for each ``CHARS_PER_EDIT`` characters, up to
+    ``most_edits``, also over a chain of such lines; the first in order of id
+    and line stays.  Blank lines are left out.  Rows that share an id count as one document; null ids
     come first.
     """
     split = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(F.col(text_col), "\n")).alias("line", "text"))
-    lines = split.withColumns({"node": F.xxhash64("text"), "size": F.char_length("text")}).where(F.col("size") >= least_chars)
-    own, probes = _segment_keys(F.col("text"), F.col("size"), most_edits)
+    lines = split.withColumns({"node": F.xxhash64("text"), "size": F.char_length("text")}).where(F.col("text").rlike(NOT_BLANK))
+    levels = [_segment_keys(F.col("text"), F.col("size"), most, most_edits) for most in range(1, max(most_edits, 1) + 1)]
+    own, probes = ([key for level in levels for key in level[side]] for side in (0, 1))
     distinct = cut_lineage(
-        lines.withColumn("keys", F.array(*own, *probes))
+        # Lines too short for an edit only repeat exactly, which needs no segments.
+        lines.where(F.col("size") >= CHARS_PER_EDIT)
+        .withColumn("keys", F.array(*own, *probes))
         .groupBy("node", "size")
         .agg(F.count(F.lit(1)).alias("copies"), F.min("keys").alias("keys"))
     )
-    members = distinct.select("node", "size", "copies", F.posexplode("keys").alias("at", "key")).select(
+    members = distinct.select("node", "size", "copies", F.posexplode("keys").alias("at", "key")).where("key IS NOT NULL").select(
         "key", "node", "size", "copies", (F.col("at") < len(own)).alias("indexed")
     )
 
@@ -125,14 +143,15 @@ def repeated_lines(
 
     def close(x: str, y: str) -> Column:
         """An edit changes the length by at most one and the letters of odd count by at most two."""
+        allowed = _edits_allowed(F.least(f"{x}.chars", f"{y}.chars"), most_edits)
         changed = F.bit_count(F.col(f"{x}.letters").bitwiseXOR(F.col(f"{y}.letters")))
-        return (F.abs(F.col(f"{x}.chars") - F.col(f"{y}.chars")) <= most_edits) & (changed <= 2 * most_edits)
+        return (F.abs(F.col(f"{x}.chars") - F.col(f"{y}.chars")) <= allowed) & (changed <= 2 * allowed)
 
     def alike(pairs: DataFrame) -> DataFrame:
         a, b = (texts[0].select(F.col("node").alias(x), F.col("text").alias(f"{x}_text")) for x in "ab")
-        return (
-            pairs.join(a, "a").join(b, "b").where(within_edits(F.col("a_text"), F.col("b_text"), most_edits)).select("a", "b")
-        )
+        allowed = _edits_allowed(F.least(F.char_length("a_text"), F.char_length("b_text")), most_edits)
+        near = within_edits(F.col("a_text"), F.col("b_text"), most_edits, allowed)
+        return pairs.join(a, "a").join(b, "b").where(near).select("a", "b")
 
     classes = bucket_classes(members, alike, close, describe)
     where = lines.select("id", "line", "node").join(sent_if_small(classes), "node", "left").select(

@@ -88,6 +88,20 @@ def test_repeated_lines_match_brute_force(spark):
         assert kept[d] == "\n".join(lines[i] for i in range(d * 5, d * 5 + 5) if root[i] == i)
 
 
+def test_short_lines_repeat_with_fewer_edits(spark):
+    rng = random.Random(8)
+    lines = ["", " \t", "\u00a0", "}", "}", "a", "b", "", "All rights reserved.", "All rights reserved."]
+    for size in (3, 18, 19, 20, 21, 38, 39, 40, 41) * 4:
+        base = [rng.choice("abcdefgh é") for _ in range(size - 1)] + ["x"]
+        lines += ["".join(edited(rng, base, edits, "ab")) for edits in (0, 0, 1, 2)]
+    blank = {i for i, line in enumerate(lines) if not line.strip()}
+    near = lambda a, b: distance(a, b) <= min(2, min(len(a), len(b)) // 20)
+    linked = [(i, j) for i in range(len(lines)) for j in range(i) if not {i, j} & blank and near(lines[i], lines[j])]
+    root = classes(len(lines), linked)
+    got = {tuple(r) for r in repeated_lines(spark.createDataFrame([(0, "\n".join(lines))], "doc_id long, text string")).collect()}
+    assert got == {(0, i, 0, r) for i, r in enumerate(root) if r != i}
+
+
 def test_near_copies_of_texts_are_one_class(spark):
     rng = random.Random(5)
     words = ["".join(rng.choice("abcdefghij") for _ in range(6)) for _ in range(400)]
