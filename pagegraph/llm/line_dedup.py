@@ -115,10 +115,16 @@ def repeated_lines(
     Lines count from 0.  Equal lines of any length are one class, and so are
     lines within one edit for each ``CHARS_PER_EDIT`` characters, up to
     ``most_edits``, also over a chain of such lines; the first in order of id
-    and line stays.  Blank lines are left out.  Rows that share an id count as one document; null ids
+    and line stays.  Blank lines are left out.  Rows that share an id are told
+    apart by their text; rows equal in both count as one document.  Null ids
     come first.
     """
-    split = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(F.col(text_col), "\n")).alias("line", "text"))
+    return _repeats(docs, id_col, text_col, most_edits).drop("text_hash")
+
+
+def _repeats(docs: DataFrame, id_col: str, text_col: str, most_edits: int = MOST_EDITS) -> DataFrame:
+    """:func:`repeated_lines` with the ``text_hash`` of the row that holds the line."""
+    split = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.posexplode(F.split(F.col(text_col), "\n")).alias("line", "text"))
     lines = split.withColumns({"node": F.xxhash64("text"), "size": F.char_length("text")}).where(F.col("text").rlike(NOT_BLANK))
     levels = [_segment_keys(F.col("text"), F.col("size"), most, most_edits) for most in range(1, max(most_edits, 1) + 1)]
     own, probes = ([key for level in levels for key in level[side]] for side in (0, 1))
@@ -154,32 +160,33 @@ def repeated_lines(
         return pairs.join(a, "a").join(b, "b").where(near).select("a", "b")
 
     classes = bucket_classes(members, alike, close, describe)
-    where = lines.select("id", "line", "node").join(sent_if_small(classes), "node", "left").select(
-        "id", "line", F.coalesce("component", "node").alias("component")
+    where = lines.select("id", "text_hash", "line", "node").join(sent_if_small(classes), "node", "left").select(
+        "id", "text_hash", "line", F.coalesce("component", "node").alias("component")
     )
     first = cut_lineage(
         where.groupBy("component")
-        .agg(F.min(F.struct("id", "line")).alias("first"), F.count(F.lit(1)).alias("places"))
+        .agg(F.min(F.struct("id", "line", "text_hash")).alias("first"), F.count(F.lit(1)).alias("places"))
         .where("places > 1")
         .select("component", "first")
     )
     return (
         where.join(sent_if_small(first), "component")
-        .where(F.struct("id", "line") != F.col("first"))
-        .select(F.col("id").alias(id_col), "line", F.col("first.id").alias("first_id"), F.col("first.line").alias("first_line"))
+        .where(F.struct("id", "line", "text_hash") != F.col("first"))
+        .select(F.col("id").alias(id_col), "text_hash", "line", F.col("first.id").alias("first_id"), F.col("first.line").alias("first_line"))
     )
 
 
 def line_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``<id_col>, n_lines, n_repeated, repeated`` of every document; ``repeated`` lists line, first id and first line."""
     found = (
-        repeated_lines(docs, id_col, text_col)
+        _repeats(docs, id_col, text_col)
         .distinct()
-        .groupBy(F.col(id_col).alias("_id"))
+        .groupBy(F.col(id_col).alias("_id"), F.col("text_hash").alias("_text_hash"))
         .agg(F.sort_array(F.collect_list(F.struct("line", "first_id", "first_line"))).alias("repeated"))
     )
-    counted = docs.select(id_col, F.size(F.split(F.coalesce(F.col(text_col), F.lit("")), "\n")).alias("n_lines"))
-    return counted.join(found, F.col(id_col).eqNullSafe(F.col("_id")), "left").select(
+    counted = docs.select(id_col, F.xxhash64(text_col).alias("_hash"), F.size(F.split(F.coalesce(F.col(text_col), F.lit("")), "\n")).alias("n_lines"))
+    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_text_hash"))
+    return counted.join(found, same, "left").select(
         id_col, "n_lines", F.coalesce(F.size("repeated"), F.lit(0)).alias("n_repeated"),
         F.coalesce("repeated", F.filter("repeated", lambda _: F.lit(False)), F.array().cast(found.schema["repeated"].dataType)).alias("repeated"),
     )
@@ -188,15 +195,16 @@ def line_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without repeated lines; a document all of whose lines repeat keeps an empty text."""
     found = cut_lineage(
-        repeated_lines(docs, id_col, text_col)
-        .groupBy(F.col(id_col).alias("_id"))
+        _repeats(docs, id_col, text_col)
+        .groupBy(F.col(id_col).alias("_id"), F.col("text_hash").alias("_text_hash"))
         .agg(F.collect_set("line").alias("_repeated"))
     )
     lines = F.split(F.col(text_col), "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_repeated"))
     rest = F.array_join(F.transform(kept, lambda i: F.get(F.col("_lines"), i)), "\n")
+    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_text_hash"))
     return (
-        docs.join(sent_if_small(found), F.col(id_col).eqNullSafe(F.col("_id")), "left")
+        docs.join(sent_if_small(found), same, "left")
         .withColumn("_lines", F.when(F.col("_repeated").isNotNull(), lines))
         .withColumn(text_col, F.when(F.col("_repeated").isNull(), F.col(text_col)).otherwise(rest))
         .select(*docs.columns)

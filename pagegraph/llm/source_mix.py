@@ -145,17 +145,22 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", source_col: str = "
     """The mix itself: ``docs`` with each row as often as the mix takes it, columns as they were.
 
     Documents are taken whole: the last one of a source counts if the mix takes
-    at least half of its words.  Documents without words are left out.
+    at least half of its words.  Documents without words are left out.  Rows
+    are told apart by all their columns, so ids may be null or shared; of rows
+    equal in all columns the mix takes as many as of all of them together.
     """
-    taken = mix_sources(docs, id_col, source_col, text_col)
+    keyed = docs.withColumn("_row", F.xxhash64(*docs.columns))
     copies = cut_lineage(
-        taken.where("taken > 0")
-        .groupBy(F.col(id_col).alias("_id"))
-        .agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("_copies"))
+        mix_sources(keyed, "_row", source_col, text_col)
+        .groupBy(F.col("_row"))
+        .agg(
+            F.sum(F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(0)).cast("int").alias("_copies"),
+            F.count(F.lit(1)).alias("_rows"),
+        )
         .where("_copies > 0")
     )
-    return (
-        docs.join(sent_if_small(copies), F.col(id_col).eqNullSafe(F.col("_id")))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .select(*docs.columns)
-    )
+    single = keyed.join(sent_if_small(copies.where("_rows = 1")), "_row")
+    repeated = copies.where("_rows > 1")
+    if not repeated.isEmpty():
+        single = single.unionByName(keyed.join(sent_if_small(repeated), "_row").dropDuplicates(["_row"]))
+    return single.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)

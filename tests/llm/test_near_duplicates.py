@@ -102,6 +102,15 @@ def test_short_lines_repeat_with_fewer_edits(spark):
     assert got == {(0, i, 0, r) for i, r in enumerate(root) if r != i}
 
 
+def test_rows_of_one_id_lose_only_their_own_repeated_lines(spark):
+    rows = [(1, "seen before\nfirst"), (None, "alone\nseen before"), (None, "other\nunique"), (7, "x\ny"), (7, "z\nx")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted(r.text for r in drop_repeated_lines(docs).collect())
+    assert kept == ["alone\nseen before", "first", "other\nunique", "x\ny", "z"]
+    found = {(r.doc_id, r.n_repeated) for r in line_report(docs).collect()}
+    assert found == {(None, 0), (1, 1), (7, 0), (7, 1)}
+
+
 def test_near_copies_of_texts_are_one_class(spark):
     rng = random.Random(5)
     words = ["".join(rng.choice("abcdefghij") for _ in range(6)) for _ in range(400)]

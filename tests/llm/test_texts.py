@@ -15,7 +15,7 @@ from pagegraph.llm.license_notices import license_notices
 from pagegraph.llm.passage_quality import fit_quality, held_out, quality_score
 from pagegraph.llm.pieces import decode_pieces, encode_pieces
 from pagegraph.llm.quotations import link_quotations
-from pagegraph.llm.source_mix import mix_sources, mixed_documents
+from pagegraph.llm.source_mix import mix_sources, mixed_documents, source_targets
 from pagegraph.llm.surrogates import replace_entities
 from pagegraph.llm.winnowing import fingerprints_with_edits
 
@@ -113,6 +113,14 @@ def test_mix_meets_its_targets(spark, odd_docs, no_docs):
     assert mixed_documents(odd_docs).columns == odd_docs.columns
 
 
+def test_mix_counts_rows_of_one_id_apart(spark):
+    rows = [(None, s, f"{s}{i} " + "w " * 9) for s in "abc" for i in range(40)] + [(5, "a", "same " * 10)] * 30
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    targets = {r.source: r.target for r in source_targets(docs.select("source", F.lit(10).alias("size"))).collect()}
+    got = {r.source: r["count"] for r in mixed_documents(docs).groupBy("source").count().collect()}
+    assert all(abs(got[s] * 10 - targets[s]) <= 10 for s in "abc")
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a vocabulary")
 def test_pieces_decode_to_the_exact_text(spark, odd_docs):
     coder = piece_coder()
