@@ -25,14 +25,14 @@ PATTERNS = {
     "card": r"(?<![\p{L}\p{N}])\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])",
     "phone": r"(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{2,4}(?:[ .-]\d{2,4}){1,3}(?![\p{L}\p{N}])",
     "secret": r"(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])"
-    r"|(?<=(?:password|passwd|secret|token|api_key|apikey)[ ]{0,3}[=:][ ]{0,3}[\"']?)[^\s\"'=:][^\s\"']{5,}"
-    r"|(?<![A-Za-z0-9])[0-9a-f]{32,}(?![A-Za-z0-9])",
+    r"|(?<=(?i:password|passwd|secret|token|api_key|apikey)[ ]{0,3}[=:][ ]{0,3}[\"']?)[^\s\"'=:][^\s\"']{5,}"
+    r"|(?<![A-Za-z0-9])[0-9A-Fa-f]{32,}(?![A-Za-z0-9])",
     "woman": r"(?<=(?<!\p{L})(?:Mrs|Ms|Miss|Mme|Frau|Señora|Sra|Г-жа)\.?[ ])\p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?",
     "man": r"(?<=(?<!\p{L})(?:Mr|Herr|Monsieur|Señor|Sr|Г-н)\.?[ ])\p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?",
 }
 ENTITY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
 #: A text without any of these characters or titles holds no entity; most texts are passed over by it.
-HINT = r"[@\d]|(?:Mrs|Ms|Miss|Mme|Frau|Señora|Sra|Г-жа|Mr|Herr|Monsieur|Señor|Sr|Г-н)\.? |(?:password|passwd|secret|token|api_key|apikey) {0,3}[=:]"
+HINT = r"[@\d]|(?:Mrs|Ms|Miss|Mme|Frau|Señora|Sra|Г-жа|Mr|Herr|Monsieur|Señor|Sr|Г-н)\.? |(?i:password|passwd|secret|token|api_key|apikey) {0,3}[=:]|AKIA|[A-Fa-f]{32}"
 
 # Letters of each script, and the endings that make a name of it read as a woman's or a man's.
 SCRIPTS = {

@@ -68,6 +68,15 @@ def test_surrogates_keep_kind_and_identity(spark, odd_docs, no_docs):
     assert replace_entities(odd_docs, "key").count() == odd_docs.count() and replace_entities(no_docs, "key").count() == 0
 
 
+def test_secrets_in_capitals_are_replaced(spark):
+    # Made-up secrets.
+    secrets = ["HUNTERSEVEN", "9233A8EC" * 4, "ABCDEFAB" * 4, "AKIA" + "QWERTYUI" * 2, "Hunterseven"]
+    texts = ["PASSWORD = {}", 'SEE "{}"', "SEE {}", "KEY {}", "Api_Key: '{}'"]
+    docs = spark.createDataFrame([(i, t.format(x)) for i, (t, x) in enumerate(zip(texts, secrets))], "doc_id long, text string")
+    for r in replace_entities(docs, "key").collect():
+        assert secrets[r.doc_id] not in r.text and [e.kind for e in r.entities] == ["secret"]
+
+
 def test_surrogates_stay_distinct_when_draws_meet(spark):
     # Made-up codes; few digits, so that many draws meet.
     docs = spark.createDataFrame([(i, f"dial {i:02d} {i * 7 % 100:02d} {i * 13 % 100:02d} now") for i in range(100)], "doc_id long, text string")
