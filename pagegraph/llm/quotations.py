@@ -4,13 +4,15 @@ Lines that start with ``>`` are quoted; the number of signs is the depth, and
 the text of the deeper levels is older.  Every quoted passage and every
 passage that a message wrote itself is normalised (letters and digits only,
 lower case) and hashed.  A message replies to the latest earlier message whose
-own passage it quotes at the lowest depth; conversations follow these links,
-and their messages are put in reply order without the quotes.
+own passage it quotes at the lowest depth, and of several that wrote the same
+to the latest one whose own quote beside it agrees too, if there is one.
+Conversations follow these links, and their messages are put in reply order
+without the quotes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagegraph.lineage import cut_lineage
@@ -63,6 +65,69 @@ def normalised(text: Column) -> Column:
     return F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}]+", ""))
 
 
+def _searches(passages: Column) -> Column:
+    """What each passage is looked up by: array of (depth, size, agrees, search).
+
+    A passage is looked up by itself, and with the next older passage beside it if there is one.
+    """
+    sized = F.transform(passages, lambda p: F.struct(p["depth"].alias("depth"), normalised(p["text"]).alias("text")))
+    marks = F.filter(
+        F.transform(
+            sized,
+            lambda p: F.struct(p["depth"].alias("depth"), F.length(p["text"]).alias("size"), F.xxhash64(p["text"]).alias("key")),
+        ),
+        lambda m: m["size"] > 0,
+    )
+
+    def looked_up(all_marks: Column) -> Column:
+        def both(m: Column, i: Column) -> Column:
+            beside = lambda j: F.when(F.get(all_marks, j)["depth"] == m["depth"] + 1, F.get(all_marks, j)["key"])
+            older = F.coalesce(beside(i - 1), beside(i + 1))
+            row = lambda agrees, search: F.struct(
+                m["depth"].alias("depth"), m["size"].alias("size"), F.lit(agrees).alias("agrees"), search.alias("search")
+            )
+            alone = row(0, F.xxhash64(m["key"], m["size"]))
+            return F.when(older.isNull(), F.array(alone)).otherwise(F.array(alone, row(1, F.xxhash64(m["key"], m["size"], older))))
+
+        return F.flatten(F.transform(all_marks, both))
+
+    return F.transform(F.array(marks), looked_up)[0]
+
+
+def _latest_writers(pieces: DataFrame) -> DataFrame:
+    """Quoted ``pieces`` with ``writer``, the (time, id) of the latest earlier message that wrote the same.
+
+    All pieces are dealt out by ranges of search and time, so a passage that
+    very many messages wrote spans many tasks.  Each range finds the writers
+    within it; the last writer of the ranges before comes from a table of at
+    most two rows per range.
+    """
+    # At one time and id the quote comes first: no message replies to itself.
+    order = ["time", "id", "writes"]
+    ranged = cut_lineage(
+        pieces.withColumn("writes", F.col("depth") == 0)
+        .repartitionByRange("search", *order)
+        .withColumn("range", F.spark_partition_id())
+    )
+    own = F.when(F.col("writes"), F.struct("time", "id"))
+    before = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    edges = ranged.groupBy("range").agg(F.array_distinct(F.array(F.min("search"), F.max("search"))).alias("ends"))
+    carried = cut_lineage(
+        ranged.join(F.broadcast(edges.select("range", F.explode("ends").alias("search"))), ["range", "search"])
+        .groupBy("range", "search")
+        .agg(F.max(own).alias("last"))
+        .select("range", "search", F.max("last").over(before("search").orderBy("range")).alias("carried"))
+        .where("carried IS NOT NULL")
+    )
+    return (
+        ranged.withColumn("near", F.max(own).over(before("range", "search").orderBy(*order)))
+        .where(~F.col("writes"))
+        .join(F.broadcast(carried), ["range", "search"], "left")
+        .withColumn("writer", F.coalesce("near", "carried"))
+        .where("writer IS NOT NULL")
+    )
+
+
 def link_quotations(
     messages: DataFrame, id_col: str = "message_id", time_col: str = "sent_at", text_col: str = "text"
 ) -> DataFrame:
@@ -80,21 +145,12 @@ def link_quotations(
         .select("id", "row.time", passages(F.col("row.text")).alias("passages"))
     )
     rows = cut_lineage(rows)
-    pieces = rows.select("id", "time", F.explode("passages").alias("p")).select(
-        "id", "time", "p.depth", F.xxhash64(normalised(F.col("p.text"))).alias("key"),
-        F.length(normalised(F.col("p.text"))).alias("size"),
-    ).where("size > 0")
-    # A passage that many messages wrote belongs to the first of them: one row per passage is joined.
-    origins = cut_lineage(
-        pieces.where("depth = 0").groupBy("key", "size").agg(F.min(F.struct("time", "id")).alias("origin"))
-    )
-    quoted = pieces.where("depth > 0").join(origins, ["key", "size"]).where(
-        F.struct("time", "id") > F.col("origin")
-    )
+    pieces = rows.select("id", "time", F.explode(_searches(F.col("passages"))).alias("p")).select("id", "time", "p.*")
     parents = cut_lineage(
-        quoted.groupBy("id")
-        .agg(F.min(F.struct("depth", (-F.col("size")).alias("size"), F.col("origin.id").alias("parent"))).alias("best"))
-        .select("id", F.col("best.parent").alias("parent"))
+        _latest_writers(pieces)
+        .groupBy("id")
+        .agg(F.max(F.struct((-F.col("depth")).alias("depth"), "agrees", "size", "writer")).alias("best"))
+        .select("id", F.col("best.writer.id").alias("parent"))
     )
     threads = component_labels(parents.select(F.col("id").alias("a"), F.col("parent").alias("b")))
     # Depth by pointer jumping: each pass doubles the distance to the known ancestor.

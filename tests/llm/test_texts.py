@@ -97,6 +97,25 @@ def test_quoted_messages_become_conversations(spark):
     assert got[3].text == "Fine." and got[5].text == "" and None not in got
 
 
+def test_quotes_of_a_common_text_find_their_own_writer(spark):
+    # Made-up messages: many write the same word, and each reply quotes one of them.
+    rows = [(1, "Red?"), (2, "Blue?"), (3, "> Red?\nThanks"), (4, "> Blue?\nThanks"), (5, ">> Red?\n> Thanks\nSure"), (6, "> Thanks\nFine")]
+    expected = {1: None, 2: None, 3: 1, 4: 2, 5: 3, 6: 4}
+    for i in range(10, 400, 2):
+        rows += [(i, "Thanks"), (i + 1, f"> Thanks\nWelcome {i}")]
+        expected |= {i: None, i + 1: i}
+    messages = spark.createDataFrame([(i, i, text) for i, text in rows], "message_id long, sent_at long, text string")
+    # Small partitions stay apart, so that the common text spans several.
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merge)
+    spark.conf.set(merge, "false")
+    try:
+        got = {r.message_id: r.parent_id for r in link_quotations(messages).collect()}
+    finally:
+        spark.conf.set(merge, before)
+    assert got == expected
+
+
 def test_mix_meets_its_targets(spark, odd_docs, no_docs):
     rng = random.Random(4)
     rows = [(i, rng.choice(["a", "b", "b", "b", "c", None]), "w " * rng.randrange(50)) for i in range(600)]
