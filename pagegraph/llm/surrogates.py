@@ -3,7 +3,9 @@
 E-mail addresses, card, phone and account numbers, network addresses, secrets
 and names after a title each get a made-up value of the same format: digits
 stay digits, letters keep their case and script, card numbers pass their check
-digit, and names follow the gender of their title.  The value depends on a
+digit, and names follow the gender of their title.  Where a text names someone
+with a title, it also has that name replaced where it stands without one, and
+parts of the name by the same parts of its surrogate.  The value depends on a
 secret key and on the entity alone, so the same entity reads the same
 everywhere.  Surrogates that would meet, or that equal an entity of the texts,
 are drawn again, so different entities stay different.  Only built-in
@@ -18,6 +20,16 @@ from pyspark.sql import functions as F
 from pagegraph.lineage import cut_lineage
 from pagegraph.llm.components import sent_if_small
 
+# Titles that show a name; those of a "person" tell no gender.
+TITLES = {
+    "woman": "Mrs|Ms|Miss|Mme|Frau|Señora|Sra|Г-жа",
+    "man": "Mr|Herr|Monsieur|Señor|Sr|Г-н",
+    "person": "Dr|Prof|Doctor|Professor",
+}
+# A word of a name ends before a possessive 's.
+_WORD = r"\p{Lu}(?:[\p{L}-]|'(?!s(?!\p{L})))+"
+NAME = rf"(?!(?:{TITLES['person']})(?!\p{{L}})){_WORD}(?: {_WORD})?"
+
 # What counts as an entity, by kind; where several could match, the first does.
 PATTERNS = {
     "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
@@ -27,12 +39,11 @@ PATTERNS = {
     "secret": r"(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])"
     r"|(?<=(?i:password|passwd|secret|token|api_key|apikey)[ ]{0,3}[=:][ ]{0,3}[\"']?)[^\s\"'=:][^\s\"']{5,}"
     r"|(?<![A-Za-z0-9])[0-9A-Fa-f]{32,}(?![A-Za-z0-9])",
-    "woman": r"(?<=(?<!\p{L})(?:Mrs|Ms|Miss|Mme|Frau|Señora|Sra|Г-жа)\.?[ ])\p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?",
-    "man": r"(?<=(?<!\p{L})(?:Mr|Herr|Monsieur|Señor|Sr|Г-н)\.?[ ])\p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?",
+    **{kind: rf"(?<=(?<!\p{{L}})(?:{titles})\.?[ ]){NAME}" for kind, titles in TITLES.items()},
 }
 ENTITY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
 #: A text without any of these characters or titles holds no entity; most texts are passed over by it.
-HINT = r"[@\d]|(?:Mrs|Ms|Miss|Mme|Frau|Señora|Sra|Г-жа|Mr|Herr|Monsieur|Señor|Sr|Г-н)\.? |(?i:password|passwd|secret|token|api_key|apikey) {0,3}[=:]|AKIA|[A-Fa-f]{32}"
+HINT = rf"[@\d]|(?:{'|'.join(TITLES.values())})\.? " r"|(?i:password|passwd|secret|token|api_key|apikey) {0,3}[=:]|AKIA|[A-Fa-f]{32}"
 
 # Letters of each script, and the endings that make a name of it read as a woman's or a man's.
 SCRIPTS = {
@@ -46,15 +57,36 @@ def kind_of(entity: Column, before: Column | None = None) -> Column:
     """Kind of an entity; names are told apart by the ending of the text before them."""
     whole = lambda kind: entity.rlike(f"^(?:{PATTERNS[kind]})$")
     kind = F.when(whole("email"), "email").when(whole("address"), "address").when(whole("card"), "card").when(whole("phone"), "phone")
-    named = entity.rlike(r"^\p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?$")
+    named = entity.rlike(f"^{NAME}$")
     if before is None:
         return kind.when(named, "name").otherwise("secret")
     title = lambda names: before.rlike(rf"(?<!\p{{L}})(?:{names})\.? $")
-    return (
-        kind.when(named & title("Mrs|Ms|Miss|Mme|Frau|Señora|Sra|Г-жа"), "woman")
-        .when(named & title("Mr|Herr|Monsieur|Señor|Sr|Г-н"), "man")
-        .otherwise("secret")
-    )
+    for who, titles in TITLES.items():
+        kind = kind.when(named & title(titles), who)
+    return kind.otherwise("secret")
+
+
+def _mentions(names: Column) -> Column:
+    """Pattern of all entities and of whole or partial mentions of ``names``, longer ones first."""
+    values = F.transform(names, lambda n: n["value"])
+    words = F.flatten(F.transform(values, lambda v: F.split(v, " ")))
+    listed = F.array_join(F.array_distinct(F.concat(values, words)), "|")
+    return F.concat(F.lit(ENTITY + r"|(?<![\p{L}\p{N}])(?:"), listed, F.lit(r")(?![\p{L}\p{N}])"))
+
+
+def _named(found: Column, names: Column) -> Column:
+    """``found`` as (kind, value, part): the name that it mentions, and which word of it (0: all)."""
+    words = lambda n: F.split(n["value"], " ")
+    fits = lambda n: (found["kind"] == "secret") | (n["kind"] == found["kind"]) | (n["kind"] == "person") | (found["kind"] == "person")
+    told = found["kind"].isin("secret", *TITLES)
+    meant = F.filter(names, lambda n: told & fits(n) & ((n["value"] == found["value"]) | F.array_contains(words(n), found["value"])))
+    part = lambda n: F.when(n["value"] == found["value"], 0).otherwise(F.array_position(words(n), found["value"])).cast("int")
+    name = F.get(F.transform(meant, lambda n: F.struct(n["kind"].alias("kind"), n["value"].alias("value"), part(n).alias("part"))), 0)
+    return F.coalesce(name, _whole(found))
+
+
+def _whole(found: Column) -> Column:
+    return F.struct(found["kind"].alias("kind"), found["value"].alias("value"), F.lit(0).alias("part"))
 
 
 def surrogate(entity: Column, kind: Column, attempt: Column, key: str) -> Column:
@@ -124,6 +156,21 @@ def replace_entities(docs: DataFrame, key: str, text_col: str = "text") -> DataF
         lambda value, i: F.struct(kind_of(value, F.right(F.get(F.col("_pieces"), i), F.lit(10))).alias("kind"), value.alias("value")),
     )
     parsed = docs.withColumns({"_pieces": pieces, "_values": values}).withColumn("_found", found())
+    # Texts with names are parted again, also at mentions without a title; full names go before single words.
+    names = F.array_distinct(F.filter("_found", lambda e: e["kind"].isin(*TITLES)))
+    full = lambda yes: F.filter("_names", lambda n: F.contains(n["value"], F.lit(" ")) == yes)
+    parsed = parsed.withColumn("_names", names).withColumn("_names", F.concat(full(True), full(False)))
+    some_names = F.size("_names") > 0
+    parsed = parsed.withColumn("_mentions", F.when(some_names, _mentions(F.col("_names")))).withColumns(
+        {
+            "_pieces": F.when(some_names, F.split(text, F.col("_mentions"), -1)).otherwise(F.col("_pieces")),
+            "_values": F.when(some_names, F.regexp_extract_all(text, F.col("_mentions"), F.lit(0))).otherwise(F.col("_values")),
+        }
+    )
+    parsed = parsed.withColumn("_found", F.when(some_names, found()).otherwise(F.col("_found"))).withColumn(
+        "_found",
+        F.when(some_names, F.transform("_found", lambda e: _named(e, F.col("_names")))).otherwise(F.transform("_found", _whole)),
+    )
     entities = cut_lineage(
         parsed.where("size(_values) > 0").select(F.explode("_found").alias("e")).select("e.kind", "e.value").distinct()
     )
@@ -162,13 +209,15 @@ def replace_entities(docs: DataFrame, key: str, text_col: str = "text") -> DataF
         )
         parsed = parsed.join(sent_if_small(lookup), "_node", "left")
         attempts = F.col("_attempts")
+    attempt = lambda e: F.coalesce(F.element_at(attempts, F.concat_ws(":", e["kind"], e["value"])), F.lit(0))
+    part_of = lambda value, part: F.when(part == 0, value).otherwise(F.get(F.split(value, " "), part - 1))
     made = F.transform(
         "_found",
         lambda e: F.struct(
             e["kind"].alias("kind"),
-            surrogate(
-                e["value"], e["kind"], F.coalesce(F.element_at(attempts, F.concat_ws(":", e["kind"], e["value"])), F.lit(0)), key
-            ).alias("surrogate"),
+            F.transform(
+                F.array(surrogate(e["value"], e["kind"], attempt(e), key)), lambda value: part_of(value, e["part"])
+            )[0].alias("surrogate"),
         ),
     )
     some = F.size("_values") > 0

@@ -77,6 +77,22 @@ def test_secrets_in_capitals_are_replaced(spark):
         assert secrets[r.doc_id] not in r.text and [e.kind for e in r.entities] == ["secret"]
 
 
+def test_later_mentions_of_a_name_follow_its_surrogate(spark):
+    # Made-up people.
+    texts = [
+        "Mrs Anna Berg came. Anna Berg sat; Berg's hat, Mrs Berg, Anna. Bergen stays.", "Frau Dr. Lind and Mr Otto Berg: Lind, Otto.",
+        "Berg has no title here.",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r for r in replace_entities(docs, "key").collect()}
+    anna, berg = rows[0].entities[0].surrogate.split(" ")
+    assert rows[0].text == f"Mrs {anna} {berg} came. {anna} {berg} sat; {berg}'s hat, Mrs {berg}, {anna}. Bergen stays."
+    lind, otto = (e.surrogate for e in rows[1].entities[:2])
+    assert rows[1].text == f"Frau Dr. {lind} and Mr {otto}: {lind}, {otto.split(' ')[0]}."
+    assert [e.kind for e in rows[1].entities] == ["person", "man", "person", "man"]
+    assert rows[2].text == texts[2] and "Berg " not in rows[0].text and "Lind" not in rows[1].text
+
+
 def test_surrogates_stay_distinct_when_draws_meet(spark):
     # Made-up codes; few digits, so that many draws meet.
     docs = spark.createDataFrame([(i, f"dial {i:02d} {i * 7 % 100:02d} {i * 13 % 100:02d} now") for i in range(100)], "doc_id long, text string")
