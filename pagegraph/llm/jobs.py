@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagegraph.llm.fill_in_middle import fill_in_middle, restore_text
 from pagegraph.llm.license_notices import license_notices
 from pagegraph.llm.line_dedup import line_report
 from pagegraph.llm.order_minhash import near_duplicate_classes
@@ -14,6 +15,7 @@ from pagegraph.llm.passage_quality import fit_quality, held_out, quality_score
 from pagegraph.llm.pieces import PieceCoder, decode_pieces, encode_pieces
 from pagegraph.llm.source_mix import mix_sources
 from pagegraph.llm.surrogates import replace_entities
+from pagegraph.llm.toxicity import fit_toxicity, toxicity_score
 from pagegraph.llm.vector_links import near_vectors
 from pagegraph.llm.winnowing import fingerprints_with_edits
 
@@ -101,3 +103,23 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.array_max(right), F.lit(0.0)).alias("score"),
         F.col("found.notices").alias("notices"),
     )
+
+
+def fill_in_middle_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-middle text: its form, its cuts, and digests of the output and of the restored text."""
+    made = _table(spark, tables_dir, "documents").select("doc_id", fill_in_middle(F.col("text"), F.col("doc_id")).alias("made"))
+    return made.select(
+        "doc_id",
+        *[f"made.{name}" for name in ("n", "form", "prefix_chars", "middle_chars")],
+        F.sha2("made.output", 256).alias("output_sha256"),
+        F.sha2(restore_text(F.col("made.output"), F.col("made.form")), 256).alias("restored_sha256"),
+    )
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from confirmed examples that are not held out."""
+    docs = _table(spark, tables_dir, "documents")
+    model = fit_toxicity(docs, _table(spark, tables_dir, "labels"))
+    return docs.select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), toxicity_score(F.col("text"), model).alias("score")
+    ).withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
