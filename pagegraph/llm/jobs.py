@@ -12,6 +12,7 @@ from pagegraph.llm.license_notices import license_notices
 from pagegraph.llm.line_dedup import line_report
 from pagegraph.llm.order_minhash import near_duplicate_classes
 from pagegraph.llm.passage_quality import fit_quality, held_out, quality_score
+from pagegraph.llm.phrases import best_phrases, frequent_phrases, phrase_scores
 from pagegraph.llm.pieces import PieceCoder, decode_pieces, encode_pieces
 from pagegraph.llm.source_mix import mix_sources
 from pagegraph.llm.surrogates import replace_entities
@@ -123,3 +124,10 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), toxicity_score(F.col("text"), model).alias("score")
     ).withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 firmest phrases of each language of the documents."""
+    phrases, sizes = frequent_phrases(_table(spark, tables_dir, "documents"))
+    best = best_phrases(phrase_scores(phrases)).join(sizes, "lang")
+    return best.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
