@@ -24,6 +24,9 @@ TEXT_END = "</text>"
 # breaks a link may not cross.
 LINK_PATTERN = r"\[\[(.*?)\]\]"
 
+# How the text of a page begins that only sends readers on to another page.
+REDIRECT_PATTERN = r"(?i)^[^>]*>[ \n]*#REDIRECT"
+
 # Field separator of the edge, adjacency and rank-state text formats.
 TAB = "\t"
 
@@ -87,6 +90,26 @@ def link_target(markup: Column | str) -> Column:
     return F.substring_index(_col(markup), "|", 1)
 
 
+def redirect_target(body: Column | str, markups: Column) -> Column:
+    """The normalized target of a page that redirects, null for any other page.
+
+    ``markups`` are the non-empty link markups of the body; the first one counts.
+    """
+    target = normalize_title(link_target(F.get(markups, F.lit(0))))
+    return F.when(_col(body).rlike(REDIRECT_PATTERN) & (F.size(markups) > 0), target)
+
+
+def section_page_title(target: Column | str) -> Column:
+    """The page title that a target means when no page has the target itself as its title.
+
+    The part before the first ``#``, without ``_`` at either end, its first letter in upper case.
+    """
+    page = F.trim(F.substring_index(_col(target), "#", 1), F.lit("_"))
+    first = F.upper(F.substring(page, 1, 1))
+    # A few letters have an upper case of two letters; those stay.
+    return F.when(F.length(first) == 1, F.concat(first, F.substring(page, F.lit(2), F.length(page)))).otherwise(page)
+
+
 def split_first_tab(line: Column | str) -> tuple[Column, Column]:
     """(text before the first tab, text after it); null rest when there is no tab."""
     ln = _col(line)

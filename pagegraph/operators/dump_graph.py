@@ -36,31 +36,33 @@ from pagegraph.functions.text import (
     normalize_title,
     page_body,
     page_title,
+    redirect_target,
 )
 from pagegraph.operators.graph import attach_links, clean_edges, group_sorted, in_degrees
 from pagegraph.sources.dump import BLOCK_KEY, boundary_columns, page_blocks, read_tagged_records, stitch
 
 
 DIGEST_KEY = ["dump_file", "byte_offset", "pos"]
-DIGEST_SCHEMA = "dump_file string, byte_offset bigint, pos bigint, title string, markups array<string>"
+DIGEST = ["title", "markups", "redirect"]
 
 
-def _digest(record: Column, strict: bool) -> tuple[Column, Column]:
+def _digest(record: Column, strict: bool) -> list[Column]:
     title = normalize_title(page_title(record, strict))
-    markups = F.filter(link_markups(page_body(record)), lambda x: x != "")
-    return title, markups
+    body = page_body(record)
+    markups = F.filter(link_markups(body), lambda x: x != "")
+    return [c.alias(name) for c, name in zip((title, markups, redirect_target(body, markups)), DIGEST)]
 
 
 def page_digests(blocks: DataFrame, strict: bool = True) -> DataFrame:
-    """``(dump_file, byte_offset, pos, title, markups)`` per page block, persisted.
+    """``(dump_file, byte_offset, pos, title, markups, redirect)`` per page block, persisted.
 
-    ``markups`` holds every non-empty ``[[X]]`` of the body, left to right.
+    ``markups`` holds every non-empty ``[[X]]`` of the body, left to right;
+    ``redirect`` the target of a page that only sends readers on, else null.
     With ``strict`` a block without ``<title>`` ... ``</title>`` fails the job.
     Blocks scanned from files carry no offset and get a unique ``pos``.
     """
-    title, markups = _digest(F.col("record"), strict)
     pos = F.when(F.col("byte_offset").isNull(), F.monotonically_increasing_id()).otherwise(F.lit(0).cast("bigint"))
-    digests = blocks.select("dump_file", "byte_offset", pos.alias("pos"), title.alias("title"), markups.alias("markups"))
+    digests = blocks.select("dump_file", "byte_offset", pos.alias("pos"), *_digest(F.col("record"), strict))
     return digests.persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -82,8 +84,7 @@ def chunk_digests(chunks: DataFrame, strict: bool = True) -> DataFrame:
 
     def digest(b: Column) -> Column:
         record = F.concat(F.lit(PAGE_START), F.substring_index(b["seg"], PAGE_END, 1), F.lit(PAGE_END))
-        title, markups = _digest(record, strict)
-        return F.struct(b["pos"].alias("pos"), title.alias("title"), markups.alias("markups"))
+        return F.struct(b["pos"].alias("pos"), *_digest(record, strict))
 
     per_chunk = base.select(
         "dump_file",
@@ -92,7 +93,7 @@ def chunk_digests(chunks: DataFrame, strict: bool = True) -> DataFrame:
         *boundary_columns(F.col("xml"), F.col("byte_offset")),
     ).persist(StorageLevel.MEMORY_AND_DISK)
     local = per_chunk.select("dump_file", "byte_offset", F.explode("_blocks").alias("b")).select(
-        "dump_file", "byte_offset", "b.pos", "b.title", "b.markups"
+        "dump_file", "byte_offset", "b.pos", *[f"b.{name}" for name in DIGEST]
     )
     boundary = (
         per_chunk.where(F.col("carry").isNotNull() | F.col("piece").isNotNull())
@@ -102,9 +103,8 @@ def chunk_digests(chunks: DataFrame, strict: bool = True) -> DataFrame:
     crossing = stitch(boundary, per_chunk.select("dump_file", "byte_offset"))
     if crossing is None:
         return local
-    title, markups = _digest(F.col("record"), strict)
     spanning = crossing.select(
-        "dump_file", "byte_offset", F.lit(-1).cast("bigint").alias("pos"), title.alias("title"), markups.alias("markups")
+        "dump_file", "byte_offset", F.lit(-1).cast("bigint").alias("pos"), *_digest(F.col("record"), strict)
     )
     return local.unionByName(spanning)
 

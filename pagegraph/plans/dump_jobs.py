@@ -18,6 +18,7 @@ from pagegraph.operators import dump_graph as D
 from pagegraph.operators import extract as X
 from pagegraph.operators import graph as G
 from pagegraph.operators.ordering import top_positions
+from pagegraph.operators.redirects import article_graph_of, resolve_redirects_of
 from pagegraph.plans.ranking import prepare_graph, ranks_at, report
 from pagegraph.sources.dump import page_blocks
 from pagegraph.sources.dump import read_tagged_records as tagged_records
@@ -164,6 +165,11 @@ def validate_dump_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.dump_problems_of(chunk_table(spark, tables_dir))
 
 
+def resolve_redirects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(title, target, outcome, final_title, hops)``: where every redirecting page leads."""
+    return resolve_redirects_of(_digests(spark, tables_dir))
+
+
 # ------------------------------------------------------------------ ranking
 
 
@@ -181,6 +187,12 @@ def rank_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rank_dump_of(_digests(spark, tables_dir))
 
 
+def rank_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(iteration, title, rank)`` above 5/N of the pages that do not redirect, with redirects followed."""
+    inp = prepare_graph(article_graph_of(_digests(spark, tables_dir)))
+    return report(ranks_at(inp), inp.n)
+
+
 # ---------------------------------------------------------------- estimates
 
 
