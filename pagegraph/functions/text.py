@@ -19,6 +19,10 @@ TITLE_END = "</title>"
 TEXT_START = "<text"
 TEXT_END = "</text>"
 
+# Tags around one revision of a page.
+REVISION_START = "<revision>"
+REVISION_END = "</revision>"
+
 # One wiki link: the shortest ``[[X]]`` with X on a single line.  Java's ``.``
 # excludes LF, CR, U+0085, U+2028 and U+2029, which is exactly the set of line
 # breaks a link may not cross.
@@ -80,6 +84,28 @@ def page_body(record: Column | str) -> Column:
     return F.when((s > 0) & (e > 0), F.substring(rec, s, e + len(TEXT_START) - 1)).otherwise(F.lit(""))
 
 
+def text_after(text: Column, tag: str) -> Column:
+    """What follows the first ``tag``; null when there is none."""
+    at = F.instr(text, tag)
+    return F.when(at > 0, F.substring(text, at + len(tag), F.length(text)))
+
+
+def text_before(text: Column, tag: str) -> Column:
+    """What precedes the first ``tag``; null when there is none."""
+    return F.when(F.instr(text, tag) > 0, F.substring_index(text, tag, 1))
+
+
+def first_revision_text(record: Column | str) -> Column:
+    """The text of a page block's first revision, without tags.
+
+    Null when the revision or its text does not both begin and end, or when the
+    text tag closes itself.
+    """
+    revision = text_before(text_after(_col(record), REVISION_START), REVISION_END)
+    tagged = text_after(revision, TEXT_START)
+    return F.when(~text_before(tagged, ">").endswith("/"), text_before(text_after(tagged, ">"), TEXT_END))
+
+
 def link_markups(body: Column | str) -> Column:
     """Array of every ``[[X]]`` match of a body, left to right, empty X included."""
     return F.regexp_extract_all(_col(body), F.lit(LINK_PATTERN), 1)

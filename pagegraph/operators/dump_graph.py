@@ -242,6 +242,13 @@ def wanted_pages_of(blocks: DataFrame) -> DataFrame:
     return wanted_targets(_distinct_mentions(d).select("src", "dst").where(F.col("src") != F.col("dst")), titles)
 
 
+def red_wants_of(blocks: DataFrame) -> DataFrame:
+    """Distinct ``(src, target)`` links to titles that have no page, the empty one included."""
+    d = as_digests(blocks)
+    links = _mentions(d).where(F.col("src") != F.col("dst")).select("src", F.col("dst").alias("target")).distinct()
+    return links.join(_titles(d).select(F.col("title").alias("target")), "target", "left_anti").select("src", "target")
+
+
 def _audit(d: DataFrame) -> DataFrame:
     counts = _mention_flags(d).groupBy(F.col("src").alias("title")).agg(
         F.count(F.lit(1)).alias("mentions"),

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagegraph.functions.text import (
+    REVISION_START,
+    first_revision_text,
     link_markups,
     link_target,
     normalize_title,
@@ -93,6 +95,22 @@ def drop_self_links(mention_pairs: DataFrame) -> DataFrame:
     return mention_pairs.where(F.col("src") != F.col("dst"))
 
 
+def revision_stats(blocks: DataFrame) -> DataFrame:
+    """``(dump_file, byte_offset, title, revisions, text_bytes)`` of each distinct block.
+
+    ``text_bytes`` is the length of the first revision's text in UTF-8, 0 when it
+    has none; a block without a title has a null one.  Repeats are removed
+    after the texts have been measured.
+    """
+    record = F.col("record")
+    return blocks.select(
+        *BLOCK_KEY,
+        page_title(record, strict=False).alias("title"),
+        (F.size(F.split(record, REVISION_START)) - 1).cast("bigint").alias("revisions"),
+        F.coalesce(F.octet_length(first_revision_text(record)), F.lit(0)).cast("bigint").alias("text_bytes"),
+    ).dropDuplicates(BLOCK_KEY)
+
+
 def page_titles(blocks: DataFrame, strict: bool = True) -> DataFrame:
     """``title``: one row per distinct normalized page title (the vertices)."""
     return pages(blocks, strict).select("title").distinct()

@@ -94,11 +94,12 @@ class RankGraph:
                 df.unpersist()
 
 
-def weighted_edges(kept: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def weighted_edges(kept: DataFrame, keys: Sequence[str] = (), only: DataFrame | None = None) -> DataFrame:
     """``keys + (src, dst, weight)``: one row per distinct entry pair.
 
     ``weight`` is (entries of dst in src's list) / outdeg(src); entries whose
-    target is no vertex are dropped, after the degree is taken.
+    target is no vertex are dropped, after the degree is taken; with ``only``
+    (``keys + (dst,)``), so are all other targets.
     """
     keys = list(keys)
     entries = kept.select(
@@ -107,6 +108,8 @@ def weighted_edges(kept: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         F.size("links").alias("outdeg"),
         F.explode("links").alias("dst"),
     )
+    if only is not None:
+        entries = entries.join(only, [*keys, "dst"], "left_semi")
     pairs = entries.groupBy(*keys, "src", "dst", "outdeg").agg(F.count(F.lit(1)).alias("cnt"))
     targets = kept.select(*keys, F.col("title").alias("dst"))
     pairs = pairs.join(targets, [*keys, "dst"], "left_semi")
@@ -329,6 +332,36 @@ def run_until_converged(
     raise RuntimeError(f"ranks still move by more than {tolerance} after {max_iterations} steps")
 
 
+def run_until_report_stable(
+    graph: RankGraph, start: DataFrame, n: float, damping: float = DAMPING, factor: float = REPORT_FACTOR
+) -> tuple[DataFrame, int]:
+    """Repeat the step until the rows above ``factor / n`` are those of the step before.
+
+    Returns the ranks of that step, with the flag ``above``, and its number.
+    Each row carries the flag through the next step, so two reports are
+    compared without a join.
+    """
+    ranks = _keep(start.withColumn("above", F.lit(False)), 0, 1)
+    steps = 0
+    stale: list[DataFrame] = []
+    while True:
+        steps += 1
+        moved = step(graph, ranks, damping).withColumn("_was", F.col("above")).withColumn(
+            "above", F.col("rank") > F.lit(float(factor)) / F.lit(float(n))
+        )
+        moved = _keep(moved, steps, CHECKPOINT_EVERY)
+        settled = steps > 1 and moved.where("above != _was").isEmpty()
+        ranks = moved.drop("_was")
+        if settled:
+            return ranks, steps
+        if steps % CHECKPOINT_EVERY == 0:
+            for df in stale:
+                df.unpersist()
+            stale = []
+        else:
+            stale.append(moved)
+
+
 def above_threshold(ranks: DataFrame, n: float | Column, factor: float = REPORT_FACTOR) -> DataFrame:
     """Rows whose rank is strictly above ``factor / N``."""
     n_col = F.lit(float(n)) if not isinstance(n, Column) else n.cast("double")

@@ -15,10 +15,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagegraph.functions.text import TAB, rank_text
+from pagegraph.lineage import cut_lineage
 from pagegraph.operators import graph as G
 from pagegraph.operators import rank as R
 from pagegraph.operators.ordering import top_positions
@@ -229,6 +230,53 @@ def pagerank_with_sink_redistribution(spark: SparkSession, tables_dir: str) -> D
     return ranks.select("title", "rank")
 
 
+def settled_report_of(adjacency: DataFrame) -> tuple[DataFrame, int | None]:
+    """``(title, rank, settled_step)`` of the first report that repeats the one before, and that step.
+
+    The step is known even where no page is above the threshold; it is None for an empty graph.
+    """
+    inp = prepare_adjacency(adjacency)
+    if inp.graph is None:
+        return adjacency.sparkSession.createDataFrame([], "title string, rank double, settled_step int"), None
+    ranks, step = R.run_until_report_stable(inp.graph, R.initial_ranks(inp.graph, inp.n), inp.n)
+    settled = cut_lineage(ranks.where("above").select("title", "rank", F.lit(step).cast("int").alias("settled_step")))
+    inp.release()
+    return settled, step
+
+
+def rank_until_report_stable(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report above 5/N once a step leaves its titles as they were."""
+    return settled_report_of(parsed(spark, tables_dir))[0]
+
+
+def explain_report_of(adjacency: DataFrame, top: int = 10, iterations: int = R.ITERATIONS) -> DataFrame:
+    """``(title, source, contribution, rank)``: what the ``top`` linking pages gave each page of the last report.
+
+    A page can have any number of sources.  Each task keeps the best ``top`` of
+    a page before any row moves, so no task gathers all sources of a hub.
+    """
+    inp = prepare_adjacency(adjacency)
+    ranks = ranks_at(inp, (iterations - 1, iterations), iterations)
+    reported = report(ranks.where(F.col("iteration") == iterations), inp.n).select(F.col("title").alias("dst"), "rank")
+    reported = cut_lineage(reported)
+    given = ranks.where(F.col("iteration") == iterations - 1).select(F.col("title").alias("src"), F.col("rank").alias("_given"))
+    best = Window.partitionBy("title").orderBy(F.desc("contribution"), "source")
+    return (
+        R.weighted_edges(inp.kept, only=reported.select("dst"))
+        .join(given, "src")
+        .select(F.col("dst").alias("title"), F.col("src").alias("source"), (F.lit(R.DAMPING) * F.col("weight") * F.col("_given")).alias("contribution"))
+        .withColumn("_place", F.row_number().over(best))
+        .where(F.col("_place") <= top)
+        .join(reported.withColumnRenamed("dst", "title"), "title")
+        .select("title", "source", "contribution", "rank")
+    )
+
+
+def explain_rank_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten linking pages that gave each page of the iteration 8 report the most rank."""
+    return explain_report_of(parsed(spark, tables_dir))
+
+
 # ------------------------------------------------------------- text outputs
 
 
@@ -406,8 +454,6 @@ def approx_pagerank_random_walks_of(
     vertices = lists.select(F.col("at").alias("title"))
     walkers = lists.select("at", F.lit(r).cast("bigint").alias("walkers"))
     visits = walkers.select("at", F.lit(0).alias("step"), "walkers")
-    from pagegraph.lineage import cut_lineage
-
     for j in range(1, iterations + 1):
         here = walkers.join(lists, "at").where(F.col("deg") > 0)
         # Fewer walkers than entries: each walker draws one entry.

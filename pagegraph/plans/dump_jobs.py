@@ -17,7 +17,10 @@ from pagegraph.functions.text import link_target
 from pagegraph.operators import dump_graph as D
 from pagegraph.operators import extract as X
 from pagegraph.operators import graph as G
+from pagegraph.operators.distances import click_distances_of
+from pagegraph.operators.hubs import hubs_and_authorities_of
 from pagegraph.operators.ordering import top_positions
+from pagegraph.operators.red_links import red_link_clusters_of
 from pagegraph.operators.redirects import article_graph_of, resolve_redirects_of
 from pagegraph.plans.ranking import prepare_graph, ranks_at, report
 from pagegraph.sources.dump import page_blocks
@@ -60,6 +63,11 @@ def extract_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.extract_bodies(_distinct_blocks(spark, tables_dir))
 
 
+def dump_revision_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(dump_file, byte_offset, title, revisions, text_bytes)``: what each page block costs to extract."""
+    return X.revision_stats(_blocks(spark, tables_dir))
+
+
 def extract_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(src, markup)``: every non-empty ``[[X]]`` of each distinct block."""
     return D.mention_rows_of(_digests(spark, tables_dir)).select("src", "markup")
@@ -138,6 +146,11 @@ def wanted_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.wanted_pages_of(_digests(spark, tables_dir))
 
 
+def red_link_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(target, cluster, cluster_size, wanted_by)``: wanted pages grouped into missing topics."""
+    return red_link_clusters_of(D.red_wants_of(_digests(spark, tables_dir)))
+
+
 def page_link_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.page_link_audit_of(_digests(spark, tables_dir))
 
@@ -170,6 +183,17 @@ def resolve_redirects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resolve_redirects_of(_digests(spark, tables_dir))
 
 
+def click_distances(spark: SparkSession, tables_dir: str, start: str = "Velmora") -> DataFrame:
+    """``(title, clicks)``: the fewest links from the ``start`` page to each page, null where none lead there."""
+    return click_distances_of(build_link_graph(spark, tables_dir), start)
+
+
+def hubs_and_authorities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(title, hub, authority)``: good directories and good destinations."""
+    d = _digests(spark, tables_dir)
+    return hubs_and_authorities_of(D.clean_edges_of(d), D.page_titles_of(d))
+
+
 # ------------------------------------------------------------------ ranking
 
 
