@@ -16,88 +16,79 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagegraph.lineage import written_table
-from pagegraph.llm.words import LOWER, text_slices
 
 #: A table of groups of at most so many bytes is sent to every task; larger ones are joined by a shuffle.
 SENT_BYTES = 48 << 20
 #: Each language's phrases are ranked in so many parts first.
 RANK_PARTS = 64
 
-_PIECE_END = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
-_BETWEEN = _PIECE_END | np.isin(np.arange(256), list(b" \t"))
+#: What ends a piece, and a pattern that finds words and piece ends.
+PIECE_ENDS = list(".,;:!?\n\x0b\x0c\r")
+WORD_OR_END = "[^ \t{0}]+|[{0}]".format("".join(PIECE_ENDS))
+CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def _word_places(batches):
-    """``lang, word, block, place`` of every word; places of different pieces are never adjacent."""
-    block = TaskContext.get().partitionId() << 32
-    for batch in batches:
-        lang = batch.column("lang")
-        for first, _, texts in text_slices(batch.column("text")):
-            block += 1
-            size = len(texts.data)
-            inside = np.zeros(size + 2, dtype=np.int8)
-            inside[1:-1] = ~_BETWEEN[texts.data]
-            inside = np.insert(inside, texts.offsets[1:-1] + 1, 0)  # words end with their text
-            edges = np.flatnonzero(np.diff(inside))
-            starts, ends = edges[::2], edges[1::2]
-            if len(starts) == 0:
-                continue
-            # Places in the bytes with one more byte between texts.
-            gaps = texts.offsets[1:-1] + np.arange(len(texts) - 1)
-            text = np.searchsorted(gaps, starts)
-            breaks = np.concatenate([[0], np.cumsum(_PIECE_END[texts.data])])
-            place = np.arange(len(starts)) + breaks[starts - text] + text
-            letters = LOWER[texts.data][~_BETWEEN[texts.data]]
-            offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
-            words = pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
-            yield pa.RecordBatch.from_arrays(
-                [lang.take(pa.array(first + text)), words, pa.array(np.full(len(starts), block)), pa.array(place)],
-                names=["lang", "word", "block", "place"],
-            )
+def _word_places(docs: DataFrame) -> DataFrame:
+    """``lang, word, block, place`` of every word and piece end, as written; a text is a block.
+
+    Piece ends take up places, so words of different pieces are never adjacent.
+    """
+    # The ids are given before the texts are cut, so that each text has one.
+    blocks = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.monotonically_increasing_id().alias("block"), "text")
+    return blocks.select(
+        "lang",
+        "block",
+        F.posexplode(F.regexp_extract_all("text", F.lit(WORD_OR_END), F.lit(0))).alias("place", "word"),
+    )
 
 
 def _in_blocks(batches):
-    """One row ``block, places, groups`` per block, from rows that come block by block."""
-    block, parts = None, []
-
-    def row():
-        places, groups = (np.concatenate(column) for column in zip(*parts))
-        order = np.argsort(places, kind="stable")
-        return pa.RecordBatch.from_arrays(
-            [pa.array([block], pa.int64()), *[pa.ListArray.from_arrays([0, len(places)], pa.array(c[order])) for c in (places, groups)]],
-            names=["block", "places", "groups"],
-        )
+    """One row ``block, places, groups`` per block, from rows in ascending order of block and place."""
 
+    def rows(parts):
+        blocks, places, groups = (np.concatenate([np.asarray(p.column(name)) for p in parts]) for name in ("block", "place", "group"))
+        first = np.concatenate([[0], np.flatnonzero(np.diff(blocks)) + 1])
+        ends = pa.array(np.append(first, len(blocks)).astype(np.int32))
+        lists = [pa.ListArray.from_arrays(ends, pa.array(column)) for column in (places, groups)]
+        return pa.RecordBatch.from_arrays([pa.array(blocks[first]), *lists], names=["block", "places", "groups"])
+
+    pending, last = [], None
     for batch in batches:
-        blocks, places, groups = (np.asarray(batch.column(name)) for name in ("block", "place", "group"))
-        cuts = np.flatnonzero(np.diff(blocks)) + 1
-        for low, high in zip(np.append(0, cuts), np.append(cuts, len(blocks))):
-            if low == high:
-                continue
-            if parts and blocks[low] != block:
-                yield row()
-                parts = []
-            block = blocks[low]
-            parts.append((places[low:high], groups[low:high]))
-    if parts:
-        yield row()
-
-
-def _merge_adjacent(batches):
-    """``block, place, left, right``: groups at adjacent places of a piece, merged in one pass over the sorted places."""
-    for batch in batches:
-        for i in range(len(batch)):
-            places, groups = (np.asarray(batch.column(name)[i].values) for name in ("places", "groups"))
-            at = np.flatnonzero(places[1:] == places[:-1] + 1)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(at), batch.column("block")[i].as_py())), pa.array(places[at]), pa.array(groups[at]), pa.array(groups[at + 1])],
-                names=["block", "place", "left", "right"],
-            )
+        if len(batch) == 0:
+            continue
+        blocks = np.asarray(batch.column("block"))
+        if pending and blocks[0] != last:
+            yield rows(pending)
+            pending = []
+        last = blocks[-1]
+        # The last block may go on in the next batch.
+        open_from = int(np.searchsorted(blocks, last))
+        if open_from:
+            yield rows([*pending, batch.slice(0, open_from)])
+            pending = []
+        pending.append(batch.slice(open_from))
+    if pending:
+        yield rows(pending)
+
+
+def _merge_adjacent(relation: DataFrame) -> DataFrame:
+    """``block, place, left, right``: groups at adjacent places of a piece.
+
+    The places of a row ascend, so the only partner of an occurrence is the next one.
+    """
+    following = lambda column: F.slice(column, F.lit(2), F.size(column))
+    pairs = relation.select(
+        "block", "places", "groups", following(F.col("places")).alias("next_places"), following(F.col("groups")).alias("next_groups")
+    )
+    return (
+        pairs.select("block", F.inline(F.arrays_zip("places", "groups", "next_places", "next_groups")))
+        .where(F.col("next_places") == F.col("places") + 1)
+        .select("block", F.col("places").alias("place"), F.col("groups").alias("left"), F.col("next_groups").alias("right"))
+    )
 
 
 def _frequent_occurrences(occurrences: DataFrame, groups: DataFrame, key: list[str], row_bytes: Column) -> DataFrame:
@@ -109,7 +100,7 @@ def _frequent_occurrences(occurrences: DataFrame, groups: DataFrame, key: list[s
     else:
         found = occurrences.join(groups, key).repartition("block").sortWithinPartitions("block", "place")
     return written_table(
-        found.select("block", "place", "group").mapInArrow(_in_blocks, "block long, places array<long>, groups array<long>")
+        found.select("block", "place", "group").mapInArrow(_in_blocks, "block long, places array<int>, groups array<long>")
     )
 
 
@@ -126,22 +117,29 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4) -> tupl
     them) and ``longer`` (most occurrences of a phrase one word longer that holds
     it); the second ``lang, n``.
     """
-    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    occurrences = texts.mapInArrow(_word_places, "lang string, word string, block long, place long")
-    counts = written_table(occurrences.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("a")))
-    sizes = counts.groupBy("lang").agg(F.sum("a").alias("n"))
+    occurrences = _word_places(docs)
+    # Letters are folded once for each spelling, not in every place.
+    spellings = written_table(
+        occurrences.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("a"))
+        .where(~F.col("word").isin(PIECE_ENDS))
+        .withColumn("folded", F.translate("word", CAPITALS, CAPITALS.lower()))
+    )
+    sizes = spellings.groupBy("lang").agg(F.sum("a").alias("n"))
     none = F.array().cast("array<long>")
     level = written_table(
-        counts.where(F.col("a") >= least).select(
-            F.monotonically_increasing_id().alias("group"), "lang", F.array("word").alias("words"), "a",
+        spellings.groupBy("lang", "folded").agg(F.sum("a").alias("a")).where(F.col("a") >= least).select(
+            F.monotonically_increasing_id().alias("group"), "lang", F.array("folded").alias("words"), "a",
             none.alias("heads"), none.alias("tails"),
         )
     )
     levels = []
-    key, row_bytes, named = ["lang", "word"], F.octet_length("word") + 64, level.withColumn("word", F.col("words")[0])
+    key, row_bytes = ["lang", "word"], F.octet_length("word") + 64
+    named = written_table(
+        spellings.join(level.select("lang", F.col("words")[0].alias("folded"), "group"), ["lang", "folded"]).select(*key, "group")
+    )
     for _ in range(longest - 1):
         relation = _frequent_occurrences(occurrences, named, key, row_bytes)
-        occurrences = relation.mapInArrow(_merge_adjacent, "block long, place long, left long, right long")
+        occurrences = _merge_adjacent(relation)
         key, row_bytes = ["left", "right"], F.lit(64)
         pairs = occurrences.groupBy(*key).agg(F.count(F.lit(1)).alias("a")).where(F.col("a") >= least)
         named = written_table(pairs.withColumn("group", F.monotonically_increasing_id()))
