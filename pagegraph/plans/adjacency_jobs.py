@@ -260,7 +260,8 @@ def explain_report_of(adjacency: DataFrame, top: int = 10, iterations: int = R.I
     reported = report(ranks.where(F.col("iteration") == iterations), inp.n).select(F.col("title").alias("dst"), "rank")
     reported = cut_lineage(reported)
     given = ranks.where(F.col("iteration") == iterations - 1).select(F.col("title").alias("src"), F.col("rank").alias("_given"))
-    best = Window.partitionBy("title").orderBy(F.desc("contribution"), "source")
+    # Equal contributions can differ in their last digits, as votes are summed in any order.
+    best = Window.partitionBy("title").orderBy(F.round(F.log("contribution"), 12).desc(), "source")
     return (
         R.weighted_edges(inp.kept, only=reported.select("dst"))
         .join(given, "src")
