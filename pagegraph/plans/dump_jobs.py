@@ -25,6 +25,7 @@ from pagegraph.operators.redirects import article_graph_of, resolve_redirects_of
 from pagegraph.plans.ranking import prepare_graph, ranks_at, report
 from pagegraph.sources.dump import page_blocks
 from pagegraph.sources.dump import read_tagged_records as tagged_records
+from pagegraph.sources.records import read_records
 
 
 def chunk_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,6 +54,13 @@ def read_tagged_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _distinct_blocks(spark, tables_dir)
 
 
+def read_records_with_tags(
+    spark: SparkSession, tables_dir: str, start: str = "<revision>", end: str = "</revision>"
+) -> DataFrame:
+    """``(dump_file, byte_offset, record)``: one row per record between ``start`` and ``end`` tags."""
+    return read_records(chunk_table(spark, tables_dir), start, end)
+
+
 def extract_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(dump_file, byte_offset, title)``: titles as written; a block without one fails the job."""
     return X.extract_titles(_distinct_blocks(spark, tables_dir))
