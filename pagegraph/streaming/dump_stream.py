@@ -2,14 +2,17 @@
 
 Chunk files ``(dump_file, byte_offset, ingested_at, xml)`` land in a folder;
 a Structured Streaming query picks them up in micro-batches and maintains a
-store of three folders under ``store_dir``:
+store of four folders under ``store_dir``:
 
-* ``digests/batch=N`` -- one narrow row per distinct page block
+* ``pages/batch=N/bucket=B`` -- one narrow row per distinct page block
   ``(dump_file, byte_offset, title, dsts)``: its normalized title and the
-  normalized targets of all its link mentions.  Page texts are never kept.
-* ``fragments/batch=N`` -- the rare chunk boundaries a page block crosses
-  (headers, footers, blocks cut across chunks), stitched into digests again
-  at every batch because they are few.
+  normalized targets of all its link mentions, in the bucket of its title.
+  Page texts are never kept.
+* ``mentions/batch=N/bucket=B`` -- the same links ``(dst, title)`` in the bucket
+  of their target, which tells a new page who has been waiting for it.
+* ``chunks/batch=N`` -- the place of every chunk and, for the rare ones that a
+  page block crosses (headers, footers, blocks cut across chunks), the text it
+  needs.  Such blocks are put together again at every batch because they are few.
 * ``graph/batch=N`` -- the graph rows ``(title, links)`` of the titles whose
   links changed in batch N; the current graph is each title's latest row.
 
@@ -22,22 +25,24 @@ must be on the shared file system.
 
 Late chunks need no watermark: a page that arrives late turns earlier red
 links into edges because the batch re-derives the rows of every title that
-links to a newly arrived page.  Each batch reads the stored narrow digests
-once (never page texts); that read grows with the store, which is the price
-of exact late-arriving pages without an index by link target.
+links to a newly arrived page.  A batch reads only the buckets of the titles it
+touches, so a small batch does not read the whole store.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagegraph.functions.text import link_markups, link_target, normalize_title, page_body, page_title
 from pagegraph.operators.dump_graph import wanted_targets
-from pagegraph.operators.graph import empty_links
-from pagegraph.sources.dump import _complete_blocks, _stitch_spanning, boundary_rows
+from pagegraph.operators.graph import attach_links, group_sorted
+from pagegraph.sources.dump import _complete_blocks, _stitch_spanning, boundary_columns
 
+#: Parts of the store that a title can be in.
+BUCKETS = 64
+PAGE_SCHEMA = "dump_file string, byte_offset bigint, title string, dsts array<string>"
 CHUNK_SCHEMA = "dump_file string, byte_offset bigint, ingested_at timestamp, xml string"
 
 
@@ -53,7 +58,7 @@ def block_digests(blocks: DataFrame) -> DataFrame:
 
 
 def _stream_rows(chunks: DataFrame) -> DataFrame:
-    """Digest rows of the blocks inside each chunk, and boundary rows, in one stream."""
+    """Digest rows of the blocks inside each chunk, and one row per chunk, in one stream."""
     base = chunks.select("dump_file", "byte_offset", "xml")
     digests = block_digests(_complete_blocks(base, "xml", "byte_offset")).select(
         F.lit("block").alias("kind"),
@@ -67,8 +72,8 @@ def _stream_rows(chunks: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("piece"),
         F.lit(None).cast("boolean").alias("whole"),
     )
-    bound = boundary_rows(base).select(
-        F.lit("fragment").alias("kind"),
+    places = base.select("dump_file", "byte_offset", *boundary_columns(F.col("xml"), F.col("byte_offset"))).select(
+        F.lit("chunk").alias("kind"),
         "dump_file",
         "byte_offset",
         F.lit(None).cast("string").alias("title"),
@@ -79,7 +84,7 @@ def _stream_rows(chunks: DataFrame) -> DataFrame:
         "piece",
         "whole",
     )
-    return digests.unionByName(bound)
+    return digests.unionByName(places)
 
 
 def current_graph(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -88,66 +93,74 @@ def current_graph(spark: SparkSession, store_dir: str) -> DataFrame:
     return rows.groupBy("title").agg(F.max_by("links", "batch").alias("links"))
 
 
-def all_digests(spark: SparkSession, store_dir: str, stitched: DataFrame | None = None) -> DataFrame:
+def _bucket(title: str) -> Column:
+    return F.pmod(F.xxhash64(title), F.lit(BUCKETS)).cast("int")
+
+
+def _stored(spark: SparkSession, store_dir: str, name: str, schema: str, keys: DataFrame | None = None) -> DataFrame:
+    """Rows of an indexed folder; with ``keys`` (``title``), only of the buckets that those can be in."""
+    rows = spark.read.schema(f"{schema}, batch int, bucket int").parquet(f"{store_dir}/{name}")
+    if keys is not None:
+        # At most BUCKETS numbers.
+        rows = rows.where(F.col("bucket").isin([r[0] for r in keys.select(_bucket("title")).distinct().collect()]))
+    return rows.drop("batch", "bucket")
+
+
+def _write_index(df: DataFrame, key: str, path: str) -> None:
+    df.withColumn("bucket", _bucket(key)).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+
+
+def all_digests(spark: SparkSession, store_dir: str) -> DataFrame:
     """Digests of every distinct block seen so far, stitched ones included."""
-    d = spark.read.parquet(f"{store_dir}/digests").select("dump_file", "byte_offset", "title", "dsts")
-    return d.unionByName(stitched if stitched is not None else _stitched_digests(spark, store_dir))
+    return _stored(spark, store_dir, "pages", PAGE_SCHEMA).unionByName(_stitched_digests(spark, store_dir))
 
 
 def _stitched_digests(spark: SparkSession, store_dir: str) -> DataFrame:
-    empty = spark.createDataFrame([], "dump_file string, byte_offset bigint, title string, dsts array<string>")
-    # Every batch writes its fragments, if only an empty file, before anything reads them.
-    frags = spark.read.parquet(f"{store_dir}/fragments").drop("batch").dropDuplicates(["dump_file", "byte_offset"])
-    blocks, _ = _stitch_spanning(frags, spark)
+    # Every batch writes its chunks, if only an empty file, before anything reads them.
+    chunks = spark.read.parquet(f"{store_dir}/chunks").drop("batch").dropDuplicates(["dump_file", "byte_offset"])
+    crossed = chunks.where("carry IS NOT NULL OR piece IS NOT NULL")
+    blocks, _ = _stitch_spanning(crossed, spark, chunks.select("dump_file", "byte_offset"))
     if blocks is None:
-        return empty
+        return spark.createDataFrame([], PAGE_SCHEMA)
     return block_digests(blocks).dropDuplicates(["dump_file", "byte_offset"])
 
 
-def _write(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+def _waiting(digests: DataFrame) -> DataFrame:
+    """``(dst, title)``: which page mentions which other title."""
+    return digests.select(F.explode("dsts").alias("dst"), "title").where("dst != title").distinct()
 
 
-def _graph_rows(digests: DataFrame, titles: DataFrame, sources: DataFrame) -> DataFrame:
-    """Graph rows of ``sources`` (titles) from all digests."""
-    src_digests = digests.join(sources, "title", "left_semi")
-    edges = (
-        src_digests.select(F.col("title").alias("src"), F.explode("dsts").alias("dst"))
-        .where(F.col("src") != F.col("dst"))
-        .distinct()
-        .join(titles.select(F.col("title").alias("dst")), "dst", "left_semi")
-    )
-    grouped = edges.groupBy(F.col("src").alias("title")).agg(F.sort_array(F.collect_list("dst")).alias("links"))
-    return sources.join(grouped, "title", "left").select("title", F.coalesce("links", empty_links()).alias("links"))
+def _update_graph(spark: SparkSession, store_dir: str, blocks: DataFrame, batch_id: int) -> None:
+    """Write the graph rows that change with ``blocks``, whose digests are in the store already."""
+    stitched = _stitched_digests(spark, store_dir).persist()
+    arrived = blocks.select("title").unionByName(stitched.select("title")).distinct().persist()
+    # Titles whose rows change: the new pages themselves and every page
+    # that mentions one of them (its red link may have become an edge).
+    mentions = _stored(spark, store_dir, "mentions", "dst string, title string", arrived).unionByName(_waiting(stitched))
+    linkers = mentions.join(arrived.select(F.col("title").alias("dst")), "dst", "left_semi").select("title")
+    changed = arrived.unionByName(linkers).distinct().persist()
+    digests = _stored(spark, store_dir, "pages", PAGE_SCHEMA, changed).unionByName(stitched)
+    links = _waiting(digests.join(changed, "title", "left_semi")).persist()
+    targets = links.select(F.col("dst").alias("title"))
+    pages = _stored(spark, store_dir, "pages", PAGE_SCHEMA, targets).unionByName(stitched).select(F.col("title").alias("dst"))
+    edges = links.join(pages, "dst", "left_semi").select(F.col("title").alias("src"), "dst")
+    attach_links(changed, group_sorted(edges)).write.mode("overwrite").parquet(f"{store_dir}/graph/batch={batch_id}")
+    for df in (links, changed, arrived, stitched):
+        df.unpersist()
 
 
 def _apply_batch(store_dir: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         batch = batch.persist()
         try:
             blocks = batch.where(F.col("kind") == "block").select("dump_file", "byte_offset", "title", "dsts")
-            frags = batch.where(F.col("kind") == "fragment").select(
+            chunks = batch.where(F.col("kind") == "chunk").select(
                 "dump_file", "byte_offset", "next_offset", "carry", "carry_offset", "piece", "whole"
             )
-            _write(blocks, f"{store_dir}/digests/batch={batch_id}")
-            _write(frags, f"{store_dir}/fragments/batch={batch_id}")
-            stitched = _stitched_digests(spark, store_dir).persist()
-            # The batch reads the stored digests once: titles, linkers and rows come from this copy.
-            digests = all_digests(spark, store_dir, stitched).persist()
-            titles = digests.select("title").distinct()
-            new_titles = blocks.select("title").unionByName(stitched.select("title")).distinct()
-            # Titles whose rows change: the new pages themselves and every page
-            # that mentions one of them (its red link may have become an edge).
-            linkers = (
-                digests.select("title", F.explode("dsts").alias("dst"))
-                .join(new_titles.select(F.col("title").alias("dst")), "dst", "left_semi")
-                .select("title")
-            )
-            changed = new_titles.unionByName(linkers).distinct()
-            _write(_graph_rows(digests, titles, changed), f"{store_dir}/graph/batch={batch_id}")
-            digests.unpersist()
-            stitched.unpersist()
+            _write_index(blocks, "title", f"{store_dir}/pages/batch={batch_id}")
+            _write_index(_waiting(blocks), "dst", f"{store_dir}/mentions/batch={batch_id}")
+            chunks.write.mode("overwrite").parquet(f"{store_dir}/chunks/batch={batch_id}")
+            _update_graph(batch.sparkSession, store_dir, blocks, batch_id)
         finally:
             batch.unpersist()
 

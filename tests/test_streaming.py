@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from helpers import chunks_of
 from pyspark.sql import functions as F
@@ -53,3 +54,18 @@ def test_stream_matches_batch_with_late_repeated_and_split_chunks(spark, scratch
     assert counts == {"A": 2, "B": 2, "C": 1}
     wanted = [tuple(r) for r in dump_stream.streamed_wanted_pages(spark, store).collect()]
     assert wanted == [("Nope", 2, 2)]
+
+
+def test_page_cut_at_a_gap_between_offsets(spark, scratch):
+    chunks = chunks_of(spark, TEXT, [TEXT.index("<page><title>C") + 30]).withColumn(
+        "byte_offset", F.when(F.col("byte_offset") > 0, F.col("byte_offset") + 100).otherwise(0)
+    )
+    landing, store = os.path.join(scratch, "landing"), os.path.join(scratch, "store")
+    _land(spark, chunks, landing, [1, 0])
+    dump_stream.run_dump_stream(spark, landing, store)
+    assert sorted(map(tuple, dump_stream.current_graph(spark, store).collect())) == [("A", ["B", "C"]), ("B", ["A"]), ("C", ["A", "B"])]
+    # A batch reads only the buckets of the titles it asks for.
+    title = spark.createDataFrame([("A",)], "title string")
+    read = dump_stream._stored(spark, store, "pages", dump_stream.PAGE_SCHEMA, title)
+    assert read.where("title = 'A'").count() == 1
+    assert re.search(r"PartitionFilters: \[[^]]*bucket", read._jdf.queryExecution().executedPlan().toString())
