@@ -171,9 +171,9 @@ def replace_entities(docs: DataFrame, key: str, text_col: str = "text") -> DataF
         "_found",
         F.when(some_names, F.transform("_found", lambda e: _named(e, F.col("_names")))).otherwise(F.transform("_found", _whole)),
     )
-    entities = cut_lineage(
-        parsed.where("size(_values) > 0").select(F.explode("_found").alias("e")).select("e.kind", "e.value").distinct()
-    )
+    # An outer explode keeps its filter above the search; below it, the search would run again for the filter.
+    listed = lambda *columns: parsed.select(*columns, F.explode_outer("_found").alias("e")).where("e IS NOT NULL")
+    entities = cut_lineage(listed().select("e.kind", "e.value").distinct())
     # Draw again whatever meets another surrogate or an entity of the texts.
     drawn = cut_lineage(entities.withColumn("attempt", F.lit(0)))
     while True:
@@ -200,8 +200,7 @@ def replace_entities(docs: DataFrame, key: str, text_col: str = "text") -> DataF
         # Texts that hold a redrawn entity learn its attempt; the others need no lookup.
         parsed = parsed.withColumn("_node", F.xxhash64(text))
         lookup = cut_lineage(
-            parsed.where("size(_values) > 0")
-            .select("_node", F.explode("_found").alias("e"))
+            listed("_node")
             .distinct()
             .join(sent_if_small(redrawn), (F.col("e.kind") == F.col("kind")) & (F.col("e.value") == F.col("value")))
             .groupBy("_node")
