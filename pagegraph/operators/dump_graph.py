@@ -42,6 +42,8 @@ from pagegraph.operators.graph import attach_links, clean_edges, group_sorted, i
 from pagegraph.sources.dump import BLOCK_KEY, boundary_columns, page_blocks, read_tagged_records, stitch
 
 
+#: What the target of a link to a category begins with.
+CATEGORY = "Category:"
 DIGEST_KEY = ["dump_file", "byte_offset", "pos"]
 DIGEST = ["title", "markups", "redirect"]
 
@@ -249,6 +251,12 @@ def red_wants_of(blocks: DataFrame) -> DataFrame:
     return links.join(_titles(d).select(F.col("title").alias("target")), "target", "left_anti").select("src", "target")
 
 
+def category_members_of(blocks: DataFrame) -> DataFrame:
+    """Distinct ``(category, title)``: a page is in each category that one of its blocks links to."""
+    links = _mentions(as_digests(blocks)).where(F.col("dst").startswith(CATEGORY) & (F.length("dst") > len(CATEGORY)))
+    return links.select(F.substring("dst", F.lit(len(CATEGORY) + 1), F.length("dst")).alias("category"), F.col("src").alias("title")).distinct()
+
+
 def _audit(d: DataFrame) -> DataFrame:
     counts = _mention_flags(d).groupBy(F.col("src").alias("title")).agg(
         F.count(F.lit(1)).alias("mentions"),

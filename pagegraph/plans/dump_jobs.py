@@ -9,7 +9,7 @@ jobs run on page blocks scanned straight from dump files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagegraph.functions.text import link_target
@@ -225,6 +225,31 @@ def rank_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report(ranks_at(inp), inp.n)
 
 
+def category_leaders_of(blocks: DataFrame, top: int = 10) -> DataFrame:
+    """``(category, position, title, rank, pages)``: the ``top`` pages of each category by iteration 8 rank.
+
+    A category can hold any share of all pages.  Each task keeps its best
+    ``top`` pages of a category before any row moves, and counts aggregate
+    partially.  Ranks that differ only in their last digits are equal.
+    """
+    ranks = ranks_at(prepare_graph(D.link_graph_of(blocks)), (8,)).select("title", "rank")
+    members = D.category_members_of(blocks)
+    sizes = members.groupBy("category").agg(F.count(F.lit(1)).alias("pages"))
+    best = Window.partitionBy("category").orderBy(F.round(F.log("rank"), 9).desc(), "title")
+    return (
+        members.join(ranks, "title")
+        .withColumn("position", F.row_number().over(best))
+        .where(F.col("position") <= top)
+        .join(sizes, "category")
+        .select("category", "position", "title", "rank", "pages")
+    )
+
+
+def category_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten highest-ranked pages of every category."""
+    return category_leaders_of(_digests(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- estimates
 
 

@@ -6,12 +6,14 @@ import math
 import random
 from collections import Counter
 
-from helpers import adjacency_of, close
+from helpers import adjacency_of, chunks_of, close
 
+from pagegraph.operators import dump_graph as D
 from pagegraph.operators import rank as R
 from pagegraph.operators.distances import click_distances_of
 from pagegraph.operators.hubs import hubs_and_authorities_of
 from pagegraph.plans.adjacency_jobs import explain_report_of, settled_report_of
+from pagegraph.plans.dump_jobs import category_leaders_of
 from pagegraph.sources.text_formats import read_adjacency
 
 
@@ -116,3 +118,23 @@ def test_settled_report(spark):
     nobody, at = settled_report_of(read_adjacency(adjacency_of(spark, ["A\tB", "B\tA"])))
     assert nobody.count() == 0 and at == 2
     assert settled_report_of(read_adjacency(adjacency_of(spark, [])))[1] is None
+
+
+def test_category_leaders(spark):
+    graph = _random_graph(5, 40, 90) | {f"Z{i:02}": ["P1"] for i in range(15)}
+    groups = {t: [c for c in ("All", "Z z", "case") if c == "All" or (c == "Z z") == t.startswith("Z")] for t in graph}
+    groups["P1"] += ["Case", "All", ""]  # a repeated link, and one without a name
+    text = "".join(
+        f"<page><title>{t}</title><text>{' '.join(f'[[{b}]]' for b in [*out, *(f'Category:{c}|x' for c in groups[t])])}</text></page>"
+        for t, out in graph.items()
+    )
+    ranks = _ranks(graph, len(graph), 8)[8]
+    want = []
+    for category in ("All", "Z z", "case", "Case"):
+        members = sorted((t for t in graph if category in groups[t]), key=lambda t: (-round(math.log(ranks[t]), 9), t))
+        want += [(category.replace(" ", "_"), i, t, len(members)) for i, t in enumerate(members[:10], 1)]
+    leaders = category_leaders_of(D.chunk_digests(chunks_of(spark, text)))
+    rows = leaders.collect()
+    assert sorted((r.category, r.position, r.title, r.pages) for r in rows) == sorted(want)
+    assert all(close(r.rank, ranks[r.title]) for r in rows)
+    assert "WindowGroupLimit" in leaders._jdf.queryExecution().optimizedPlan().toString()
