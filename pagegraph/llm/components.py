@@ -1,4 +1,4 @@
-"""Connected components of link tables, and classes of nodes that share buckets."""
+"""Classes of nodes that share buckets."""
 
 from __future__ import annotations
 
@@ -8,48 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagegraph.lineage import cut_lineage
-
-
-def component_labels(links: DataFrame) -> DataFrame:
-    """Smallest node reachable from each linked node.
-
-    ``links`` has columns ``a`` and ``b`` of one type, in any direction; rows
-    with a null end are ignored.  Returns ``node, component``, one row for each
-    node that has a link.  Each pass sends labels over the links and lets every
-    node take over the label of its label, so long chains halve in every pass.
-    Labels live in the shared checkpoint folder between passes; neither nodes
-    nor links pass through the driver.
-    """
-    links = links.where("a IS NOT NULL AND b IS NOT NULL")
-    both = cut_lineage(links.select("a", "b").union(links.select("b", "a")).distinct())
-    labels = cut_lineage(both.groupBy(F.col("a").alias("node")).agg(F.least("a", F.min("b")).alias("component")))
-    passes = 0
-    while True:
-        passes += 1
-        # A label is news only if it is below the node it goes to.
-        news = (F.col("b") == F.col("node")) & (F.col("component") < F.col("a"))
-        sent = both.join(labels, news).select(F.col("a").alias("node"), "component")
-        if passes > 2:
-            # Stars are done by now; what is left are chains, which jumps shorten.
-            over = labels.select("node", F.col("component").alias("via")).join(
-                labels.select(F.col("node").alias("via"), "component"), "via"
-            )
-            sent = sent.unionByName(over.select("node", "component"))
-        lower = (
-            sent.groupBy("node")
-            .agg(F.min("component").alias("lower"))
-        )
-        step = cut_lineage(
-            labels.join(lower, "node", "left").select(
-                "node",
-                F.least("component", "lower").alias("component"),
-                (F.col("lower") < F.col("component")).alias("moved"),
-            )
-        )
-        labels = step.select("node", "component")
-        if step.where("moved").isEmpty():
-            return labels
-
+from pagegraph.operators.components import connected_components
 
 #: Tables of up to this many narrow rows are sent to every task; larger ones are joined by a shuffle.
 BROADCAST_ROWS = 500_000
@@ -113,7 +72,7 @@ def bucket_classes(
     )
     nearest = cut_lineage(first.groupBy("b").agg(F.max_by("a", "weight").alias("a")).select("a", "b"))
     links = cut_lineage(alike(nearest))
-    classes = component_labels(links)
+    classes = connected_components(links)
     class_of = lambda end: sent_if_small(classes.select(F.col("node").alias(end), F.col("component").alias(f"{end}_class")))
     apart = cut_lineage(
         first.join(class_of("a"), "a", "left")
@@ -125,7 +84,7 @@ def bucket_classes(
     )
     if not apart.isEmpty():
         links = links.union(cut_lineage(alike(apart)))
-        classes = component_labels(links)
+        classes = connected_components(links)
     placed = cut_lineage(
         shared.join(classes, "node", "left").select(
             "key", "node", "size", "indexed", "pivot", F.coalesce("component", "node").alias("component")
@@ -154,4 +113,4 @@ def bucket_classes(
         .distinct()
     )
     more = cut_lineage(alike(second))
-    return classes if more.isEmpty() else component_labels(links.union(more))
+    return classes if more.isEmpty() else connected_components(links.union(more))

@@ -11,6 +11,9 @@ bucket with one pivot; a second round aligns only texts of a bucket that are
 still in different classes.  So no candidate link between two classes is lost,
 and a group of n near copies costs about n alignments.
 
+Pairs close to the limit share few five-word runs, hence many picks of only two
+runs.  Each Chinese, Japanese, Thai or Lao character counts as a word.
+
 Equal texts are one class from the start (by a 64-bit hash of the text), null
 and empty texts included.  Texts without any word are alike only if equal.
 """
@@ -18,7 +21,7 @@ and empty texts included.  Texts without any word are alike only if equal.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +35,13 @@ from pagegraph.llm.words import Texts, mix, text_slices, word_hashes, word_spans
 
 SIMILARITY = 0.8
 SHINGLE_WORDS = 5
-SAMPLES = 12
-PICKS = 3
+SAMPLES = 40
+PICKS = 2
+#: A text that is compared with many others is sent once for this many of them.
+PARTNERS = 1000
 #: Bits that stand for the words of a text where many similar texts have to be told apart.
 WORD_BITS = 8192
+_FACTOR = 0x9E3779B97F4A7C15
 
 
 def _occurrences(values: np.ndarray, row: np.ndarray) -> np.ndarray:
@@ -51,7 +57,7 @@ def _occurrences(values: np.ndarray, row: np.ndarray) -> np.ndarray:
 
 def word_bits(texts: Texts, size: int = WORD_BITS) -> np.ndarray:
     """``size`` bits for the words of each text, a repeated word counting anew each time, as 64-bit numbers."""
-    starts, ends, before = word_spans(texts)
+    starts, ends, before = word_spans(texts, characters=True)
     hashes = word_hashes(texts, starts, ends)
     row = np.repeat(np.arange(len(texts)), np.diff(before))
     present = np.zeros((len(texts), size), dtype=bool)
@@ -64,7 +70,7 @@ def order_sketch(texts: Texts, k: int = SHINGLE_WORDS, samples: int = SAMPLES, p
 
     Texts of fewer than ``k`` words count as one run of all their words.
     """
-    starts, ends, before = word_spans(texts)
+    starts, ends, before = word_spans(texts, characters=True)
     hashes = word_hashes(texts, starts, ends)
     counts = np.diff(before)
     runs = np.maximum(counts - k + 1, np.minimum(counts, 1))
@@ -87,13 +93,22 @@ def order_sketch(texts: Texts, k: int = SHINGLE_WORDS, samples: int = SAMPLES, p
         run = mix(run * np.uint64(31) + word)
     labelled = run ^ mix(_occurrences(run, row) + np.uint64(1))
     top = np.uint64(0xFFFFFFFFFFFFFFFF)
+    # Where each labelled run stands, found by its value and text.
+    apart = np.uint64(_FACTOR)
+    placed = labelled + row.astype(np.uint64) * apart
+    order = np.argsort(placed)
+    placed, text = placed[order], np.arange(len(filled), dtype=np.uint64) * apart
     for sample in range(samples):
-        rank = mix(labelled + np.uint64((sample + 1) * 0x9E3779B97F4A7C15 % 2**64))
+        # An odd factor puts the runs in a new order and can be undone.
+        factor = int(mix(np.array([sample + 1], np.uint64))[0]) | 1
+        rank = labelled * np.uint64(factor)
+        back = np.uint64(pow(factor, -1, 1 << 64))
         chosen = np.empty((len(filled), picks), dtype=np.int64)
         for pick in range(picks):
             lowest = np.minimum.reduceat(rank, first)
-            hits = np.flatnonzero(rank == lowest[row])
-            chosen[:, pick] = hits[np.searchsorted(hits, first)]
+            at = np.minimum(np.searchsorted(placed, lowest * back + text), len(order) - 1)
+            # A text with fewer runs than picks repeats its first run.
+            chosen[:, pick] = np.where(lowest == top, first, order[at])
             rank[chosen[:, pick]] = top
         chosen.sort(axis=1)
         key = np.full(len(filled), sample + 1, dtype=np.uint64)
@@ -198,32 +213,42 @@ def _word_bits(texts: DataFrame) -> DataFrame:
     return texts.select("node", "text").mapInArrow(bits, "node long, bits array<long>")
 
 
-def _aligned(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Those of ``pairs`` (``a, b``) whose texts are alike."""
+def _aligned(pairs: DataFrame, with_texts: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
+    """Those of ``pairs`` (``a, b``) whose texts are alike; ``with_texts`` adds the ``text`` of each ``node``.
+
+    The text of ``a`` leads a run of texts that it is compared with, so it is
+    sent once for up to about ``PARTNERS`` pairs, and a task holds one such text at a time.
+    """
+    many = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / PARTNERS).alias("parts"))
+    dealt = cut_lineage(pairs.join(many, "a").select("a", "b", F.pmod(F.xxhash64("b"), "parts").alias("part")))
+    led = dealt.select(F.col("b").alias("node"), "a", "part", "b").unionByName(
+        dealt.select(F.col("a").alias("node"), "a", "part", F.lit(None).cast("long").alias("b")).distinct()
+    )
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        leader = np.zeros(0, np.uint64)
         for batch in batches:
-            for first, end, left in text_slices(batch.column("a_text")):
-                keep = []
-                starts, ends, before = word_spans(left)
-                left_words = word_hashes(left, starts, ends)
-                for f, e, right in text_slices(batch.column("b_text").slice(first, end - first)):
-                    starts, ends, after = word_spans(right)
-                    right_words = word_hashes(right, starts, ends)
-                    keep += [
-                        alike(
-                            left_words[before[f + i] : before[f + i + 1]],
-                            right_words[after[i] : after[i + 1]],
-                            similarity,
-                        )
-                        for i in range(e - f)
-                    ]
+            for first, end, texts in text_slices(batch.column("text")):
+                starts, ends, before = word_spans(texts, characters=True)
+                words = word_hashes(texts, starts, ends)
                 part = batch.slice(first, end - first).select(["a", "b"])
-                yield part.filter(pa.array(keep, pa.bool_()))
+                keep = np.zeros(end - first, dtype=bool)
+                for i, compared in enumerate(part.column("b").is_valid().to_pylist()):
+                    own = words[before[i] : before[i + 1]]
+                    if compared:
+                        keep[i] = alike(leader, own, similarity)
+                    else:
+                        leader = own.copy()
+                yield part.filter(pa.array(keep))
 
-    a = texts.select(F.col("node").alias("a"), F.col("text").alias("a_text"))
-    b = texts.select(F.col("node").alias("b"), F.col("text").alias("b_text"))
-    return pairs.join(a, "a").join(b, "b").select("a", "b", "a_text", "b_text").mapInArrow(verify, "a long, b long")
+    return (
+        with_texts(led)
+        .select("a", "part", "b", "text")
+        .repartition("a", "part")
+        .sortWithinPartitions("a", "part", F.col("b").asc_nulls_first())
+        .select("a", "b", "text")
+        .mapInArrow(verify, "a long, b long")
+    )
 
 
 def near_duplicate_classes(
@@ -252,18 +277,18 @@ def near_duplicate_classes(
         F.explode("keys").alias("key"), "node", F.col("words").alias("size"), "copies", F.lit(True).alias("indexed")
     )
 
-    def texts_of(wanted: DataFrame) -> DataFrame:
-        """``node, text`` of the wanted nodes, each from the row with its smallest id."""
-        wanted = cut_lineage(wanted.distinct().join(nodes.select("node", "id"), "node"))
+    def with_texts(wanted: DataFrame) -> DataFrame:
+        """``wanted`` with the ``text`` of each ``node``, taken from the row with its smallest id."""
+        wanted = cut_lineage(wanted.join(nodes.select("node", "id"), "node"))
         return rows.alias("r").join(
             sent_if_small(wanted).alias("w"), (F.col("r.node") == F.col("w.node")) & F.col("r.id").eqNullSafe(F.col("w.id"))
-        ).select("r.node", "r.text")
+        ).select("w.*", "r.text")
 
     def alike_texts(pairs: DataFrame) -> DataFrame:
-        return _aligned(pairs, cut_lineage(texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")))), similarity)
+        return _aligned(pairs, with_texts, similarity)
 
     def detail(wanted: DataFrame) -> DataFrame:
-        bits = _word_bits(texts_of(wanted)).dropDuplicates(["node"])
+        bits = _word_bits(with_texts(wanted.distinct())).dropDuplicates(["node"])
         return written_table(bits.join(nodes.select("node", "keys"), "node").select("node", F.struct("bits", "keys").alias("detail")))
 
     def close(x: str, y: str) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagegraph.lineage import cut_lineage
-from pagegraph.llm.components import component_labels
+from pagegraph.operators.components import connected_components
 from pagegraph.operators.ordering import positions
 
 _MARKS = r"^((?:[ \t]*>)+)[ \t]?"
@@ -152,7 +152,7 @@ def link_quotations(
         .agg(F.max(F.struct((-F.col("depth")).alias("depth"), "agrees", "size", "writer")).alias("best"))
         .select("id", F.col("best.writer.id").alias("parent"))
     )
-    threads = component_labels(parents.select(F.col("id").alias("a"), F.col("parent").alias("b")))
+    threads = connected_components(parents.select(F.col("id").alias("a"), F.col("parent").alias("b")))
     # Depth by pointer jumping: each pass doubles the distance to the known ancestor.
     depths = cut_lineage(parents.select("id", "parent", F.lit(1).alias("depth")))
     while True:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pagegraph.lineage import cut_lineage
-from pagegraph.llm.components import component_labels
+from pagegraph.operators.components import connected_components
 
 THRESHOLD = 0.93
 BLOCK_VECTORS = 2048
@@ -150,7 +150,7 @@ def near_vectors(
         tiles.groupBy("group", "low", "high").applyInPandas(compare, "k1 long, k2 long, links long, r1 long, r2 long")
     )
     counts = found.groupBy("k1", "k2").agg(F.sum("links").alias("links"))
-    classes = component_labels(
+    classes = connected_components(
         found.select(F.struct("k1", "k2").alias("a"), F.struct(F.col("r1").alias("k1"), F.col("r2").alias("k2")).alias("b")).where("a != b")
     ).select("node.k1", "node.k2", "component")
     joined = cut_lineage(

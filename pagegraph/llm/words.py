@@ -50,8 +50,23 @@ def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tupl
         first = end
 
 
-def word_spans(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Byte starts and ends of all words, and the number of words before each text (one more than texts)."""
+def _unspaced(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First bytes of the characters of scripts written without blanks, and the bytes after them.
+
+    These are Chinese characters and kana (U+3000 to U+9FFF, U+20000 on), Thai and Lao.
+    """
+    following = np.append(data[1:], np.uint8(0))
+    three = ((data >= 0xE3) & (data <= 0xE9)) | ((data == 0xE0) & (following >= 0xB8) & (following <= 0xBB))
+    four = (data == 0xF0) & (following >= 0xA0)
+    first = np.flatnonzero(three | four)
+    return first, np.minimum(first + 3 + four[first], len(data))
+
+
+def word_spans(texts: Texts, characters: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Byte starts and ends of all words, and the number of words before each text (one more than texts).
+
+    With ``characters``, each character of a script without blanks is a word of its own.
+    """
     size = len(texts.data)
     inside = np.zeros(size + 1, dtype=bool)
     inside[:size] = IS_WORD[texts.data]
@@ -59,6 +74,9 @@ def word_spans(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     before[1:] = inside[:-1]
     cut = np.zeros(size + 1, dtype=bool)
     cut[texts.offsets] = True
+    if characters:
+        for edge in _unspaced(texts.data):
+            cut[edge] = True
     starts = np.flatnonzero(inside & (~before | cut))
     ends = np.flatnonzero(before & (~inside | cut))
     return starts, ends, np.searchsorted(starts, texts.offsets)

@@ -9,11 +9,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from pagegraph.llm.components import component_labels
 from pagegraph.llm.line_dedup import drop_repeated_lines, line_report, repeated_lines
-from pagegraph.llm.order_minhash import banded_distance, drop_near_duplicates, near_duplicate_classes, word_bits
+from pagegraph.llm.order_minhash import alike, banded_distance, drop_near_duplicates, near_duplicate_classes, order_sketch, word_bits
 from pagegraph.llm.vector_links import near_vectors
-from pagegraph.llm.words import text_slices
+from pagegraph.operators.components import connected_components
+from pagegraph.llm.words import text_slices, word_hashes, word_spans
 
 
 def distance(a, b):
@@ -65,7 +65,7 @@ def test_word_bits_never_overstate_missing_words():
 
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 120)] + [(None, 3)]
-    got = dict(component_labels(spark.createDataFrame(links, "a long, b long")).collect())
+    got = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
     assert got == {**{i: 0 for i in range(21)}, **{i: 100 for i in range(100, 120)}}
 
 
@@ -125,6 +125,37 @@ def test_near_copies_of_texts_are_one_class(spark):
     assert got == {i: f * 6 for i, f in enumerate(family)}
 
 
+@pytest.mark.parametrize("blank", [" ", ""])
+def test_recall_of_pairs_down_to_the_limit(blank):
+    """Pairs of similarity 0.8 to 1, evenly spread; without blanks each character is a word."""
+    rng = random.Random(2)
+    words = [chr(0x4E00 + i) for i in range(3000)]
+    first, second = [], []
+    for pair in range(500):
+        base = [rng.choice(words) for _ in range(250)]
+        near = list(base)
+        for at in rng.sample(range(250), pair // 10):
+            near[at] = rng.choice(words)
+        first.append(blank.join(base))
+        second.append(blank.join(near))
+    sketched = []
+    for texts in (first, second):
+        (_, _, cut), = text_slices(pa.array(texts))
+        starts, ends, before = word_spans(cut, characters=True)
+        sketched.append((order_sketch(cut)[2], np.split(word_hashes(cut, starts, ends), before[1:-1])))
+    (a_keys, a_words), (b_keys, b_words) = sketched
+    assert all(alike(a, b) for a, b in zip(a_words, b_words))
+    assert (a_keys == b_keys).any(axis=1).mean() >= 0.9
+
+
+def test_near_copies_of_a_text_without_blanks(spark):
+    rng = random.Random(9)
+    base = [chr(0x4E00 + rng.randrange(3000)) for _ in range(400)]
+    other = [chr(0x4E00 + rng.randrange(3000)) for _ in range(400)]
+    docs = spark.createDataFrame([(1, "".join(base)), (2, "".join([*base[:200], "x", *base[201:]])), (3, "".join(other))], "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()} == {1: 1, 2: 1, 3: 3}
+
+
 def test_families_that_share_a_long_passage_stay_apart(spark):
     rng = random.Random(6)
     word = lambda: "".join(rng.choice("abcdefghij") for _ in range(6))
