@@ -24,7 +24,6 @@ from pagegraph.llm.words import Texts, text_slices, word_hashes, word_spans
 
 PASSAGE_BYTES = 512
 SAMPLE_DOCUMENTS = 3000
-SAMPLE_PASSAGES = 16
 
 
 def _kinds() -> np.ndarray:
@@ -168,13 +167,12 @@ def fit_quality(
     docs: DataFrame,
     labels: DataFrame,
     sample_documents: int = SAMPLE_DOCUMENTS,
-    sample_passages: int = SAMPLE_PASSAGES,
 ) -> PassageModel:
     """Learn quality from ``labels`` (``doc_id, quality``) of documents that are not held out.
 
-    The sample holds at most ``sample_documents`` labelled documents, the first
-    in an order given by a hash of their id, and at most ``sample_passages``
-    evenly spaced passages of each; both bounds keep what reaches the driver small.
+    The sample holds every passage of at most ``sample_documents`` labelled
+    documents, the first in an order given by a hash of their id.  Of rows that
+    share an id, one text is learned from.
     """
     chosen = (
         labels.where("quality IN (0, 1) AND doc_id IS NOT NULL")
@@ -191,24 +189,20 @@ def fit_quality(
             for first, end, texts in text_slices(batch.column("text")):
                 features, before = passage_features(texts)
                 for i in range(end - first):
-                    rows = np.arange(before[i], before[i + 1])
-                    if len(rows) > sample_passages:
-                        rows = rows[np.linspace(0, len(rows) - 1, sample_passages).astype(int)]
                     yield pa.RecordBatch.from_arrays(
                         [
                             batch.column("doc_id").slice(first + i, 1),
                             batch.column("quality").slice(first + i, 1).cast(pa.int32()),
-                            pa.array([features[rows].tobytes()], pa.binary()),
+                            pa.array([features[before[i] : before[i + 1]].tobytes()], pa.binary()),
                         ],
                         names=["doc_id", "quality", "features"],
                     )
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, quality int, features binary"
     # The sample is bounded by sample_documents, so it may be broadcast.
-    rows = (
-        docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").mapInArrow(encode, schema).collect()
-    )
-    rows.sort(key=lambda r: (r["doc_id"], bytes(r["features"])))
+    encoded = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").mapInArrow(encode, schema)
+    rows = encoded.groupBy("doc_id", "quality").agg(F.min("features").alias("features")).collect()
+    rows.sort(key=lambda r: r["doc_id"])
     bags = [np.frombuffer(r["features"], dtype=np.float32).reshape(-1, FEATURES) for r in rows]
     if not bags:
         return PassageModel(prior=0.5)
