@@ -35,12 +35,12 @@ from pagegraph.llm.words import Texts, mix, text_slices, word_hashes, word_spans
 
 SIMILARITY = 0.8
 SHINGLE_WORDS = 5
-SAMPLES = 40
+SAMPLES = 32
 PICKS = 2
 #: A text that is compared with many others is sent once for this many of them.
 PARTNERS = 1000
 #: Bits that stand for the words of a text where many similar texts have to be told apart.
-WORD_BITS = 8192
+WORD_BITS = 2048
 _FACTOR = 0x9E3779B97F4A7C15
 
 
