@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from pagegraph.llm.vector_links import near_vectors
 from pagegraph.llm.winnowing import fingerprints_with_edits
 
 PIECE_MODEL = "piece_bpe_32k.model"
+#: Spark leaves settings whose name holds "secret" out of its logs.
+SURROGATE_KEY = "spark.pagegraph.surrogateSecret"
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -40,10 +43,14 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def private_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with surrogates for personal data and secrets.
 
-    The key comes from the session setting ``spark.pagegraph.surrogateKey``;
-    set one that is kept secret wherever the result leaves the house.
+    The key comes from the session setting ``spark.pagegraph.surrogateSecret``.
+    Set it to have the same surrogates in every run; without it each session
+    draws a key of its own, so that nobody can work out surrogates by guessing.
     """
-    key = spark.conf.get("spark.pagegraph.surrogateKey", "pagegraph")
+    key = spark.conf.get(SURROGATE_KEY, None)
+    if not key:
+        key = secrets.token_hex(32)
+        spark.conf.set(SURROGATE_KEY, key)
     return replace_entities(_table(spark, tables_dir, "documents").select("doc_id", "text"), key)
 
 

@@ -3,7 +3,8 @@
 Every run of ``k`` words gets a hash; of each window of ``window`` runs the
 smallest hash is selected, the rightmost one of equal ones, with its position.
 Two texts that share ``k + window - 1`` words in a row therefore always share a
-selected hash.  Only built-in functions are used.
+selected hash.  Each character of a script written without blanks (Chinese,
+Japanese, Thai, Lao) counts as a word.  Only built-in functions are used.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 RUN_WORDS = 3
 WINDOW_RUNS = 4
+#: Characters of scripts written without blanks.
+UNSPACED = r"[\x{0E00}-\x{0EFF}\x{3000}-\x{9FFF}\x{20000}-\x{3FFFF}]"
 _LOW = (1 << 31) - 1
 
 
@@ -26,9 +29,11 @@ def with_fingerprint(
     runs than a window as one window; a text without words has an empty array.
     """
     words, runs = f"_{out_col}_words", f"_{out_col}_runs"
+    text = F.col(text_col)
+    spaced = F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $0 ")).otherwise(text)
     # Columns of their own, which Spark keeps apart as each is read more than once per element.
     df = df.withColumn(
-        words, F.transform(F.filter(F.split(F.col(text_col), r"\s+"), lambda w: w != ""), lambda w: F.hash(w).cast("long"))
+        words, F.transform(F.filter(F.split(spaced, r"\s+"), lambda w: w != ""), lambda w: F.hash(w).cast("long"))
     )
     run = lambda i: F.hash(*[F.coalesce(F.get(F.col(words), i + j), F.lit(j)) for j in range(k)]).cast("long")
     df = df.withColumn(
@@ -40,11 +45,13 @@ def with_fingerprint(
             )
         ),
     )
-    smallest = F.transform(
-        F.sequence(F.lit(0), F.greatest(F.size(runs) - window, F.lit(0))),
-        lambda i: F.least(*[F.get(F.col(runs), i + j) for j in range(window)]),
-    )
-    selected = F.when(F.size(runs) == 0, F.col(runs)).otherwise(F.array_distinct(smallest))
+    selected = F.col(runs)
+    if window > 1:
+        smallest = F.transform(
+            F.sequence(F.lit(0), F.greatest(F.size(runs) - window, F.lit(0))),
+            lambda i: F.least(*[F.get(F.col(runs), i + j) for j in range(window)]),
+        )
+        selected = F.when(F.size(runs) == 0, selected).otherwise(F.array_distinct(smallest))
     return df.withColumn(out_col, selected).drop(words, runs)
 
 
@@ -72,7 +79,9 @@ def fingerprints_with_edits(
     The edited text has its last quarter of code points replaced by as many (or
     all) from the start of the next document in order of ids; the first follows
     the last.  Rows of one id are ordered by their text.  A null text is empty;
-    null ids come first.
+    null ids come first; an empty table gives no rows.  ``positions`` holds the
+    word at which each selected run of the text starts, so that a shared hash
+    leads to the shared passage.
 
     Ids are cut into ranges at ids of their own; the document at the start of a
     range is also dealt to the range before it, so that each range finds its
@@ -88,7 +97,9 @@ def fingerprints_with_edits(
     cuts = sorted({found["first"], *(found["cuts"] or [])} - {None}) or [0]
     starts = F.array(*map(F.lit, cuts))
     block = F.size(F.filter(starts, lambda c: c <= F.col("order"))) - 1
-    rows = with_fingerprint(rows, "text", "marks").withColumn("marks", selected_hashes(F.col("marks")))
+    rows = with_fingerprint(rows, "text", "marks").withColumns(
+        {"positions": selected_positions(F.col("marks")), "marks": selected_hashes(F.col("marks"))}
+    )
     dealt = (
         rows.withColumn("own", block)
         .withColumn(
@@ -103,7 +114,7 @@ def fingerprints_with_edits(
                 ).otherwise(F.array(F.struct(F.col("own").alias("block"), F.lit(False).alias("guest"))))
             ),
         )
-        .select("id", "text", "order", "marks", "place.block", "place.guest")
+        .select("id", "text", "order", "marks", "positions", "place.block", "place.guest")
     )
     following = Window.partitionBy("block").orderBy("guest", "order", "text")
     size = F.length("text")
@@ -112,7 +123,7 @@ def fingerprints_with_edits(
         dealt.withColumns({"next_text": F.lead("text").over(following), "next_marks": F.lead("marks").over(following)})
         .where(~F.col("guest"))
         .select(
-            "id", size.cast("long").alias("n_chars"), "marks", "next_marks",
+            "id", size.cast("long").alias("n_chars"), "marks", "positions", "next_marks",
             F.concat(F.substring("text", F.lit(1), size - replaced), F.substring("next_text", F.lit(1), replaced)).alias("edited"),
         )
     )
@@ -128,4 +139,5 @@ def fingerprints_with_edits(
         text(F.col("edited_marks")).alias("edited_fingerprint"),
         likeness(F.col("marks"), F.col("edited_marks")).alias("near_edited"),
         likeness(F.col("marks"), F.col("next_marks")).alias("near_next"),
+        "positions",
     )

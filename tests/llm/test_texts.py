@@ -17,7 +17,7 @@ from pagegraph.llm.pieces import decode_pieces, encode_pieces
 from pagegraph.llm.quotations import link_quotations
 from pagegraph.llm.source_mix import mix_sources, mixed_documents, source_targets
 from pagegraph.llm.surrogates import replace_entities
-from pagegraph.llm.winnowing import fingerprints_with_edits
+from pagegraph.llm.winnowing import fingerprints_with_edits, selected_hashes, selected_positions, with_fingerprint
 
 
 def test_quality_on_labels_that_were_held_out(spark, data_dir, odd_docs, no_docs):
@@ -48,6 +48,36 @@ def test_fingerprints_of_edited_texts(spark, odd_docs, no_docs):
     assert fingerprints_with_edits(no_docs).count() == 0
 
 
+def test_selected_runs_are_the_smallest_of_every_window(spark):
+    rng = random.Random(5)
+    passage = "one two three four five six"
+    texts = [" ".join(rng.choice("abcdefg") for _ in range(rng.randrange(40))) for _ in range(30)] + ["a a a a a a a a a", "", "a", "漢字 a 漢字漢字"]
+    texts += [" ".join([*rng.choices("stuvwxyz", k=rng.randrange(30)), passage, *rng.choices("hijklmn", k=rng.randrange(30))]) for _ in range(10)]
+    df = with_fingerprint(with_fingerprint(spark.createDataFrame(list(enumerate(texts)), "i int, text string"), "text", "runs", window=1), "text", "marks")
+    columns = [selected_hashes(F.col("runs")), selected_hashes(F.col("marks")), selected_positions(F.col("marks"))]
+    shared = []
+    for i, runs, marks, places in df.select("i", *columns).collect():
+        expected = []
+        for start in range(max(len(runs) - 3, min(len(runs), 1))):
+            window = range(start, min(start + 4, len(runs)))
+            chosen = min(window, key=lambda at: (runs[at], -at))
+            if chosen not in expected:
+                expected.append(chosen)
+        assert places == expected and marks == [runs[at] for at in expected], texts[i]
+        if passage in texts[i]:
+            at = len(texts[i].split(passage)[0].split())
+            shared.append({mark for mark, place in zip(marks, places) if at <= place <= at + 3})
+    assert len(shared) == 10 and set.intersection(*shared)
+
+
+def test_texts_without_blanks_have_words(spark):
+    rng = random.Random(6)
+    text = "".join(chr(rng.randrange(0x4E00, 0x9FA0)) for _ in range(400))
+    rows = fingerprints_with_edits(spark.createDataFrame([(1, text), (2, text[:200] + "一" + text[201:]), (3, "x")], "doc_id long, text string")).collect()
+    first = next(r for r in rows if r.doc_id == 1)
+    assert first.near_next > 0.9 and first.near_edited > 0.5
+
+
 def test_surrogates_keep_kind_and_identity(spark, odd_docs, no_docs):
     # People, numbers and secrets below are made up for the test.
     texts = [
