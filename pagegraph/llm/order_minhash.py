@@ -20,7 +20,6 @@ and empty texts included.  Texts without any word are alike only if equal.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -37,10 +36,11 @@ SIMILARITY = 0.8
 SHINGLE_WORDS = 5
 SAMPLES = 32
 PICKS = 2
-#: A text that is compared with many others is sent once for this many of them.
-PARTNERS = 1000
+#: Texts that are compared meet in tiles of about so many by so many.
+LEADERS = 32
+PARTNERS = 250
 #: Bits that stand for the words of a text where many similar texts have to be told apart.
-WORD_BITS = 2048
+WORD_BITS = 4096
 _FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -148,20 +148,25 @@ def banded_distance(a: list[int], b: list[int], most: int) -> int:
     return distance - (up & beyond).bit_count() + (down & beyond).bit_count()
 
 
-def alike(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> bool:
-    """Whether two texts, given as word hashes, align with at least this similarity."""
-    longest = max(len(a), len(b))
+def counted_words(hashes: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Word hashes with their occurrence numbers mixed in, in rising order within each row."""
+    labelled = mix(hashes + _occurrences(hashes, row))
+    return labelled[np.lexsort((labelled, row))]
+
+
+def alike(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], similarity: float = SIMILARITY) -> bool:
+    """Whether two texts align with at least this similarity; each is its word hashes and its :func:`counted_words`."""
+    (left, left_words), (right, right_words) = (a, b) if len(a[0]) <= len(b[0]) else (b, a)
+    longest = len(right)
     most = int((1 - similarity) * longest + 1e-9)
-    if longest == 0 or longest - min(len(a), len(b)) > most:
+    if len(left) == 0 or longest - len(left) > most:
         return False
-    a, b = a.tolist(), b.tolist()
-    if a == b:
-        return True
     # Words that only one side has need an edit each.
-    left, right = Counter(a), Counter(b)
-    if max((left - right).total(), (right - left).total()) > most:
+    found = np.searchsorted(right_words, left_words)
+    common = np.count_nonzero(right_words[np.minimum(found, longest - 1)] == left_words)
+    if longest - common > most:
         return False
-    return banded_distance(a, b, most) <= most
+    return np.array_equal(left, right) or banded_distance(left.tolist(), right.tolist(), most) <= most
 
 
 def _sketches(docs: DataFrame, id_type: T.DataType, samples: int) -> DataFrame:
@@ -213,40 +218,61 @@ def _word_bits(texts: DataFrame) -> DataFrame:
     return texts.select("node", "text").mapInArrow(bits, "node long, bits array<long>")
 
 
+def _tiles(pairs: DataFrame) -> DataFrame:
+    """``node, lead, i, j, partners``: the texts that meet in each tile of ``pairs`` (``a, b``).
+
+    Pairs whose ``b`` has the same smallest partner are one group, and a group is
+    cut into tiles of about ``LEADERS`` by ``PARTNERS`` texts.  So a text goes to
+    a tile once, however many pairs it has there.  Rows of an ``a`` have no partners.
+    """
+    leads = cut_lineage(pairs.groupBy("b").agg(F.min("a").alias("lead")))
+    grouped = cut_lineage(pairs.join(leads, "b"))
+    rows = leads.groupBy("lead").agg(F.ceil(F.count(F.lit(1)) / PARTNERS).alias("js"))
+    columns = grouped.select("lead", "a").distinct().groupBy("lead").agg(F.ceil(F.count(F.lit(1)) / LEADERS).alias("is"))
+    dealt = cut_lineage(
+        grouped.join(rows.join(columns, "lead"), "lead").select(
+            "a", "b", "lead", F.pmod(F.xxhash64("a"), "is").alias("i"), F.pmod(F.xxhash64("b"), "js").alias("j")
+        )
+    )
+    tile = ["lead", "i", "j"]
+    followers = dealt.groupBy(F.col("b").alias("node"), *tile).agg(F.collect_list("a").alias("partners"))
+    leaders = dealt.select(F.col("a").alias("node"), *tile).distinct().withColumn("partners", F.lit(None).cast("array<long>"))
+    return followers.unionByName(leaders)
+
+
 def _aligned(pairs: DataFrame, with_texts: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
     """Those of ``pairs`` (``a, b``) whose texts are alike; ``with_texts`` adds the ``text`` of each ``node``.
 
-    The text of ``a`` leads a run of texts that it is compared with, so it is
-    sent once for up to about ``PARTNERS`` pairs, and a task holds one such text at a time.
+    A task holds the words of one tile's leaders and passes its other texts by them.
     """
-    many = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / PARTNERS).alias("parts"))
-    dealt = cut_lineage(pairs.join(many, "a").select("a", "b", F.pmod(F.xxhash64("b"), "parts").alias("part")))
-    led = dealt.select(F.col("b").alias("node"), "a", "part", "b").unionByName(
-        dealt.select(F.col("a").alias("node"), "a", "part", F.lit(None).cast("long").alias("b")).distinct()
-    )
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leader = np.zeros(0, np.uint64)
+        tile, leaders = None, {}
         for batch in batches:
             for first, end, texts in text_slices(batch.column("text")):
                 starts, ends, before = word_spans(texts, characters=True)
                 words = word_hashes(texts, starts, ends)
-                part = batch.slice(first, end - first).select(["a", "b"])
-                keep = np.zeros(end - first, dtype=bool)
-                for i, compared in enumerate(part.column("b").is_valid().to_pylist()):
-                    own = words[before[i] : before[i + 1]]
-                    if compared:
-                        keep[i] = alike(leader, own, similarity)
+                counted = counted_words(words, np.repeat(np.arange(len(texts)), np.diff(before)))
+                part = batch.slice(first, end - first)
+                columns = [part.column(name).to_pylist() for name in ("node", "lead", "i", "j", "partners")]
+                links = []
+                for at, (node, *place, partners) in enumerate(zip(*columns)):
+                    if place != tile:
+                        tile, leaders = place, {}
+                    own = words[before[at] : before[at + 1]], counted[before[at] : before[at + 1]]
+                    if partners is None:
+                        leaders[node] = own[0].copy(), own[1].copy()
                     else:
-                        leader = own.copy()
-                yield part.filter(pa.array(keep))
+                        links += [(a, node) for a in partners if alike(leaders[a], own, similarity)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([link[side] for link in links], pa.int64()) for side in (0, 1)], names=["a", "b"]
+                )
 
     return (
-        with_texts(led)
-        .select("a", "part", "b", "text")
-        .repartition("a", "part")
-        .sortWithinPartitions("a", "part", F.col("b").asc_nulls_first())
-        .select("a", "b", "text")
+        with_texts(_tiles(pairs))
+        .select("node", "lead", "i", "j", "partners", "text")
+        .repartition("lead", "i", "j")
+        .sortWithinPartitions("lead", "i", "j", F.col("partners").isNotNull())
         .mapInArrow(verify, "a long, b long")
     )
 

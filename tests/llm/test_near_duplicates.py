@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from pagegraph.llm.line_dedup import drop_repeated_lines, line_report, repeated_lines
-from pagegraph.llm.order_minhash import alike, banded_distance, drop_near_duplicates, near_duplicate_classes, order_sketch, word_bits
+from pagegraph.llm.order_minhash import alike, banded_distance, counted_words, drop_near_duplicates, near_duplicate_classes, order_sketch, word_bits
 from pagegraph.llm.vector_links import near_vectors
 from pagegraph.operators.components import connected_components
 from pagegraph.llm.words import text_slices, word_hashes, word_spans
@@ -51,6 +51,18 @@ def test_banded_distance_matches_the_full_table():
         assert min(banded_distance(a, b, most), most + 1) == min(distance(a, b), most + 1)
 
 
+def test_alike_texts_match_the_full_table():
+    rng = random.Random(7)
+    texts = [[rng.randrange(6) for _ in range(rng.randrange(4, 12))] for _ in range(20)]
+    texts += [edited(rng, text, rng.randrange(4), [0, 1, 2]) for text in texts]
+    texts += [[], [3]]
+    sides = [(a := np.array(text, np.uint64), counted_words(a, np.zeros(len(a), int))) for text in texts]
+    for a, x in zip(texts, sides):
+        for b, y in zip(texts, sides):
+            longest = max(len(a), len(b))
+            assert alike(x, y) == (longest > 0 and distance(a, b) <= 0.2 * longest + 1e-9)
+
+
 def test_word_bits_never_overstate_missing_words():
     draw = random.Random(4)
     texts = [" ".join(draw.choices("abcdefghijklmnop", k=draw.randrange(0, 60))) for _ in range(40)]
@@ -142,7 +154,9 @@ def test_recall_of_pairs_down_to_the_limit(blank):
     for texts in (first, second):
         (_, _, cut), = text_slices(pa.array(texts))
         starts, ends, before = word_spans(cut, characters=True)
-        sketched.append((order_sketch(cut)[2], np.split(word_hashes(cut, starts, ends), before[1:-1])))
+        hashes = word_hashes(cut, starts, ends)
+        counted = counted_words(hashes, np.repeat(np.arange(len(texts)), np.diff(before)))
+        sketched.append((order_sketch(cut)[2], list(zip(np.split(hashes, before[1:-1]), np.split(counted, before[1:-1])))))
     (a_keys, a_words), (b_keys, b_words) = sketched
     assert all(alike(a, b) for a, b in zip(a_words, b_words))
     assert (a_keys == b_keys).any(axis=1).mean() >= 0.9
