@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from pagegraph.lineage import cut_lineage
 
+#: Up to so many links, joins send one side to every task and results stay in few partitions.
+SMALL_LINKS = 500_000
+FEW_PARTITIONS = 8
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)``: the smallest node that each linked node reaches over links ``(a, b)``.
@@ -25,12 +29,17 @@ def connected_components(links: DataFrame) -> DataFrame:
         if mark == seen:
             break
         seen = mark
+        small = mark[0] <= SMALL_LINKS
+        sent = F.broadcast if small else lambda df: df
+        packed = (lambda df: df.coalesce(FEW_PARTITIONS)) if small else lambda df: df
         both = edges.unionByName(edges.select(F.col("low").alias("node"), F.col("node").alias("low")))
         least = both.groupBy("node").agg(F.least("node", F.min("low")).alias("_least"))
-        edges = both.join(least, "node").where("low > node").select(F.col("low").alias("node"), F.col("_least").alias("low")).distinct()
-        least = edges.groupBy("node").agg(F.min("low").alias("_least"))
-        edges = (
-            edges.join(least, "node")
+        edges = packed(
+            both.join(sent(least), "node").where("low > node").select(F.col("low").alias("node"), F.col("_least").alias("low")).distinct()
+        )
+        least = packed(edges.groupBy("node").agg(F.min("low").alias("_least")))
+        edges = packed(
+            edges.join(sent(least), "node")
             .where("low != _least")
             .select(F.col("low").alias("node"), F.col("_least").alias("low"))
             .unionByName(least.withColumnRenamed("_least", "low"))
