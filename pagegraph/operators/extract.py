@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from pagegraph.functions.text import (
     REVISION_START,
+    count_of,
     first_revision_text,
+    let,
     link_markups,
     link_target,
     normalize_title,
@@ -102,13 +104,16 @@ def revision_stats(blocks: DataFrame) -> DataFrame:
     has none; a block without a title has a null one.  Repeats are removed
     after the texts have been measured.
     """
-    record = F.col("record")
-    return blocks.select(
-        *BLOCK_KEY,
+    measure = lambda record: F.struct(
         page_title(record, strict=False).alias("title"),
-        (F.size(F.split(record, REVISION_START)) - 1).cast("bigint").alias("revisions"),
+        count_of(record, REVISION_START).alias("revisions"),
         F.coalesce(F.octet_length(first_revision_text(record)), F.lit(0)).cast("bigint").alias("text_bytes"),
-    ).dropDuplicates(BLOCK_KEY)
+    )
+    return (
+        blocks.select(*BLOCK_KEY, let(F.col("record"), measure).alias("_measured"))
+        .dropDuplicates(BLOCK_KEY)
+        .select(*BLOCK_KEY, "_measured.*")
+    )
 
 
 def page_titles(blocks: DataFrame, strict: bool = True) -> DataFrame:

@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pagegraph.functions.text import link_markups, link_target, normalize_title, page_body, page_title
+from pagegraph.functions.text import let, link_markups, link_target, normalize_title, page_body, page_title
 from pagegraph.operators.dump_graph import wanted_targets
 from pagegraph.operators.graph import attach_links, group_sorted
 from pagegraph.sources.dump import _complete_blocks, _stitch_spanning, boundary_columns
@@ -48,12 +48,12 @@ CHUNK_SCHEMA = "dump_file string, byte_offset bigint, ingested_at timestamp, xml
 
 def block_digests(blocks: DataFrame) -> DataFrame:
     """``(dump_file, byte_offset, title, dsts)`` of page blocks ``(dump_file, byte_offset, record)``."""
-    markups = F.filter(link_markups(page_body("record")), lambda x: x != "")
-    return blocks.select(
-        "dump_file",
-        "byte_offset",
-        normalize_title(page_title("record")).alias("title"),
-        F.transform(markups, lambda x: normalize_title(link_target(x))).alias("dsts"),
+    targets = lambda record: F.transform(
+        F.filter(link_markups(page_body(record)), lambda x: x != ""), lambda x: normalize_title(link_target(x))
+    )
+    digest = lambda record: F.struct(normalize_title(page_title(record)).alias("title"), targets(record).alias("dsts"))
+    return blocks.select("dump_file", "byte_offset", let(F.col("record"), digest).alias("_digest")).select(
+        "dump_file", "byte_offset", "_digest.*"
     )
 
 

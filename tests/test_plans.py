@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from helpers import adjacency_of
 
+from pagegraph.functions.text import first_revision_text, page_body
 from pagegraph.operators import rank as R
 from pagegraph.plans import adjacency_jobs, dump_jobs, edge_list_jobs, saved_runs
 from pagegraph.plans.ranking import prepare_adjacency, ranks_at
@@ -78,3 +79,9 @@ def test_plan_does_not_grow_with_steps(spark):
         return len(df._jdf.queryExecution().optimizedPlan().toString())
 
     assert size(long) <= size(short) + 200
+
+
+@pytest.mark.parametrize("part", [first_revision_text, page_body])
+def test_a_page_text_is_searched_once(spark, part):
+    # Each further mention of the text would multiply the work of finding the part.
+    assert str(part("record")).count("record") == 1
