@@ -13,9 +13,10 @@ double ``0.15``, so the two do not add up to one.
 
 Physical plan of one step, chosen so that it holds at any graph size:
 
-* the loop-invariant edges are pre-aggregated once into ``(src, dst, weight)``
-  -- repeated entries collapse into one weighted row and votes for non-vertices
-  are dropped up front -- then hash-partitioned by ``src`` and cached;
+* the vertices of a single graph are numbered once, so that no step moves or
+  compares titles; ranks get their titles back when the loop has ended;
+* the loop-invariant edges are prepared once as ``(src, dst, weight)``, without
+  votes for non-vertices, then hash-partitioned by ``src``, sorted and cached;
 * the ranks stay hash-partitioned by ``title`` with the same partition count,
   so joining them to the edges needs no exchange;
 * votes are summed per target with a map-side partial aggregate, so the one
@@ -25,15 +26,15 @@ Physical plan of one step, chosen so that it holds at any graph size:
   share) would overload the task that holds their edges; their edges are
   spread over all partitions instead and meet their ranks through a broadcast
   whose size is bounded by construction (at most ``4 x partitions`` rows);
-* the kept lists are checkpointed once before the loop, so the cached loop
+* the kept lists are written once before the loop, so the cached loop
   relations have short plans; each step's ranks are persisted (which keeps
-  their partitioning) and every few steps checkpointed to the shared
+  their partitioning) and every few steps written to the shared
   checkpoint folder, so plans do not grow with the step count and a lost
   executor costs at most those few steps.
 
 Several independent graphs (saved runs) rank together: every relation then
-carries the ``keys`` columns (for example ``run_id``) and all joins and
-aggregations include them.
+carries the ``keys`` columns (for example ``run_id``), all joins and
+aggregations include them, and titles stay as they are.
 """
 
 from __future__ import annotations
@@ -42,11 +43,12 @@ import math
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagegraph.lineage import cut_lineage
+from pagegraph.lineage import checkpoint_dir, cut_lineage, written_table
 
 # The ranking job's constants: damping is the float 0.85f widened to double;
 # the base term is the double 0.15; 8 fixed steps; reports keep rank > 5/N
@@ -78,7 +80,8 @@ class RankGraph:
     ``teleport`` is ``base / N`` of the vertex's graph and ``sink`` marks an
     empty list.  ``edges``: ``keys + (src, dst, weight)`` for ordinary sources,
     partitioned by src.  ``hot_edges`` / ``hot_sources``: the spread edges of
-    sources with very long lists, or None when there are none.
+    sources with very long lists, or None when there are none.  With ``names``
+    (``title, name``) all titles above are numbers that stand for those names.
     """
 
     keys: tuple[str, ...]
@@ -87,6 +90,13 @@ class RankGraph:
     hot_edges: DataFrame | None
     hot_sources: DataFrame | None
     partitions: int
+    names: DataFrame | None = None
+
+    def named(self, ranks: DataFrame) -> DataFrame:
+        """``ranks`` with the titles that their numbers stand for."""
+        if self.names is None:
+            return ranks
+        return ranks.join(self.names, "title").withColumn("title", F.col("name")).drop("name")
 
     def release(self) -> None:
         for df in (self.vertices, self.edges, self.hot_edges, self.hot_sources):
@@ -116,6 +126,11 @@ def weighted_edges(kept: DataFrame, keys: Sequence[str] = (), only: DataFrame |
     return pairs.select(*keys, "src", "dst", (F.col("cnt") / F.col("outdeg")).alias("weight"))
 
 
+def numbered(rows: DataFrame) -> DataFrame:
+    """``rows`` with a different ``number`` for each, written so that the numbers never change."""
+    return written_table(rows.sortWithinPartitions("title").withColumn("number", F.monotonically_increasing_id()))
+
+
 def prepare(
     kept: DataFrame,
     n: float | Column,
@@ -134,7 +149,20 @@ def prepare(
     # One reliable write of the kept lists: the loop's plans then start from it
     # instead of from whatever produced the lists (a whole dump extraction,
     # say), and a lost executor never re-runs that production.
-    kept = cut_lineage(kept)
+    names = None
+    if keys:
+        kept = cut_lineage(kept)
+        edges = weighted_edges(kept, keys)
+    else:
+        kept = numbered(kept)
+        names = kept.select(F.col("number").alias("title"), F.col("title").alias("name"))
+        # A repeated entry stays a row of its own; its votes add up like all others.
+        edges = (
+            kept.select(F.col("number").alias("src"), F.size("links").alias("_n"), F.explode("links").alias("name"))
+            .join(names.withColumnRenamed("title", "dst"), "name")
+            .select("src", "dst", (F.lit(1.0) / F.col("_n")).alias("weight"))
+        )
+        kept = kept.withColumn("title", F.col("number"))
     n_col = F.lit(float(n)) if not isinstance(n, Column) else n.cast("double")
     vertices = (
         kept.select(
@@ -144,6 +172,7 @@ def prepare(
             (F.size("links") == 0).alias("sink"),
         )
         .repartition(parts, *keys, "title")
+        .sortWithinPartitions(*keys, "title")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     total_entries = kept.agg(F.sum(F.size("links")).alias("t")).first()["t"] or 0
@@ -152,7 +181,6 @@ def prepare(
     hot_sources = cut_lineage(hot_sources)
     if hot_sources.isEmpty():
         hot_sources = None
-    edges = weighted_edges(kept, keys)
     hot_edges = None
     if hot_sources is not None:
         hot_src = F.broadcast(hot_sources.select(*keys, F.col("title").alias("src")))
@@ -162,13 +190,13 @@ def prepare(
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
         edges = edges.join(hot_src, [*keys, "src"], "left_anti")
-    edges = edges.repartition(parts, *keys, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    edges = edges.repartition(parts, *keys, "src").sortWithinPartitions(*keys, "src").persist(StorageLevel.MEMORY_AND_DISK)
     vertices.count()
     edges.count()
     if hot_edges is not None:
         hot_edges.count()
     kept.unpersist()
-    return RankGraph(keys, vertices, edges, hot_edges, hot_sources, parts)
+    return RankGraph(keys, vertices, edges, hot_edges, hot_sources, parts, names)
 
 
 def initial_ranks(graph: RankGraph, n: float | Column) -> DataFrame:
@@ -222,18 +250,20 @@ def step(
     )
 
 
-def _keep(df: DataFrame, k: int, every: int) -> DataFrame:
-    """Materialize step ``k``: persisted, and checkpointed every ``every`` steps.
+def _keep(df: DataFrame, k: int, every: int, keys: Sequence[str] = ()) -> DataFrame:
+    """Materialize step ``k``: persisted, and written out every ``every`` steps.
 
     A persisted step keeps its hash partitioning by title, so the next step
-    joins it to the edges without an exchange; a reliable checkpoint (which
-    forgets the partitioning and costs one exchange of the ranks) bounds the
+    joins it to the edges without an exchange; a written one (which forgets
+    the partitioning and costs one exchange of the ranks) bounds the
     plan and the work a lost executor can cost to ``every`` steps.
     """
     if every and k % every == 0:
-        return cut_lineage(df)
+        if not checkpoint_dir(df.sparkSession):
+            return cut_lineage(df)
+        df = written_table(df).repartition(shuffle_partitions(df), *keys, "title").sortWithinPartitions(*keys, "title")
     # Filled by the next action that reads it -- at the latest the next
-    # checkpoint, which computes the steps since the last one in one job.
+    # write, which computes the steps since the last one in one job.
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -258,36 +288,65 @@ def run(
     result maps each kept iteration, and ``"last"``, to its ranks.
     """
     keep = set(keep)
-    ranks = _keep(start, 0, 1)
+    ranks = _keep(start, 0, 1, graph.keys)
     out: dict[int | str, DataFrame] = {}
     if 0 in keep:
         out[0] = ranks
     if on_step is not None:
         on_step(0, ranks)
-    stale: list[DataFrame] = []
+    stale = [ranks]
     for k in range(1, iterations + 1):
         extra = None
         if redistribute_sinks:
             lost = ranks.where("sink").agg(F.sum("rank").alias("s")).first()["s"] or 0.0
             extra = F.lit(lost / float(n))
-        nxt = _keep(step(graph, ranks, damping, extra, active(k) if active else None), k, checkpoint_every)
+        nxt = _keep(step(graph, ranks, damping, extra, active(k) if active else None), k, checkpoint_every, graph.keys)
         if on_step is not None:
             on_step(k, nxt)
         if k in keep:
             out[k] = nxt
-        # Once a step is checkpointed, no later plan reads the persisted ones.
+        # Once a step is written, no later plan reads the persisted ones.
         if checkpoint_every and k % checkpoint_every == 0:
-            for df in stale:
-                if all(df is not v for v in out.values()):
-                    df.unpersist()
+            _release(df for df in stale if all(df is not v for v in out.values()))
             stale = []
-        else:
-            stale.append(nxt)
+        stale.append(nxt)
         ranks = nxt
     out["last"] = ranks
     return out
 
 
+def _release(frames: Iterable[DataFrame]) -> None:
+    for df in frames:
+        df.unpersist()
+
+
+def _extrapolated(ranks: DataFrame, past: Sequence[str]) -> tuple[float | None, Column]:
+    """The largest relative change of the last step, and where the steps in ``past`` and ``rank`` lead.
+
+    Changes of later steps are nearly combinations of the same few vectors,
+    each shrinking by its own factor.  The weighted mean of the last ranks
+    whose changes cancel best leaves those vectors out.  Only sums of products
+    of the changes leave the tasks.
+    """
+    steps = [F.col(c) for c in [*past, "rank"]]
+    moves = [(b - a) / F.col("rank") for a, b in zip(steps, steps[1:])]
+    size = len(moves)
+    pairs = [(i, j) for i in range(size) for j in range(i, size)]
+    row = ranks.agg(F.max(F.abs(moves[-1])), *[F.sum(moves[i] * moves[j]) for i, j in pairs]).first()
+    products = np.zeros((size, size))
+    for (i, j), value in zip(pairs, row[1:]):
+        products[i, j] = products[j, i] = value or 0.0
+    scale = np.sqrt(products.diagonal())
+    if row[0] is None or not np.isfinite(products).all() or not scale.all():
+        return row[0], F.col("rank")
+    # Changes that cancel exactly leave the products singular; the small diagonal finds their weights.
+    weights = np.linalg.solve(products / np.outer(scale, scale) + 1e-13 * np.eye(size), 1 / scale) / scale
+    if not np.isfinite(weights).all() or abs(weights.sum()) <= 1e-9 * np.abs(weights).sum():
+        return row[0], F.col("rank")
+    mean = sum((F.lit(float(w)) * c for w, c in zip(weights / weights.sum(), steps[1:])), F.lit(0.0))
+    return row[0], F.when(mean > 0, mean).otherwise(F.col("rank"))
+
+
 def run_until_converged(
     graph: RankGraph,
     start: DataFrame,
@@ -301,34 +360,32 @@ def run_until_converged(
     Each step shrinks the distance to the fixed point by at least the damping
     factor, so when a step moves every rank by less than ``tolerance`` of its
     value, the ranks are within ``tolerance * d / (1 - d)`` of the solution.
-    The test runs every ``check_every`` steps, on the last step of each group,
-    whose ranks are checkpointed; the steps in between run in the same job.
+    The test runs every ``check_every`` steps, on the last step of each group;
+    the steps of a group run in one job.  The next group starts from where the
+    steps of this one lead (:func:`_extrapolated`), or from its last ranks when
+    that start did not bring the ranks closer.  The test is on a plain step, so
+    its bound holds wherever a group started.
     """
-    keys = list(graph.keys)
-    ranks = _keep(start, 0, 1)
+    columns = start.columns
+    ranks = _keep(start, 0, 1, graph.keys)
     steps = 0
-    stale: list[DataFrame] = []
+    least = math.inf
     while steps < max_iterations:
-        steps += 1
-        prev = ranks
-        ranks = step(graph, prev, damping)
-        if steps % check_every:
-            # Chained lazily; the next check computes these steps in one job.
-            ranks = ranks.persist(StorageLevel.MEMORY_AND_DISK)
-            stale.append(ranks)
-            continue
-        ranks = cut_lineage(ranks)
-        moved = (
-            ranks.select(*keys, "title", F.col("rank").alias("new"))
-            .join(prev.select(*keys, "title", F.col("rank").alias("old")), [*keys, "title"])
-            .agg(F.max(F.abs(F.col("new") - F.col("old")) / F.col("new")).alias("m"))
-            .first()["m"]
-        )
-        for df in stale:
-            df.unpersist()
-        stale = []
+        group, past = [ranks], []
+        for _ in range(check_every):
+            steps += 1
+            past.append(f"_was{len(past)}")
+            ranks = step(graph, ranks.withColumn(past[-1], F.col("rank")), damping).persist(StorageLevel.MEMORY_AND_DISK)
+            group.append(ranks)
+        moved, ahead = _extrapolated(ranks, past)
         if moved is None or moved <= tolerance:
-            return ranks, steps
+            _release(group[:-1])
+            return graph.named(ranks.select(columns)), steps
+        if moved < least:
+            ranks = ranks.withColumn("rank", ahead)
+        least = min(least, moved)
+        ranks = _keep(ranks.select(columns), 0, 1, graph.keys)
+        _release(group)
     raise RuntimeError(f"ranks still move by more than {tolerance} after {max_iterations} steps")
 
 
@@ -341,25 +398,23 @@ def run_until_report_stable(
     Each row carries the flag through the next step, so two reports are
     compared without a join.
     """
-    ranks = _keep(start.withColumn("above", F.lit(False)), 0, 1)
+    ranks = _keep(start.withColumn("above", F.lit(False)), 0, 1, graph.keys)
     steps = 0
-    stale: list[DataFrame] = []
+    stale = [ranks]
     while True:
         steps += 1
         moved = step(graph, ranks, damping).withColumn("_was", F.col("above")).withColumn(
             "above", F.col("rank") > F.lit(float(factor)) / F.lit(float(n))
         )
-        moved = _keep(moved, steps, CHECKPOINT_EVERY)
+        moved = _keep(moved, steps, CHECKPOINT_EVERY, graph.keys)
         settled = steps > 1 and moved.where("above != _was").isEmpty()
         ranks = moved.drop("_was")
         if settled:
-            return ranks, steps
+            return graph.named(ranks), steps
         if steps % CHECKPOINT_EVERY == 0:
-            for df in stale:
-                df.unpersist()
+            _release(stale)
             stale = []
-        else:
-            stale.append(moved)
+        stale.append(moved)
 
 
 def above_threshold(ranks: DataFrame, n: float | Column, factor: float = REPORT_FACTOR) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagegraph.functions.text import TAB, rank_text
-from pagegraph.lineage import cut_lineage
+from pagegraph.lineage import cut_lineage, written_table
 from pagegraph.operators import graph as G
 from pagegraph.operators import rank as R
 from pagegraph.operators.ordering import top_positions
@@ -216,7 +216,9 @@ def pagerank_until_converged_of(adjacency: DataFrame, tolerance: float = 1e-8) -
     if inp.graph is None:
         return adjacency.sparkSession.createDataFrame([], "title string, rank double, iterations int")
     ranks, steps = R.run_until_converged(inp.graph, R.initial_ranks(inp.graph, inp.n), tolerance=tolerance)
-    return ranks.select("title", "rank", F.lit(steps).cast("int").alias("iterations"))
+    settled = written_table(ranks.select("title", "rank", F.lit(steps).cast("int").alias("iterations")))
+    inp.release()
+    return settled
 
 
 def pagerank_until_converged(spark: SparkSession, tables_dir: str) -> DataFrame:

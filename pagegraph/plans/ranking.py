@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagegraph.lineage import cut_lineage
+from pagegraph.lineage import cut_lineage, written_table
 from pagegraph.operators import rank as R
 from pagegraph.operators.graph import count_nodes, one_row_per_title
 
@@ -76,18 +76,17 @@ def ranks_at(
         keep=snapshots,
         redistribute_sinks=redistribute_sinks,
         n=inp.n,
-        on_step=on_step,
+        on_step=on_step and (lambda k, ranks: on_step(k, inp.graph.named(ranks))),
     )
-    # Snapshots that are only cached are written out too, so the result no
+    # Snapshots are written out with their titles, so the result no
     # longer needs the loop's cached relations, which are released here.
     out = None
     for k in sorted(set(snapshots)):
-        frame = kept[k]
-        if k % R.CHECKPOINT_EVERY:
-            frame = cut_lineage(frame)
-            kept[k].unpersist()
+        frame = written_table(inp.graph.named(kept[k]).select("title", "rank"))
         part = frame.select(F.lit(k).cast("int").alias("iteration"), "title", "rank")
         out = part if out is None else out.unionByName(part)
+    for frame in kept.values():
+        frame.unpersist()
     inp.release()
     return out if out is not None else _empty_ranks(inp.kept)
 

@@ -140,7 +140,7 @@ def resume_ranks(states: DataFrame, iterations: int = R.ITERATIONS, damping: flo
     ranks = start
     for j in range(first + 1, iterations + 1):
         active = F.col("k") < F.lit(j)
-        ranks = R._keep(R.step(graph, ranks, damping, active=active), j, R.CHECKPOINT_EVERY)
+        ranks = R._keep(R.step(graph, ranks, damping, active=active), j, R.CHECKPOINT_EVERY, KEYS)
         if on_step is not None:
             on_step(j, ranks)
     return ranks.select("run_id", "title", "rank", "k", "n")

@@ -12,7 +12,7 @@ from pagegraph.operators import dump_graph as D
 from pagegraph.operators import rank as R
 from pagegraph.operators.distances import click_distances_of
 from pagegraph.operators.hubs import hubs_and_authorities_of
-from pagegraph.plans.adjacency_jobs import explain_report_of, settled_report_of
+from pagegraph.plans.adjacency_jobs import explain_report_of, pagerank_until_converged_of, settled_report_of
 from pagegraph.plans.dump_jobs import category_leaders_of
 from pagegraph.sources.text_formats import read_adjacency
 
@@ -138,3 +138,14 @@ def test_category_leaders(spark):
     assert sorted((r.category, r.position, r.title, r.pages) for r in rows) == sorted(want)
     assert all(close(r.rank, ranks[r.title]) for r in rows)
     assert "WindowGroupLimit" in leaders._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_ranks_converge_in_fewer_steps_than_the_plain_update(spark):
+    lists = _hub_lists()
+    n = len(lists)
+    ranks = _ranks(lists, n, 300)
+    plain = next(k for k in range(1, 300) if all(abs(ranks[k][t] - ranks[k - 1][t]) <= 1e-8 * ranks[k][t] for t in lists))
+    lines = ["\t".join([t, *out]) if out else t + "\t" for t, out in lists.items()]
+    rows = pagerank_until_converged_of(read_adjacency(adjacency_of(spark, lines))).collect()
+    assert len(rows) == n and all(math.isclose(r["rank"], ranks[-1][r.title], rel_tol=1e-7) for r in rows)
+    assert {r.iterations for r in rows} < {*range(plain * 3 // 4)}
