@@ -85,3 +85,11 @@ def test_plan_does_not_grow_with_steps(spark):
 def test_a_page_text_is_searched_once(spark, part):
     # Each further mention of the text would multiply the work of finding the part.
     assert str(part("record")).count("record") == 1
+
+
+def test_ranking_steps_move_numbers(spark):
+    inp = prepare_adjacency(read_adjacency(adjacency_of(spark, ["A\tB\tB\tNobody", "B\tA"])))
+    assert inp.graph.edges.dtypes == [("src", "bigint"), ("dst", "bigint"), ("weight", "double")]
+    ranks = R.initial_ranks(inp.graph, inp.n)
+    assert dict(ranks.dtypes)["title"] == "bigint"
+    assert sorted(r.title for r in inp.graph.named(ranks).collect()) == ["A", "B"]
