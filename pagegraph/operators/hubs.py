@@ -8,8 +8,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagegraph.lineage import cut_lineage
-from pagegraph.operators.rank import HOT_FANOUT, HOT_MIN_LINKS, RankGraph, shuffle_partitions, vote_totals
+from pagegraph.lineage import cut_lineage, written_table
+from pagegraph.operators.rank import HOT_FANOUT, HOT_MIN_LINKS, RankGraph, numbered, shuffle_partitions, vote_totals
 
 ROUNDS = 20
 #: Rounds after which scores are scaled down, so that they never overflow.
@@ -35,7 +35,8 @@ def score_flow(edges: DataFrame, hot_min_links: int = HOT_MIN_LINKS) -> RankGrap
         hot_edges = edges.join(sources, "src", "left_semi").repartition(parts, "src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
         edges = edges.join(sources, "src", "left_anti")
     return RankGraph(
-        (), edges.select(F.col("src").alias("title")), edges.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK),
+        (), edges.select(F.col("src").alias("title")),
+        edges.repartition(parts, "src").sortWithinPartitions("src").persist(StorageLevel.MEMORY_AND_DISK),
         hot_edges, hot, parts,
     )
 
@@ -46,6 +47,14 @@ def _scaled(scores: DataFrame, name: str) -> DataFrame:
     return scores.withColumn(name, F.col(name) / norm)
 
 
+def numbered_links(edges: DataFrame, titles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(src, dst)`` as numbers, and the ``(title, number)`` of every page."""
+    pages = numbered(titles.select("title"))
+    number = lambda end: pages.select(F.col("title").alias(end), F.col("number").alias(f"_{end}"))
+    ends = edges.join(number("dst"), "dst").join(number("src"), "src")
+    return written_table(ends.select(F.col("_src").alias("src"), F.col("_dst").alias("dst"))), pages
+
+
 def hubs_and_authorities_of(
     edges: DataFrame, titles: DataFrame, rounds: int = ROUNDS, hot_min_links: int = HOT_MIN_LINKS
 ) -> DataFrame:
@@ -56,26 +65,32 @@ def hubs_and_authorities_of(
     gives the new hub scores.  At the end both have squares that sum to 1;
     scaling in between changes nothing, so only some rounds do it.  Pages
     without links have hub 0, pages that nobody links to authority 0.
+    The rounds run on numbers that stand for the titles.
     """
-    edges = cut_lineage(edges)
+    edges, pages = numbered_links(edges, titles)
     if edges.isEmpty():
         return titles.select("title", F.lit(0.0).alias("hub"), F.lit(0.0).alias("authority"))
     along = score_flow(edges, hot_min_links)
     against = score_flow(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")), hot_min_links)
-    hubs = titles.select("title", F.lit(1.0).alias("rank"))
+    hubs = pages.select(F.col("number").alias("title"), F.lit(1.0).alias("rank"))
+    kept = []
     for done in range(1, rounds + 1):
-        authorities = vote_totals(along, hubs).withColumnRenamed("votes", "rank")
+        authorities = vote_totals(along, hubs).withColumnRenamed("votes", "rank").persist(StorageLevel.MEMORY_AND_DISK)
+        hubs = vote_totals(against, authorities).withColumnRenamed("votes", "rank").persist(StorageLevel.MEMORY_AND_DISK)
+        kept += [authorities, hubs]
         if done == rounds:
-            authorities = cut_lineage(authorities)
-        hubs = cut_lineage(vote_totals(against, authorities).withColumnRenamed("votes", "rank"))
+            authorities = written_table(authorities)
         if done % SCALE_EVERY == 0 or done == rounds:
-            hubs = _scaled(hubs, "rank")
+            hubs = _scaled(written_table(hubs), "rank")
+            for scores in kept:
+                scores.unpersist()
+            kept = []
     authorities = _scaled(authorities, "rank")
     along.release()
     against.release()
+    score = lambda scores, name: scores.select(F.col("title").alias("number"), F.col("rank").alias(name))
     return (
-        titles.select("title")
-        .join(hubs.withColumnRenamed("rank", "hub"), "title", "left")
-        .join(authorities.withColumnRenamed("rank", "authority"), "title", "left")
+        pages.join(score(hubs, "hub"), "number", "left")
+        .join(score(authorities, "authority"), "number", "left")
         .select("title", F.coalesce("hub", F.lit(0.0)).alias("hub"), F.coalesce("authority", F.lit(0.0)).alias("authority"))
     )

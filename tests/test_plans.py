@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 from helpers import adjacency_of
+from pyspark.sql import functions as F
 
 from pagegraph.functions.text import first_revision_text, page_body
+from pagegraph.operators import dump_graph, hubs
 from pagegraph.operators import rank as R
 from pagegraph.plans import adjacency_jobs, dump_jobs, edge_list_jobs, saved_runs
 from pagegraph.plans.ranking import prepare_adjacency, ranks_at
@@ -93,3 +95,14 @@ def test_ranking_steps_move_numbers(spark):
     ranks = R.initial_ranks(inp.graph, inp.n)
     assert dict(ranks.dtypes)["title"] == "bigint"
     assert sorted(r.title for r in inp.graph.named(ranks).collect()) == ["A", "B"]
+
+
+def test_a_page_digest_reads_its_text_once(spark):
+    assert str(dump_graph._digest(F.col("record"), True)).count("record") == 1
+
+
+def test_hub_scores_flow_along_numbers(spark):
+    links = spark.createDataFrame([("A", "B"), ("C", "B")], "src string, dst string")
+    titles = spark.createDataFrame([("A",), ("B",), ("C",)], "title string")
+    numbered, _ = hubs.numbered_links(links, titles)
+    assert numbered.dtypes == [("src", "bigint"), ("dst", "bigint")] and numbered.count() == 2
