@@ -38,7 +38,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pagegraph.functions.text import let, link_markups, link_target, normalize_title, page_body, page_title
 from pagegraph.operators.dump_graph import wanted_targets
 from pagegraph.operators.graph import attach_links, group_sorted
-from pagegraph.sources.dump import _complete_blocks, _stitch_spanning, boundary_columns
+from pagegraph.sources.dump import _complete_blocks, _stitch_spanning, boundary_of
 
 #: Parts of the store that a title can be in.
 BUCKETS = 64
@@ -72,7 +72,8 @@ def _stream_rows(chunks: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("piece"),
         F.lit(None).cast("boolean").alias("whole"),
     )
-    places = base.select("dump_file", "byte_offset", *boundary_columns(F.col("xml"), F.col("byte_offset"))).select(
+    boundary = boundary_of(F.col("xml"), F.col("byte_offset")).alias("_boundary")
+    places = base.select("dump_file", "byte_offset", boundary).select("dump_file", "byte_offset", "_boundary.*").select(
         F.lit("chunk").alias("kind"),
         "dump_file",
         "byte_offset",

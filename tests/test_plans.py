@@ -11,6 +11,7 @@ from pagegraph.operators import dump_graph, hubs
 from pagegraph.operators import rank as R
 from pagegraph.plans import adjacency_jobs, dump_jobs, edge_list_jobs, saved_runs
 from pagegraph.plans.ranking import prepare_adjacency, ranks_at
+from pagegraph.sources.dump import boundary_of
 from pagegraph.sources.text_formats import read_adjacency
 
 
@@ -106,3 +107,7 @@ def test_hub_scores_flow_along_numbers(spark):
     titles = spark.createDataFrame([("A",), ("B",), ("C",)], "title string")
     numbered, _ = hubs.numbered_links(links, titles)
     assert numbered.dtypes == [("src", "bigint"), ("dst", "bigint")] and numbered.count() == 2
+
+
+def test_a_chunk_is_split_once_for_its_boundary(spark):
+    assert str(boundary_of(F.col("xml"), F.col("byte_offset"))).count("split(") == 1
