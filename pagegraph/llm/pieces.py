@@ -196,7 +196,8 @@ def encode_pieces(text: Column, coder: PieceCoder) -> Column:
         ids = [None if x is None else np.fromiter(coder.encode(x), dtype=np.int32) for x in (s.as_py() for s in column)]
         return pa.array(ids, pa.list_(pa.int32()))
 
-    return encode(text)
+    # Spark repeats a deterministic function for every column that is made from its result.
+    return encode.asNondeterministic()(text)
 
 
 def decode_pieces(ids: Column, coder: PieceCoder) -> Column:

@@ -196,6 +196,20 @@ def test_mix_counts_rows_of_one_id_apart(spark):
 
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a vocabulary")
+def test_a_text_is_encoded_once_for_all_that_is_made_from_its_ids(spark):
+    coder, encoded = piece_coder(), spark.sparkContext.accumulator(0)
+
+    class Counted:
+        def encode(self, text):
+            encoded.add(1)
+            return coder.encode(text)
+
+    texts = spark.createDataFrame([("one text",), ("another text",)], "text string")
+    ids = texts.select("text", encode_pieces(F.col("text"), Counted()).alias("ids"))
+    rows = ids.select("text", "ids", decode_pieces(F.col("ids"), coder).alias("back")).collect()
+    assert all(r["ids"] and r["text"] == r["back"] for r in rows) and encoded.value == 2
+
+
 def test_pieces_decode_to_the_exact_text(spark, odd_docs):
     coder = piece_coder()
     rows = odd_docs.select("text", encode_pieces(F.col("text"), coder).alias("ids")).withColumn("back", decode_pieces(F.col("ids"), coder))
