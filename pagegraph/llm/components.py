@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagegraph.lineage import cut_lineage
+from pagegraph.lineage import packed_state
 from pagegraph.operators.components import connected_components
 
 #: Tables of up to this many narrow rows are sent to every task; larger ones are joined by a shuffle.
@@ -47,7 +47,7 @@ def bucket_classes(
     """
     # Ties go the same way in every bucket, so that buckets of one group mostly share their pivot.
     weight = F.least("copies", F.lit(1 << 22)) * (1 << 40) + F.col("node").bitwiseAND(F.lit((1 << 40) - 1))
-    keys = cut_lineage(
+    keys = packed_state(
         members.groupBy("key")
         .agg(
             F.max_by(F.when(F.col("indexed"), F.col("node")), F.when(F.col("indexed"), weight)).alias("pivot"),
@@ -58,23 +58,23 @@ def bucket_classes(
         .where("pivot IS NOT NULL AND low < high")
         .select("key", "pivot", "weight")
     )
-    shared = cut_lineage(members.join(sent_if_small(keys), "key"))
+    shared = packed_state(members.join(sent_if_small(keys), "key"))
     if describe:
         described = describe(shared.select("node").distinct())
-        shared = cut_lineage(shared.drop("size").join(sent_if_small(described), "node"))
+        shared = packed_state(shared.drop("size").join(sent_if_small(described), "node"))
     sizes = shared.where("node = pivot").select("key", F.col("size").alias("pivot_size")).distinct()
-    first = cut_lineage(
+    first = packed_state(
         shared.where("node != pivot")
-        .join(sent_if_small(cut_lineage(sizes)), "key")
+        .join(sent_if_small(packed_state(sizes)), "key")
         .where(close("size", "pivot_size"))
         .groupBy(F.col("pivot").alias("a"), F.col("node").alias("b"))
         .agg(F.max("weight").alias("weight"))
     )
-    nearest = cut_lineage(first.groupBy("b").agg(F.max_by("a", "weight").alias("a")).select("a", "b"))
-    links = cut_lineage(alike(nearest))
+    nearest = packed_state(first.groupBy("b").agg(F.max_by("a", "weight").alias("a")).select("a", "b"))
+    links = packed_state(alike(nearest))
     classes = connected_components(links)
     class_of = lambda end: sent_if_small(classes.select(F.col("node").alias(end), F.col("component").alias(f"{end}_class")))
-    apart = cut_lineage(
+    apart = packed_state(
         first.join(class_of("a"), "a", "left")
         .join(class_of("b"), "b", "left")
         .where(F.coalesce("a_class", "a") != F.coalesce("b_class", "b"))
@@ -83,19 +83,19 @@ def bucket_classes(
         .select("a", "b")
     )
     if not apart.isEmpty():
-        links = links.union(cut_lineage(alike(apart)))
+        links = links.union(packed_state(alike(apart)))
         classes = connected_components(links)
-    placed = cut_lineage(
+    placed = packed_state(
         shared.join(classes, "node", "left").select(
             "key", "node", "size", "indexed", "pivot", F.coalesce("component", "node").alias("component")
         )
     )
     heads = placed.where("node = pivot").select("key", F.col("component").alias("head")).distinct()
-    placed = cut_lineage(placed.join(sent_if_small(cut_lineage(heads)), "key"))
-    open_keys = cut_lineage(placed.where("component != head").select("key").distinct())
+    placed = packed_state(placed.join(sent_if_small(packed_state(heads)), "key"))
+    open_keys = packed_state(placed.where("component != head").select("key").distinct())
     if open_keys.isEmpty():
         return classes
-    placed = cut_lineage(placed.join(sent_if_small(open_keys), "key"))
+    placed = packed_state(placed.join(sent_if_small(open_keys), "key"))
     if detail:
         placed = placed.join(detail(placed.select("node").distinct()), "node")
     else:
@@ -104,7 +104,7 @@ def bucket_classes(
         "key", F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("component").alias("a_class"),
         F.col("indexed").alias("a_indexed"), F.col("detail").alias("a_detail"),
     )
-    second = cut_lineage(
+    second = packed_state(
         strays.join(placed, "key")
         .where("node != pivot AND a_class != component AND (component = head OR a_class < component)")
         .where("a_indexed OR indexed")
@@ -112,5 +112,5 @@ def bucket_classes(
         .select("a", F.col("node").alias("b"))
         .distinct()
     )
-    more = cut_lineage(alike(second))
+    more = packed_state(alike(second))
     return classes if more.isEmpty() else connected_components(links.union(more))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagegraph.lineage import cut_lineage, written_table
+from pagegraph.lineage import cut_lineage, packed_state, written_table
 from pagegraph.llm.components import bucket_classes, sent_if_small
 
 MOST_EDITS = 2
@@ -143,7 +143,7 @@ def _repeats(docs: DataFrame, id_col: str, text_col: str, most_edits: int = MOST
 
     def describe(nodes: DataFrame) -> DataFrame:
         """Fetch the texts of lines that share a segment, once for all comparisons."""
-        found = lines.select("node", "text").join(sent_if_small(cut_lineage(nodes)), "node").dropDuplicates(["node"])
+        found = lines.select("node", "text").join(sent_if_small(packed_state(nodes)), "node").dropDuplicates(["node"])
         texts.append(written_table(found.withColumn("letters", _odd_letters(F.col("text")))))
         return texts[0].select("node", F.struct(F.char_length("text").alias("chars"), "letters").alias("size"))
 
@@ -163,7 +163,7 @@ def _repeats(docs: DataFrame, id_col: str, text_col: str, most_edits: int = MOST
     where = lines.select("id", "text_hash", "line", "node").join(sent_if_small(classes), "node", "left").select(
         "id", "text_hash", "line", F.coalesce("component", "node").alias("component")
     )
-    first = cut_lineage(
+    first = packed_state(
         where.groupBy("component")
         .agg(F.min(F.struct("id", "line", "text_hash")).alias("first"), F.count(F.lit(1)).alias("places"))
         .where("places > 1")
@@ -194,7 +194,7 @@ def line_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without repeated lines; a document all of whose lines repeat keeps an empty text."""
-    found = cut_lineage(
+    found = packed_state(
         _repeats(docs, id_col, text_col)
         .groupBy(F.col(id_col).alias("_id"), F.col("text_hash").alias("_text_hash"))
         .agg(F.collect_set("line").alias("_repeated"))

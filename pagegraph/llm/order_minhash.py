@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pagegraph.lineage import cut_lineage, written_table
+from pagegraph.lineage import cut_lineage, packed_state, written_table
 from pagegraph.llm.components import bucket_classes, sent_if_small
 from pagegraph.llm.words import Texts, mix, text_slices, word_hashes, word_spans
 
@@ -225,11 +225,11 @@ def _tiles(pairs: DataFrame) -> DataFrame:
     cut into tiles of about ``LEADERS`` by ``PARTNERS`` texts.  So a text goes to
     a tile once, however many pairs it has there.  Rows of an ``a`` have no partners.
     """
-    leads = cut_lineage(pairs.groupBy("b").agg(F.min("a").alias("lead")))
-    grouped = cut_lineage(pairs.join(leads, "b"))
+    leads = packed_state(pairs.groupBy("b").agg(F.min("a").alias("lead")))
+    grouped = packed_state(pairs.join(leads, "b"))
     rows = leads.groupBy("lead").agg(F.ceil(F.count(F.lit(1)) / PARTNERS).alias("js"))
     columns = grouped.select("lead", "a").distinct().groupBy("lead").agg(F.ceil(F.count(F.lit(1)) / LEADERS).alias("is"))
-    dealt = cut_lineage(
+    dealt = packed_state(
         grouped.join(rows.join(columns, "lead"), "lead").select(
             "a", "b", "lead", F.pmod(F.xxhash64("a"), "is").alias("i"), F.pmod(F.xxhash64("b"), "js").alias("j")
         )
@@ -305,7 +305,7 @@ def near_duplicate_classes(
 
     def with_texts(wanted: DataFrame) -> DataFrame:
         """``wanted`` with the ``text`` of each ``node``, taken from the row with its smallest id."""
-        wanted = cut_lineage(wanted.join(nodes.select("node", "id"), "node"))
+        wanted = packed_state(wanted.join(nodes.select("node", "id"), "node"))
         return rows.alias("r").join(
             sent_if_small(wanted).alias("w"), (F.col("r.node") == F.col("w.node")) & F.col("r.id").eqNullSafe(F.col("w.id"))
         ).select("w.*", "r.text")
@@ -338,13 +338,13 @@ def near_duplicate_classes(
         return (F.col("key") == first) & (F.greatest(lacks(x, y), lacks(y, x)) <= longest * (1 - similarity) + 1e-6)
 
     classes = bucket_classes(members, alike_texts, close, detail=detail, closer=closer)
-    classed = cut_lineage(
+    classed = packed_state(
         nodes.join(classes, "node", "left").select("node", "id", "copies", F.coalesce("component", "node").alias("class"))
     )
-    sizes = cut_lineage(
+    sizes = packed_state(
         classed.groupBy("class").agg(F.min("id").alias("class_id"), F.sum("copies").alias("class_size"))
     )
-    labels = cut_lineage(classed.join(sizes, "class").select("node", "class_id", "class_size"))
+    labels = packed_state(classed.join(sizes, "class").select("node", "class_id", "class_size"))
     return sketches.join(labels, "node").select(
         F.col("id").alias(id_col), "node", "class_id", "class_size", F.col("id").eqNullSafe(F.col("class_id")).alias("kept")
     )

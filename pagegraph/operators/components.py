@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagegraph.lineage import cut_lineage
+from pagegraph.lineage import packed_state
 
 #: Up to so many links, joins send one side to every task and results stay in few partitions.
 SMALL_LINKS = 500_000
@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("low")).distinct()
     seen = None
     while True:
-        edges = cut_lineage(edges)
+        edges = packed_state(edges)
         mark = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "low"))).first()
         if mark == seen:
             break
@@ -33,7 +33,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         sent = F.broadcast if small else lambda df: df
         packed = (lambda df: df.coalesce(FEW_PARTITIONS)) if small else lambda df: df
         both = edges.unionByName(edges.select(F.col("low").alias("node"), F.col("node").alias("low")))
-        least = both.groupBy("node").agg(F.least("node", F.min("low")).alias("_least"))
+        least = packed(both.groupBy("node").agg(F.least("node", F.min("low")).alias("_least")))
         edges = packed(
             both.join(sent(least), "node").where("low > node").select(F.col("low").alias("node"), F.col("_least").alias("low")).distinct()
         )

@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from pagegraph.lineage import PARTITION_ROWS, checkpoint_dir, packed_state
 from pagegraph.operators import components
 
 
@@ -23,3 +24,26 @@ def test_long_chain_and_random_links(spark, monkeypatch, small_links):
                 group[node] = group[a]
     got = dict(components.connected_components(spark.createDataFrame(links, "a long, b long")).collect())
     assert got == {node: min(nodes) for node, nodes in group.items()}
+
+
+def test_few_links_are_written_in_few_parts(spark):
+    """The rounds of a small table must not write a file for every partition of the session."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(checkpoint_dir(spark))
+    parts = lambda: folder.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(folder).getFileCount()
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    old = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        links, before = spark.createDataFrame([(1, 2), (2, 3), (7, 8)], "a long, b long"), parts()
+        assert dict(components.connected_components(links).collect()) == {1: 1, 2: 1, 3: 1, 7: 7, 8: 7}
+        assert parts() - before < 40
+    finally:
+        for name, value in old.items():
+            spark.conf.set(name, value)
+
+
+def test_packed_state_keeps_all_rows(spark):
+    rows = packed_state(spark.range(2 * PARTITION_ROWS + 1, numPartitions=20))
+    assert rows.rdd.getNumPartitions() == 3 and rows.agg({"id": "sum"}).first()[0] == PARTITION_ROWS * (2 * PARTITION_ROWS + 1)
+    assert packed_state(spark.range(0)).count() == 0
