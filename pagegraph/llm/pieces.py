@@ -32,6 +32,8 @@ REMEMBERED_WORDS = 400_000
 REMEMBERED_LENGTH = 64
 #: Positions after which the search looks for a common boundary again.
 COMMIT_EVERY = 256
+#: Ids or characters after which a task hands on what it has made of a batch of texts.
+PART_SIZE = 500_000
 
 
 class PieceCoder:
@@ -188,13 +190,31 @@ class PieceCoder:
         return b"".join([table[i] for i in ids])[1:].decode("utf-8", errors="replace")
 
 
+def _in_parts(results: Iterable, kind: pa.DataType) -> Iterator[pa.Array]:
+    """Arrow arrays of ``results``; a new one begins after ``PART_SIZE`` ids or characters.
+
+    The results of a whole batch take several times the memory of its texts.
+    """
+    part, size = [], 0
+    for result in results:
+        part.append(result)
+        size += 0 if result is None else len(result)
+        if size >= PART_SIZE:
+            yield pa.array(part, kind)
+            part, size = [], 0
+    if part:
+        yield pa.array(part, kind)
+
+
 def encode_pieces(text: Column, coder: PieceCoder) -> Column:
     """Piece ids of a text; null stays null and an empty text has no ids."""
 
     @arrow_udf("array<int>")
-    def encode(column: pa.Array) -> pa.Array:
-        ids = [None if x is None else np.fromiter(coder.encode(x), dtype=np.int32) for x in (s.as_py() for s in column)]
-        return pa.array(ids, pa.list_(pa.int32()))
+    def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            texts = (s.as_py() for s in column)
+            ids = (None if x is None else np.fromiter(coder.encode(x), dtype=np.int32) for x in texts)
+            yield from _in_parts(ids, pa.list_(pa.int32()))
 
     # Spark repeats a deterministic function for every column that is made from its result.
     return encode.asNondeterministic()(text)
@@ -204,7 +224,9 @@ def decode_pieces(ids: Column, coder: PieceCoder) -> Column:
     """The exact text of piece ids made by :func:`encode_pieces`; null stays null."""
 
     @arrow_udf("string")
-    def decode(column: pa.Array) -> pa.Array:
-        return pa.array((None if not x.is_valid else coder.decode(x.values.to_numpy().tolist()) for x in column), pa.string())
+    def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            texts = (None if not x.is_valid else coder.decode(x.values.to_numpy().tolist()) for x in column)
+            yield from _in_parts(texts, pa.string())
 
     return decode(ids)

@@ -7,13 +7,14 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from pagegraph.llm.jobs import piece_coder
 from pagegraph.llm.license_notices import license_notices
 from pagegraph.llm.passage_quality import fit_quality, held_out, quality_score
-from pagegraph.llm.pieces import decode_pieces, encode_pieces
+from pagegraph.llm.pieces import PART_SIZE, _in_parts, decode_pieces, encode_pieces
 from pagegraph.llm.quotations import link_quotations
 from pagegraph.llm.source_mix import mix_sources, mixed_documents, source_targets
 from pagegraph.llm.surrogates import replace_entities
@@ -225,6 +226,14 @@ def test_pieces_decode_to_the_exact_text(spark, odd_docs):
         assert abs(sum(price[i] for i in coder.search(text)) - best[-1]) < 1e-6
 
 
+def test_coded_texts_leave_a_task_in_parts_of_bounded_size():
+    texts = ["x" * 1000] * 1200 + [None, "", "y" * (2 * PART_SIZE), "z"]
+    parts = [part.to_pylist() for part in _in_parts(iter(texts), pa.string())]
+    assert [text for part in parts for text in part] == texts
+    # Without its last text no part is full.
+    assert all(sum(len(text or "") for text in part[:-1]) < PART_SIZE for part in parts) and len(parts) == 4
+
+
 def test_license_notices_and_their_spans(spark, odd_docs):
     texts = ["See é: MIT\n License, GNU Genral Public License; CC-BY-NC.", "it license apache-license", "admit license", None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
