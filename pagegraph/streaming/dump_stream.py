@@ -8,13 +8,14 @@ store of four folders under ``store_dir``:
   ``(dump_file, byte_offset, title, dsts)``: its normalized title and the
   normalized targets of all its link mentions, in the bucket of its title.
   Page texts are never kept.
-* ``mentions/batch=N/bucket=B`` -- the same links ``(dst, title)`` in the bucket
-  of their target, which tells a new page who has been waiting for it.
+* ``links/batch=N`` -- the graph's links ``(title, dst)`` that batch N completed,
+  as their page or their target arrived in it.
+* ``waiting/batch=N/bucket=B`` -- links ``(title, dst)`` of batch N to pages that had
+  not arrived, in the bucket of their target: a new page finds its linkers there.
 * ``chunks/batch=N`` -- the place of every chunk and, for the rare ones that a
   page block crosses (headers, footers, blocks cut across chunks), the text it
-  needs.  Such blocks are put together again at every batch because they are few.
-* ``graph/batch=N`` -- the graph rows ``(title, links)`` of the titles whose
-  links changed in batch N; the current graph is each title's latest row.
+  needs.  Such blocks are few, and a chunk that is still to come can change them,
+  so they are put together when the graph is read.
 
 Exactly once: block digests are de-duplicated by the streaming engine on
 their block key (a re-delivered chunk yields the same keys and is dropped;
@@ -23,10 +24,11 @@ batch id with overwrite, so a batch re-run after a failure replaces its own
 output.  Offsets and dedup state live in ``<store_dir>/_checkpoint``, which
 must be on the shared file system.
 
-Late chunks need no watermark: a page that arrives late turns earlier red
-links into edges because the batch re-derives the rows of every title that
-links to a newly arrived page.  A batch reads only the buckets of the titles it
-touches, so a small batch does not read the whole store.
+Late chunks need no watermark: a page that arrives late turns the links that
+wait for it into edges.  Every link is written once when it arrives and at most
+once more when its target does, whatever the number of batches.  A batch reads
+only the buckets of the titles it touches, so a small batch does not read the
+whole store.
 """
 
 from __future__ import annotations
@@ -37,12 +39,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pagegraph.functions.text import let, link_markups, link_target, normalize_title, page_body, page_title
 from pagegraph.operators.dump_graph import wanted_targets
-from pagegraph.operators.graph import attach_links, group_sorted
 from pagegraph.sources.dump import _complete_blocks, _stitch_spanning, boundary_of
 
 #: Parts of the store that a title can be in.
 BUCKETS = 64
 PAGE_SCHEMA = "dump_file string, byte_offset bigint, title string, dsts array<string>"
+LINK = ["title", "dst"]
+LINK_SCHEMA = "title string, dst string"
 CHUNK_SCHEMA = "dump_file string, byte_offset bigint, ingested_at timestamp, xml string"
 
 
@@ -89,18 +92,22 @@ def _stream_rows(chunks: DataFrame) -> DataFrame:
 
 
 def current_graph(spark: SparkSession, store_dir: str) -> DataFrame:
-    """``(title, links)``: each title's latest graph row."""
-    rows = spark.read.parquet(f"{store_dir}/graph")
-    return rows.groupBy("title").agg(F.max_by("links", "batch").alias("links"))
+    """``(title, links)``: every page seen so far with its ascending, distinct links to others."""
+    titles, links = _titles_and_links(spark, store_dir)
+    # A page without links has only its own row, whose null is not collected.
+    rows = links.unionByName(titles.withColumn("dst", F.lit(None).cast("string")))
+    return rows.groupBy("title").agg(F.sort_array(F.collect_set("dst")).alias("links"))
 
 
 def _bucket(title: str) -> Column:
     return F.pmod(F.xxhash64(title), F.lit(BUCKETS)).cast("int")
 
 
-def _stored(spark: SparkSession, store_dir: str, name: str, schema: str, keys: DataFrame | None = None) -> DataFrame:
+def _stored(
+    spark: SparkSession, store_dir: str, name: str, schema: str, keys: DataFrame | None = None, batches: str = "true"
+) -> DataFrame:
     """Rows of an indexed folder; with ``keys`` (``title``), only of the buckets that those can be in."""
-    rows = spark.read.schema(f"{schema}, batch int, bucket int").parquet(f"{store_dir}/{name}")
+    rows = spark.read.schema(f"{schema}, batch int, bucket int").parquet(f"{store_dir}/{name}").where(batches)
     if keys is not None:
         # At most BUCKETS numbers.
         rows = rows.where(F.col("bucket").isin([r[0] for r in keys.select(_bucket("title")).distinct().collect()]))
@@ -126,31 +133,44 @@ def _stitched_digests(spark: SparkSession, store_dir: str) -> DataFrame:
     return block_digests(blocks).dropDuplicates(["dump_file", "byte_offset"])
 
 
-def _waiting(digests: DataFrame) -> DataFrame:
-    """``(dst, title)``: which page mentions which other title."""
-    return digests.select(F.explode("dsts").alias("dst"), "title").where("dst != title").distinct()
+def _links(digests: DataFrame) -> DataFrame:
+    """``(title, dst)``: the other titles that each block mentions, once for each block."""
+    return digests.select("title", F.explode(F.array_distinct("dsts")).alias("dst")).where("dst != title")
 
 
-def _update_graph(spark: SparkSession, store_dir: str, blocks: DataFrame, batch_id: int) -> None:
-    """Write the graph rows that change with ``blocks``, whose digests are in the store already."""
-    stitched = _stitched_digests(spark, store_dir).persist()
-    arrived = blocks.select("title").unionByName(stitched.select("title")).distinct().persist()
-    # Titles whose rows change: the new pages themselves and every page
-    # that mentions one of them (its red link may have become an edge).
-    mentions = _stored(spark, store_dir, "mentions", "dst string, title string", arrived).unionByName(_waiting(stitched))
-    linkers = mentions.join(arrived.select(F.col("title").alias("dst")), "dst", "left_semi").select("title")
-    changed = arrived.unionByName(linkers).distinct().persist()
-    digests = _stored(spark, store_dir, "pages", PAGE_SCHEMA, changed).unionByName(stitched)
-    links = _waiting(digests.join(changed, "title", "left_semi")).persist()
-    targets = links.select(F.col("dst").alias("title"))
-    pages = _stored(spark, store_dir, "pages", PAGE_SCHEMA, targets).unionByName(stitched).select(F.col("title").alias("dst"))
-    edges = links.join(pages, "dst", "left_semi").select(F.col("title").alias("src"), "dst")
-    attach_links(changed, group_sorted(edges)).write.mode("overwrite").parquet(f"{store_dir}/graph/batch={batch_id}")
-    for df in (links, changed, arrived, stitched):
-        df.unpersist()
+def _to_pages(links: DataFrame, titles: DataFrame) -> DataFrame:
+    return links.join(titles.select(F.col("title").alias("dst")), "dst", "left_semi").select("title", "dst")
 
 
-def _apply_batch(store_dir: str):
+def _titles_and_links(spark: SparkSession, store_dir: str) -> tuple[DataFrame, DataFrame]:
+    """``title`` of all pages and ``(title, dst)`` of all links between them; both can repeat."""
+    titles = _stored(spark, store_dir, "pages", PAGE_SCHEMA).select("title")
+    links = spark.read.schema(f"{LINK_SCHEMA}, batch int").parquet(f"{store_dir}/links").drop("batch")
+    cut = _stitched_digests(spark, store_dir).persist()
+    if cut.isEmpty():
+        return titles, links
+    own, cut_titles = _links(cut), cut.select("title")
+    known = _stored(spark, store_dir, "pages", PAGE_SCHEMA, own.select(F.col("dst").alias("title"))).select("title")
+    waiting = _stored(spark, store_dir, "waiting", LINK_SCHEMA, cut_titles)
+    links = links.unionByName(_to_pages(own, known.unionByName(cut_titles))).unionByName(_to_pages(waiting, cut_titles))
+    return titles.unionByName(cut_titles), links
+
+
+def _update_links(spark: SparkSession, store_dir: str, batch_id: int) -> None:
+    """Write the links that the stored pages of a batch complete, and those that wait for their target."""
+    arrived = _stored(spark, store_dir, "pages", PAGE_SCHEMA, batches=f"batch = {batch_id}")
+    links = _links(arrived)
+    known = _stored(spark, store_dir, "pages", PAGE_SCHEMA, links.select(F.col("dst").alias("title")))
+    known = known.select(F.col("title").alias("dst")).distinct().withColumn("known", F.lit(True))
+    links = links.join(known, "dst", "left").persist()
+    _write_index(links.where("known IS NULL").select(*LINK), "dst", f"{store_dir}/waiting/batch={batch_id}")
+    earlier = _stored(spark, store_dir, "waiting", LINK_SCHEMA, arrived, batches=f"batch < {batch_id}")
+    complete = links.where("known").select(*LINK).unionByName(_to_pages(earlier, arrived))
+    complete.write.mode("overwrite").parquet(f"{store_dir}/links/batch={batch_id}")
+    links.unpersist()
+
+
+def _apply_batch(spark: SparkSession, store_dir: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
@@ -159,11 +179,11 @@ def _apply_batch(store_dir: str):
                 "dump_file", "byte_offset", "next_offset", "carry", "carry_offset", "piece", "whole"
             )
             _write_index(blocks, "title", f"{store_dir}/pages/batch={batch_id}")
-            _write_index(_waiting(blocks), "dst", f"{store_dir}/mentions/batch={batch_id}")
             chunks.write.mode("overwrite").parquet(f"{store_dir}/chunks/batch={batch_id}")
-            _update_graph(batch.sparkSession, store_dir, blocks, batch_id)
         finally:
             batch.unpersist()
+        # The session of a stateful stream plans without adaptive execution; the caller's reads what was stored.
+        _update_links(spark, store_dir, batch_id)
 
     return apply
 
@@ -185,7 +205,7 @@ def start_dump_stream(
         spark.readStream.schema(CHUNK_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
     )
     rows = _stream_rows(chunks).dropDuplicates(["kind", "dump_file", "byte_offset"])
-    writer = rows.writeStream.foreachBatch(_apply_batch(store_dir)).option(
+    writer = rows.writeStream.foreachBatch(_apply_batch(spark, store_dir)).option(
         "checkpointLocation", f"{store_dir}/_checkpoint"
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

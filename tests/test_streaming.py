@@ -69,3 +69,17 @@ def test_page_cut_at_a_gap_between_offsets(spark, scratch):
     read = dump_stream._stored(spark, store, "pages", dump_stream.PAGE_SCHEMA, title)
     assert read.where("title = 'A'").count() == 1
     assert re.search(r"PartitionFilters: \[[^]]*bucket", read._jdf.queryExecution().executedPlan().toString())
+
+
+def test_a_link_is_stored_once_when_its_second_page_arrives(spark, scratch):
+    # Made-up dump: four pages that all link to each other, one in each batch.
+    names = "ABCD"
+    pages = [f"<page><title>{a}</title><text>{''.join(f'[[{b}]]' for b in names)}</text></page>" for a in names]
+    text = "".join(pages)
+    chunks = chunks_of(spark, text, [len(pages[0]) * i for i in range(1, 4)])
+    landing, store = os.path.join(scratch, "landing"), os.path.join(scratch, "store")
+    _land(spark, chunks, landing, [2, 0, 3, 1])
+    dump_stream.run_dump_stream(spark, landing, store)
+    stored = spark.read.parquet(f"{store}/links").groupBy("batch").count().collect()
+    assert sorted(r["count"] for r in stored) == [2, 4, 6]
+    assert {r["title"]: r["in_links"] for r in dump_stream.streamed_in_link_counts(spark, store).collect()} == dict.fromkeys(names, 3)
