@@ -222,11 +222,9 @@ def run_dump_stream(spark: SparkSession, landing_dir: str, store_dir: str, files
 
 def streamed_in_link_counts(spark: SparkSession, store_dir: str) -> DataFrame:
     """``(title, in_links)`` of the current graph: distinct other pages linking to each page."""
-    graph = current_graph(spark, store_dir)
-    counts = graph.select(F.explode("links").alias("title")).groupBy("title").agg(F.count(F.lit(1)).alias("n"))
-    return graph.select("title").join(counts, "title", "left").select(
-        "title", F.coalesce("n", F.lit(0)).cast("bigint").alias("in_links")
-    )
+    titles, links = _titles_and_links(spark, store_dir)
+    rows = links.distinct().select(F.col("dst").alias("title"), F.lit(1).alias("n"))
+    return rows.unionByName(titles.withColumn("n", F.lit(0))).groupBy("title").agg(F.sum("n").alias("in_links"))
 
 
 def streamed_wanted_pages(spark: SparkSession, store_dir: str) -> DataFrame:
