@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from pagegraph import lineage
 from pagegraph.lineage import PARTITION_ROWS, checkpoint_dir, packed_state
 from pagegraph.operators import components
 
@@ -47,3 +48,19 @@ def test_packed_state_keeps_all_rows(spark):
     rows = packed_state(spark.range(2 * PARTITION_ROWS + 1, numPartitions=20))
     assert rows.rdd.getNumPartitions() == 3 and rows.agg({"id": "sum"}).first()[0] == PARTITION_ROWS * (2 * PARTITION_ROWS + 1)
     assert packed_state(spark.range(0)).count() == 0
+
+
+def test_a_stored_step_holds_one_join(spark, monkeypatch):
+    """Plans that repeat earlier steps fill the memory of the driver."""
+    joins = []
+
+    def stored(df, *totals):
+        joins.append(df._jdf.queryExecution().optimizedPlan().toString().count("Join "))
+        return lineage.observed_state(df, *totals)
+
+    monkeypatch.setattr(components, "observed_state", stored)
+    links = spark.createDataFrame([(5, 4), (4, 9), (9, 1), (7, 8), (8, 3)], "a long, b long")
+    assert {tuple(row) for row in components.connected_components(links).collect()} == {
+        (1, 1), (4, 1), (5, 1), (9, 1), (3, 3), (7, 3), (8, 3)
+    }
+    assert max(joins) == 1
